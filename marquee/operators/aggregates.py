@@ -192,16 +192,22 @@ ORDER BY total_views DESC
 """
 
 
-def genre_stats(movies: DataFrame, views: DataFrame) -> DataFrame:
+def genre_stats(movies: DataFrame, views: DataFrame, compat: bool = False) -> DataFrame:
     """Per genre: movies listing it, their mean rating, mean of per-movie completion and
-    total views. Genres are split on commas and trimmed; empty items are dropped."""
+    total views. Genres are split on commas and trimmed; empty items are dropped.
+
+    ``compat`` skips the trim, reproducing a report in which a genre listed after a comma
+    and space forms its own group with a leading space."""
     per_movie = movies.select("movie_id", "genres", "imdb_rating").join(movie_view_stats(views), "movie_id", "left")
     items = per_movie.select(
         F.explode(F.split(F.col("genres"), ",")).alias("genre"),
         "imdb_rating",
         F.coalesce("total_views", F.lit(0)).alias("total_views"),
         F.when(F.col("_pct_n") > 0, exact_ratio("_pct_sum", "_pct_n")).alias("_movie_mean"),
-    ).withColumn("genre", F.trim("genre")).where(F.col("genre") != "")
+    )
+    if not compat:
+        items = items.withColumn("genre", F.trim("genre"))
+    items = items.where(F.col("genre") != "")
     return (
         items.groupBy("genre")
         .agg(
