@@ -19,10 +19,12 @@ _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _number(col: str, pattern: str) -> tuple[Column, Column]:
-    """(parsed decimal or NULL, TRUE when the text is neither \\N nor a number)."""
+    """(parsed decimal or NULL, TRUE when the text is neither \\N nor a number).
+
+    A missing value (SQL NULL) reads like \\N."""
     raw = F.col(col)
     text = strip(raw)
-    is_null = raw == F.lit(NULL_TEXT)
+    is_null = raw.isNull() | (raw == F.lit(NULL_TEXT))
     ok = text.rlike(pattern)
     value = F.when(~is_null & ok, text.try_cast("decimal(38,10)"))
     bad = ~is_null & ~F.coalesce(ok, F.lit(False))
@@ -98,9 +100,9 @@ p AS (
     CASE WHEN d = '\N' THEN NULL ELSE TRY_CAST(td AS DECIMAL(38,10)) END AS dv,
     CASE WHEN r = '\N' THEN NULL ELSE TRY_CAST(tr AS DECIMAL(38,10)) END AS rv
   FROM c
-  WHERE (y = '\N' OR regexp_matches(ty, '^[+-]?[0-9]+$'))
-    AND (d = '\N' OR regexp_matches(td, '^[+-]?[0-9]+$'))
-    AND (r = '\N' OR regexp_matches(tr, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))),
+  WHERE (y IS NULL OR y = '\N' OR regexp_matches(ty, '^[+-]?[0-9]+$'))
+    AND (d IS NULL OR d = '\N' OR regexp_matches(td, '^[+-]?[0-9]+$'))
+    AND (r IS NULL OR r = '\N' OR regexp_matches(tr, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))),
 ok AS (
   SELECT * FROM p
   WHERE (yv IS NULL OR yv BETWEEN 1900 AND 2030) AND (dv IS NULL OR dv > 0) AND (rv IS NULL OR rv BETWEEN 0 AND 10))
