@@ -329,39 +329,79 @@ def approx_daily_active_users(views: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- per-user reports
 
-def user_view_stats(views: DataFrame) -> DataFrame:
-    """Per user_id in the views: distinct views, percentage sums and extremes, summed
-    watch time in microseconds (NULL when no view has an end) and last start."""
-    v = distinct_views(views, "view_id", "user_id", "start_time", "end_time", "viewed_percentage")
-    return v.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_views"),
+def user_device_stats(views: DataFrame) -> DataFrame:
+    """Per (user_id, device_id) in the views: distinct views, percentage sums and
+    extremes, summed watch time in microseconds and last start. Per-user figures and the
+    favourite device are both derived from this one aggregate, so the views are
+    de-duplicated and scanned once."""
+    v = distinct_views(views, "view_id", "user_id", "device_id", "start_time", "end_time", "viewed_percentage")
+    return v.groupBy("user_id", "device_id").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum("viewed_percentage").alias("_pct_sum"),
         F.count("viewed_percentage").alias("_pct_n"),
-        F.min("viewed_percentage").alias("min_percentage"),
-        F.max("viewed_percentage").alias("max_percentage"),
-        F.sum(F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))).alias("_watch_us"),
-        F.max("start_time").alias("last_watch_date"),
+        F.min("viewed_percentage").alias("_pct_min"),
+        F.max("viewed_percentage").alias("_pct_max"),
+        F.sum(F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))).alias("_us"),
+        F.max("start_time").alias("_last"),
     )
 
 
-def favorite_devices(views: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per user: name of the known device with most of the user's views, ties to the
-    lowest device_id. Views are counted per (user, device) before the device lookup."""
-    per_device = distinct_views(views, "view_id", "user_id", "device_id").groupBy("user_id", "device_id").agg(
-        F.count(F.lit(1)).alias("_n")
+def user_view_stats(views: DataFrame, per_device: DataFrame | None = None) -> DataFrame:
+    """Per user_id in the views: distinct views, percentage sums and extremes, summed
+    watch time in microseconds (NULL when no view has an end) and last start."""
+    ud = per_device if per_device is not None else user_device_stats(views)
+    return ud.groupBy("user_id").agg(
+        F.sum("_n").alias("total_views"),
+        F.sum("_pct_sum").alias("_pct_sum"),
+        F.sum("_pct_n").alias("_pct_n"),
+        F.min("_pct_min").alias("min_percentage"),
+        F.max("_pct_max").alias("max_percentage"),
+        F.sum("_us").alias("_watch_us"),
+        F.max("_last").alias("last_watch_date"),
     )
-    named = per_device.join(devices.select("device_id", "device_name"), "device_id")
-    return named.groupBy("user_id").agg(
-        F.max_by("device_name", F.struct(F.col("_n"), -F.col("device_id"))).alias("favorite_device")
+
+
+def _device_rank(n: Column, device_id: Column) -> Column:
+    """Most views first, then the lowest device_id, packed into one decimal so that a
+    plain hash aggregate can pick the maximum."""
+    return n.cast("decimal(38,0)") * F.lit("10000000000000000000").cast("decimal(38,0)") - device_id.cast("decimal(38,0)")
+
+
+def user_view_summary(views: DataFrame, devices: DataFrame) -> DataFrame:
+    """``user_view_stats`` plus the favourite device: the known device with most of the
+    user's views, ties to the lowest device_id, as ``favorite_device`` (its name).
+
+    One de-duplication, one (user, device) aggregate and one per-user aggregate; the
+    device lookup marks known devices before the per-user step, and names are joined
+    for the single chosen device per user."""
+    ud = user_device_stats(views).join(
+        devices.select("device_id", F.lit(True).alias("_known")), "device_id", "left"
+    )
+    per_user = ud.groupBy("user_id").agg(
+        F.sum("_n").alias("total_views"),
+        F.sum("_pct_sum").alias("_pct_sum"),
+        F.sum("_pct_n").alias("_pct_n"),
+        F.min("_pct_min").alias("min_percentage"),
+        F.max("_pct_max").alias("max_percentage"),
+        F.sum("_us").alias("_watch_us"),
+        F.max("_last").alias("last_watch_date"),
+        F.max_by("device_id", F.when(F.col("_known"), _device_rank(F.col("_n"), F.col("device_id")))).alias("_fav"),
+    )
+    names = devices.select(F.col("device_id").alias("_fav"), F.col("device_name").alias("favorite_device"))
+    return per_user.join(names, "_fav", "left").drop("_fav")
+
+
+def favorite_devices(views: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per user: name of the known device with most of the user's views."""
+    return user_view_summary(views, devices).select("user_id", "favorite_device").where(
+        F.col("favorite_device").isNotNull()
     )
 
 
 def user_viewing_stats(users: DataFrame, views: DataFrame, devices: DataFrame) -> DataFrame:
     """Per user: views, total watch seconds and the most-used device's name."""
-    stats = user_view_stats(views).select("user_id", "total_views", "_watch_us")
-    return users.select("user_id", "full_name").join(stats, "user_id", "left").join(
-        favorite_devices(views, devices), "user_id", "left"
-    ).select(
+    stats = user_view_summary(views, devices).select("user_id", "total_views", "_watch_us", "favorite_device")
+    return users.select("user_id", "full_name").join(stats, "user_id", "left").select(
         "user_id", "full_name", _zero("total_views"),
         (F.col("_watch_us").cast("double") / 1_000_000.0).alias("total_watch_seconds"),
         F.coalesce("favorite_device", F.lit("No views")).alias("favorite_device"),
@@ -585,7 +625,9 @@ def user_360(users: DataFrame, views: DataFrame, devices: DataFrame, payments: D
 
     Every child is aggregated to one row per user before the joins; all joins are on
     user_id, so the aggregates share one hash partitioning."""
-    vs = user_view_stats(views).select("user_id", "total_views", "_watch_us", "last_watch_date")
+    vs = user_view_summary(views, devices).select(
+        "user_id", "total_views", "_watch_us", "last_watch_date", "favorite_device"
+    )
     dev = devices.groupBy("user_id").agg(
         F.count_if(F.col("is_active") == F.lit(True)).alias("active_device_count"),
         F.count_distinct("device_id").alias("device_count"),
@@ -597,7 +639,6 @@ def user_360(users: DataFrame, views: DataFrame, devices: DataFrame, payments: D
         .join(vs, "user_id", "left")
         .join(dev, "user_id", "left")
         .join(pay, "user_id", "left")
-        .join(favorite_devices(views, devices), "user_id", "left")
         .join(rev, "user_id", "left")
     )
     return out.select(

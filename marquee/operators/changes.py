@@ -18,7 +18,7 @@ from marquee.functions.text import email_like
 from marquee.functions.time import as_of_date, as_of_ts
 from marquee.operators.common import broadcast_if_small, distinct_views, scalar
 from marquee.operators.integrity import conform
-from marquee.operators.keys import assign_keys, max_key
+from marquee.operators.keys import assign_keys, max_key, previous_in_order
 from marquee.schema import FOREIGN_KEYS, PRIMARY_KEYS, TIERS, dependants, load_order
 
 AS_OF = "2025-01-02 00:00:00"
@@ -219,12 +219,13 @@ UNION SELECT 'user_reviews', review_id FROM user_reviews WHERE user_id IN (SELEC
 
 def _with_previous_tier(accepted: DataFrame) -> DataFrame:
     """Add ``old_subscription``: the tier before each accepted change, i.e. the previous
-    accepted change's tier for the same user, else the stored tier."""
-    w = Window.partitionBy("user_id").orderBy("change_id")
-    prev = F.lag("new_subscription").over(w)
-    return accepted.withColumn(
-        "old_subscription", F.when(F.row_number().over(w) == 1, F.col("_stored")).otherwise(prev)
-    )
+    accepted change's tier for the same user, else the stored tier. The previous change
+    is found without a per-user window, so a user with very many changes is not gathered
+    into one task."""
+    prev = previous_in_order(accepted, "user_id", ["change_id"], "new_subscription", "_prev")
+    return prev.withColumn(
+        "old_subscription", F.when(F.col("_prev").isNull(), F.col("_stored")).otherwise(F.col("_prev"))
+    ).drop("_prev")
 
 
 def _last_tiers(users: DataFrame, accepted: DataFrame) -> DataFrame:

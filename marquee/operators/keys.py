@@ -45,3 +45,22 @@ def assign_keys(df: DataFrame, order_by: list[Column | str], name: str, start_af
         name, (F.lit(int(start_after)) + F.col("_off") + F.col("_pos") + 1).cast("long")
     )
     return numbered.drop("_mid", "_pid", "_pos", "_off")
+
+
+def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row with the same ``key`` in ``order_by``
+    order (NULL for a key's first row), like ``lag`` over a window partitioned by ``key``.
+
+    Instead of a window, which gathers each key in one task, rows get a global sequence
+    number in (key, order) order (range-partitioned, so a key holding a large share of
+    the rows is spread over many tasks) and each row is joined to the row numbered one
+    lower on that unique number, an evenly hashed equi-join.
+    """
+    seq = assign_keys(df, [key, *order_by], "_seq", 0)
+    prev = seq.select(
+        (F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev_key"), F.col(value).alias("_prev_value")
+    )
+    joined = seq.join(prev, "_seq", "left")
+    return joined.withColumn(
+        name, F.when(F.col("_prev_key") == F.col(key), F.col("_prev_value"))
+    ).drop("_seq", "_prev_key", "_prev_value")

@@ -16,20 +16,18 @@ VIEW_EVENT_KEYS = ("user_id", "movie_id", "start_time", "device_id")
 def best_movies(movies: DataFrame, views: DataFrame, min_views: int = 5) -> DataFrame:
     """The most viewed movie and the best mean completion among movies with at least
     ``min_views`` views; ties go to the lowest movie_id. Winners absent from movies give
-    no row. Each winner is a top-1 over one row per movie (TakeOrderedAndProject)."""
+    no row. Both winners come from one global aggregate over one row per movie."""
     stats = movie_view_stats(views).select(
         "movie_id", "total_views", exact_ratio("_pct_sum", "_pct_n").alias("_mean")
     )
-    by_count = stats.orderBy(F.col("total_views").desc(), F.col("movie_id").asc()).limit(1).select(
-        F.lit("by view count").alias("criteria"), "movie_id"
-    )
-    by_completion = (
-        stats.where((F.col("total_views") >= min_views) & F.col("_mean").isNotNull())
-        .orderBy(F.col("_mean").desc(), F.col("movie_id").asc())
-        .limit(1)
-        .select(F.lit("by completion rate").alias("criteria"), "movie_id")
-    )
-    winners = by_count.unionByName(by_completion)
+    eligible = (F.col("total_views") >= min_views) & F.col("_mean").isNotNull()
+    winners = stats.agg(
+        F.max_by("movie_id", F.struct(F.col("total_views"), -F.col("movie_id"))).alias("by_count"),
+        F.max_by("movie_id", F.when(eligible, F.struct(F.col("_mean"), -F.col("movie_id")))).alias("by_completion"),
+    ).select(F.inline(F.array(
+        F.struct(F.lit("by view count").alias("criteria"), F.col("by_count").alias("movie_id")),
+        F.struct(F.lit("by completion rate").alias("criteria"), F.col("by_completion").alias("movie_id")),
+    )))
     return (
         winners.join(movies.select("movie_id", F.col("title").alias("best_movie"), "director"), "movie_id")
         .select("criteria", "best_movie", "director")
