@@ -522,9 +522,9 @@ SELECT avg(n)::DOUBLE AS avg_views_per_user, avg(m)::DOUBLE AS avg_completion FR
 def daily_activity(views: DataFrame, user_id: int | None = None) -> DataFrame:
     """Per user and calendar day of view start: views, total duration in seconds (NULL
     when no view has an end) and mean completion (0 when NULL or zero). Newest first."""
-    v = distinct_views(views, "view_id", "user_id", "start_time", "end_time", "viewed_percentage")
     if user_id is not None:
-        v = v.where(F.col("user_id") == F.lit(user_id))
+        views = views.where(F.col("user_id") == F.lit(user_id))
+    v = distinct_views(views, "view_id", "user_id", "start_time", "end_time", "viewed_percentage")
     per_day = v.groupBy("user_id", F.to_date("start_time").alias("period_date")).agg(
         F.count(F.lit(1)).alias("view_count"),
         F.sum(F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))).alias("_us"),
@@ -562,9 +562,12 @@ def monthly_stats(users: DataFrame, views: DataFrame, year: int = 2024, compat:
         .groupBy(F.month("registration_date").alias("month_num"))
         .agg(F.count_distinct("user_id").alias("new_users"))
     )
-    v = distinct_views(views, "view_id", "start_time").where(
+    # Copies of a view are identical, so filtering before de-duplication is equivalent
+    # and lets the range reach the scan.
+    in_year = views.where(
         (F.col("start_time") >= F.to_timestamp_ntz(F.lit(lo))) & (F.col("start_time") < F.to_timestamp_ntz(F.lit(hi)))
     )
+    v = distinct_views(in_year, "view_id", "start_time")
     monthly_views = v.groupBy(F.month("start_time").alias("month_num")).agg(F.count(F.lit(1)).alias("total_views"))
     months = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(MONTH_NAMES)], "month_num int, month_name string"

@@ -116,10 +116,18 @@ FROM ok
 """
 
 
+# Up to this many rows a sample is a per-partition top-n merged in one task; larger
+# samples are ranked with a distributed sort instead.
+TOP_N_LIMIT = 100_000
+
+
 def sample_catalog(raw: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of ``n`` distinct feed entries (all if fewer), drawn
     before cleaning. Entries are ranked by a seeded hash of source_key, so the draw does
-    not depend on partitioning; the top-n is taken per partition and merged."""
-    feed = raw.dropDuplicates(["source_key"])
-    rank = F.xxhash64(F.lit(seed), F.col("source_key"))
-    return feed.withColumn("_h", rank).orderBy("_h", "source_key").limit(n).drop("_h")
+    not depend on partitioning. Small samples take the top n per partition and merge
+    them; large ones number the entries in hash order and keep ranks 1..n."""
+    feed = raw.dropDuplicates(["source_key"]).withColumn("_h", F.xxhash64(F.lit(seed), F.col("source_key")))
+    if n <= TOP_N_LIMIT:
+        return feed.orderBy("_h", "source_key").limit(n).drop("_h")
+    ranked = assign_keys(feed, ["_h", "source_key"], "_rank", 0)
+    return ranked.where(F.col("_rank") <= n).drop("_h", "_rank")

@@ -164,3 +164,18 @@ def test_data_dictionary_profiles_every_column(spark, sf_tiny):
     assert out.count() == sum(len(SCHEMAS[t].fields) for t in ALL_TABLES)
     vh = {r[0]: r[1:] for r in rows(out.where("table_name = 'movies'"), "column_name", "data_type", "max_length")}
     assert vh["imdb_rating"] == ("decimal(3,1)", None) and vh["title"][0] == "string" and vh["title"][1] > 0
+
+
+def test_large_sample_path_matches_small(spark, sf_small, monkeypatch):
+    raw = read_table(spark, sf_small, "catalog_raw")
+    small = sorted(rows(catalog_feed.sample_catalog(raw, 50, seed=5), "source_key"))
+    monkeypatch.setattr(catalog_feed, "TOP_N_LIMIT", 10)
+    large = sorted(rows(catalog_feed.sample_catalog(raw, 50, seed=5), "source_key"))
+    assert small == large
+
+
+def test_year_filter_reaches_the_scan(spark, sf_tiny):
+    from marquee.plans import reports
+
+    plan = reports.monthly_stats(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(start_time,2024-01-01T00:00)" in plan
