@@ -3,10 +3,10 @@ interval joins over versioned tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.common import distinct_views
+from marquee.operators.common import broadcast_if_small, distinct_views
 
 
 def payments_for_tier(payments: DataFrame, users: DataFrame, tier: str = "basic") -> DataFrame:
@@ -126,28 +126,86 @@ ORDER BY u.full_name
 """
 
 
+# A key with more versions than this on either side is joined through time buckets.
+HOT_KEY_ROWS = 10_000
+
+
+def _merge_pairs(joined: DataFrame, key: str, l_attrs, r_attrs, start: str, end: str) -> DataFrame:
+    lo = F.greatest("_ls", "_rs")
+    hi = F.least("_le", "_re")
+    out = joined.select(key, *l_attrs, *r_attrs, lo.alias(start), hi.alias(end), *(
+        [c for c in ("_bucket", "_from_bucket") if c in joined.columns]
+    ))
+    return out.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+
+
+def _bucket_of(d: Column, days: int) -> Column:
+    return F.floor(F.datediff(d, F.lit("1970-01-01").cast("date")) / days).cast("long")
+
+
+def _explode_buckets(df: DataFrame, s: str, e: str, lo_all, hi_all, days: int) -> DataFrame:
+    """Copy each row into every time bucket that the merged start of one of its pairs
+    can fall into: from its own start (or the earliest start anywhere) to its own end
+    (or the latest start anywhere), since a merged start is always some row's start."""
+    lo = F.greatest(F.coalesce(F.col(s), F.lit(lo_all)), F.lit(lo_all))
+    hi = F.least(F.coalesce(F.col(e), F.lit(hi_all)), F.lit(hi_all))
+    buckets = F.when(lo <= hi, F.sequence(_bucket_of(lo, days), _bucket_of(hi, days))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    return df.withColumn("_bucket", F.explode(buckets))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
     key: str = "user_id",
     start: str = "valid_from_dttm",
     end: str = "valid_to_dttm",
+    hot_key_rows: int = HOT_KEY_ROWS,
+    bucket_days: int = 7,
 ) -> DataFrame:
     """Merge two versioned tables: every same-key pair of closed ranges that overlap.
 
     The merged range runs from the later start to the earlier end, where a NULL bound is
     ignored in favour of the other one. Pairs whose merged bounds are NULL or inverted are
     dropped; inputs are not validated, so inverted or overlapping versions join as they are.
-    The plan is an equi-join on ``key`` with a residual overlap test.
+
+    Ordinary keys use an equi-join on ``key`` with a residual overlap test. Keys with more
+    than ``hot_key_rows`` versions on a side would make that join compare all of their
+    pairs in one place, so they are joined on (key, week bucket) instead: each version is
+    copied into the buckets its pairs' merged start can fall into, and a pair is kept only
+    in the bucket of its merged start, so every pair is produced exactly once.
     """
     l_attrs = [c for c in left.columns if c not in (key, start, end)]
     r_attrs = [c for c in right.columns if c not in (key, start, end)]
     lft = left.select(key, *l_attrs, F.col(start).alias("_ls"), F.col(end).alias("_le"))
     rgt = right.select(key, *r_attrs, F.col(start).alias("_rs"), F.col(end).alias("_re"))
-    lo = F.greatest("_ls", "_rs")
-    hi = F.least("_le", "_re")
-    joined = lft.join(rgt, key).select(key, *l_attrs, *r_attrs, lo.alias(start), hi.alias(end))
-    return joined.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+    sizes = lft.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).unionByName(
+        rgt.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    hot = sizes.where(F.col("_n") > hot_key_rows).select(key).distinct()
+    if hot.isEmpty():
+        return _merge_pairs(lft.join(rgt, key), key, l_attrs, r_attrs, start, end)
+
+    hot_keys = broadcast_if_small(hot)
+    normal = _merge_pairs(
+        lft.join(hot_keys, key, "left_anti").join(rgt.join(hot_keys, key, "left_anti"), key),
+        key, l_attrs, r_attrs, start, end,
+    )
+    hl, hr = lft.join(hot_keys, key, "left_semi"), rgt.join(hot_keys, key, "left_semi")
+    bounds = hl.select(F.col("_ls").alias("_s")).unionByName(hr.select(F.col("_rs").alias("_s"))).agg(
+        F.min("_s"), F.max("_s")
+    ).first()
+    if bounds[0] is None:
+        return normal
+    lo_all, hi_all = bounds[0], bounds[1]
+    paired = _explode_buckets(hl, "_ls", "_le", lo_all, hi_all, bucket_days).join(
+        _explode_buckets(hr, "_rs", "_re", lo_all, hi_all, bucket_days), [key, "_bucket"]
+    )
+    hot_pairs = _merge_pairs(paired, key, l_attrs, r_attrs, start, end).where(
+        F.col("_bucket") == _bucket_of(F.col(start), bucket_days)
+    ).drop("_bucket")
+    return normal.unionByName(hot_pairs)
 
 
 INTERVAL_JOIN_VERSIONS_SQL = """

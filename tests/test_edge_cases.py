@@ -310,3 +310,27 @@ def test_json_set_keeps_null_and_invalid(spark):
     assert got == [(1, None), (2, '{"a": 1'), (3, "[1, 2]")]
     checked = {r[0]: (r[1], r[2]) for r in rows(N.attach_preferences(users), "user_id", "preferences", "is_valid")}
     assert checked == {1: (None, None), 2: (None, False), 3: ("[1,2]", True)}
+
+
+def test_interval_join_hot_keys_match_plain_join(spark, sf_small):
+    from marquee.tables import read_table
+
+    tiers = read_table(spark, sf_small, "tier_versions")
+    countries = read_table(spark, sf_small, "country_versions")
+    plain = sorted(rows(J.interval_join(tiers, countries)), key=str)
+    split = J.interval_join(tiers, countries, hot_key_rows=1, bucket_days=30)
+    assert sorted(rows(split), key=str) == plain
+
+
+def test_interval_join_hot_key_with_open_and_null_bounds(spark):
+    s = "user_id bigint, var1 string, valid_from_dttm date, valid_to_dttm date"
+    end = D(5999, 12, 31)
+    left = spark.createDataFrame([
+        (1, "a", D(2020, 1, 1), D(2020, 3, 1)), (1, "b", D(2020, 3, 2), end), (1, "c", None, D(2020, 1, 5)),
+        (1, "d", D(2021, 1, 1), D(2020, 1, 1)), (2, "z", D(2020, 1, 1), end)], s)
+    right = spark.createDataFrame([
+        (1, "x", D(2019, 12, 1), D(2020, 2, 1)), (1, "y", D(2020, 2, 2), None), (1, "w", None, None),
+        (2, "q", D(2020, 6, 1), end)], s).withColumnRenamed("var1", "var2")
+    plain = sorted(rows(J.interval_join(left, right)), key=str)
+    split = sorted(rows(J.interval_join(left, right, hot_key_rows=2, bucket_days=7)), key=str)
+    assert split == plain and len(plain) > 0
