@@ -64,3 +64,27 @@ def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str,
     return joined.withColumn(
         name, F.when(F.col("_prev_key") == F.col(key), F.col("_prev_value"))
     ).drop("_seq", "_prev_key", "_prev_value")
+
+
+def remap_keys(facts: DataFrame, mappings: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Translate source ids in ``facts`` to assigned ids.
+
+    ``mappings`` maps a fact column to a DataFrame of (source_key, assigned id); each fact
+    column is replaced by its assigned id through one left join per mapping. Facts with
+    a non-NULL source id that has no mapping are skipped and returned separately with the
+    column that failed. Returns (remapped facts, skipped facts with ``reason``)."""
+    out = facts.withColumn("_reason", F.lit(None).cast("string"))
+    for col, mapping in mappings.items():
+        src, dst = mapping.columns[:2]
+        m = mapping.select(F.col(src).alias(col), F.col(dst).alias("_mapped"))
+        out = out.join(m, col, "left").withColumn(
+            "_reason",
+            F.coalesce(
+                F.col("_reason"),
+                F.when(F.col(col).isNotNull() & F.col("_mapped").isNull(), F.lit(f"no mapping for {col}")),
+            ),
+        ).withColumn(col, F.col("_mapped")).drop("_mapped")
+    cols = facts.columns
+    remapped = out.where(F.col("_reason").isNull()).select(*cols)
+    skipped = out.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("reason"))
+    return remapped, skipped

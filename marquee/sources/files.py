@@ -12,6 +12,7 @@ reading binds fields by name with a fixed schema and fails on unparsable input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.integrity import conform
@@ -67,8 +68,25 @@ def read_csv(spark: SparkSession, path: str, table: str | None = None, schema: T
     )
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export one JSON object per row, NULL fields written as null."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", array: bool = False, rows_per_file: int = 100_000) -> None:
+    """Export one JSON object per row, NULL fields written as null.
+
+    With ``array`` each file holds one JSON array of objects instead of JSON Lines. Rows
+    are spread over buckets of about ``rows_per_file`` rows by a hash of their position
+    (repeated rows land in different buckets), and each bucket becomes one array, so no
+    array grows with the table."""
+    if array:
+        n = df.count()
+        buckets = max(1, -(-n // rows_per_file))
+        tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)))
+        arrays = tagged.groupBy("_bucket").agg(
+            F.to_json(
+                F.collect_list(F.struct(*df.columns)),
+                {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_FORMAT, "dateFormat": DATE_FORMAT},
+            ).alias("value")
+        )
+        arrays.write.mode(mode).partitionBy("_bucket").text(path)
+        return
     (
         df.write.mode(mode)
         .option("ignoreNullFields", False)
@@ -82,8 +100,11 @@ def read_json(spark: SparkSession, path: str, table: str, array: bool = False) -
     """Import JSON by field name with the declared types; a missing field reads as NULL
     and an unparsable file fails. ``array`` reads files holding one JSON array."""
     schema = SCHEMAS[table]
+    reader = spark.read.schema(schema)
+    if array:
+        reader = reader.option("recursiveFileLookup", True)
     raw = (
-        spark.read.schema(schema)
+        reader
         .option("mode", "FAILFAST")
         .option("multiLine", array)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)

@@ -179,3 +179,22 @@ def test_year_filter_reaches_the_scan(spark, sf_tiny):
 
     plan = reports.monthly_stats(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(start_time,2024-01-01T00:00)" in plan
+
+
+def test_json_array_files_round_trip(spark, tmp_path, sf_tiny):
+    users = read_table(spark, sf_tiny, "users")
+    files.write_json(users, str(tmp_path / "arr"), array=True, rows_per_file=40)
+    assert len(list((tmp_path / "arr").glob("_bucket=*"))) > 1
+    back = files.read_json(spark, str(tmp_path / "arr"), "users", array=True)
+    assert sorted(rows(back)) == sorted(rows(users))
+
+
+def test_remap_keys_skips_and_reports(spark):
+    from marquee.operators.keys import remap_keys
+
+    facts = spark.createDataFrame([(1, 10, 100), (2, 11, 100), (3, None, 101), (4, 10, 999)], "view_id long, movie_id long, device_id long")
+    movies = spark.createDataFrame([(10, 1), (11, 2)], "source_key long, movie_id long")
+    devices = spark.createDataFrame([(100, 7), (101, 8)], "source_key long, device_id long")
+    ok, skipped = remap_keys(facts, {"movie_id": movies, "device_id": devices})
+    assert sorted(rows(ok)) == [(1, 1, 7), (2, 2, 7), (3, None, 8)]
+    assert rows(skipped, "view_id", "reason") == [(4, "no mapping for device_id")]
