@@ -476,7 +476,9 @@ FROM users u
 def users_summary(users: DataFrame, devices: DataFrame, views: DataFrame) -> DataFrame:
     """Per user: distinct devices (active or not) and distinct views, counted per child
     before joining so neither count is multiplied by the other."""
-    dev = devices.groupBy("user_id").agg(F.count_distinct("device_id").alias("device_count"))
+    dev = devices.select("user_id", "device_id").dropDuplicates().groupBy("user_id").agg(
+        F.count("device_id").alias("device_count")
+    )
     vw = distinct_views(views, "view_id", "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("total_views"))
     return users.select("user_id", "email", "full_name", "subscription_type", "registration_date").join(
         dev, "user_id", "left"
@@ -631,9 +633,9 @@ def user_360(users: DataFrame, views: DataFrame, devices: DataFrame, payments: D
     vs = user_view_summary(views, devices).select(
         "user_id", "total_views", "_watch_us", "last_watch_date", "favorite_device"
     )
-    dev = devices.groupBy("user_id").agg(
-        F.count_if(F.col("is_active") == F.lit(True)).alias("active_device_count"),
-        F.count_distinct("device_id").alias("device_count"),
+    dev = devices.groupBy("user_id").agg(F.count_if(F.col("is_active") == F.lit(True)).alias("active_device_count"))
+    distinct_dev = devices.select("user_id", "device_id").dropDuplicates().groupBy("user_id").agg(
+        F.count("device_id").alias("device_count")
     )
     pay = _count_by_user(payments, "payment_method_count")
     rev = _count_by_user(reviews, "review_count")
@@ -641,6 +643,7 @@ def user_360(users: DataFrame, views: DataFrame, devices: DataFrame, payments: D
         users.select("user_id", "full_name", "subscription_type")
         .join(vs, "user_id", "left")
         .join(dev, "user_id", "left")
+        .join(distinct_dev, "user_id", "left")
         .join(pay, "user_id", "left")
         .join(rev, "user_id", "left")
     )

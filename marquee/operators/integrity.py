@@ -225,12 +225,26 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ".join(
 )
 
 
+def _row_checks(db: dict[str, DataFrame], table: str, as_of: str) -> DataFrame:
+    """NOT NULL and rule violations of one table from a single scan, as
+    (table_name, check_kind, rule, key_value)."""
+    tagged = [
+        F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("kind"), F.lit(c).alias("rule")))
+        for c in REQUIRED[table]
+    ] + [
+        F.when(~F.coalesce(ok, F.lit(True)), F.struct(F.lit("rule").alias("kind"), F.lit(name).alias("rule")))
+        for name, ok in rules_for(table, as_of).items()
+    ]
+    return db[table].select(_key_text(table).alias("key_value"), F.explode(F.array_compact(F.array(*tagged))).alias("_v")).select(
+        F.lit(table).alias("table_name"), F.col("_v.kind").alias("check_kind"), F.col("_v.rule").alias("rule"), "key_value"
+    )
+
+
 def integrity_report(db: dict[str, DataFrame], as_of: str = AS_OF) -> DataFrame:
-    """Every violation of the base tables in one table, tagged with its kind."""
+    """Every violation of the base tables in one table, tagged with its kind. NOT NULL
+    and rule checks share one scan per table."""
     cols = ("table_name", "check_kind", "rule", "key_value")
-    parts = [
-        check_not_null(db).withColumn("check_kind", F.lit("not_null")).select(*cols),
-        check_rules(db, as_of).withColumn("check_kind", F.lit("rule")).select(*cols),
+    parts = [_row_checks(db, t, as_of) for t in CHECKED_TABLES] + [
         check_foreign_keys(db).withColumn("check_kind", F.lit("foreign_key")).select(*cols),
         check_unique(db).withColumn("check_kind", F.lit("unique")).select(*cols),
     ]

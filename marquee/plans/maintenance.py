@@ -6,6 +6,8 @@ wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from marquee.operators.ranking import dedup_views as _dedup
 from marquee.plans.storage import append_new_keys, publish, published, write_table
 from marquee.schema import CHECKED_TABLES, SCHEMAS
 from marquee.sources import catalog_feed, files, reload
-from marquee.tables import load, new_run_dir, path_exists, read_table
+from marquee.tables import load, new_run_dir, path_exists, read_table, work_root
 
 AS_OF = "2025-01-02 00:00:00"
 
@@ -48,18 +50,25 @@ def archive_views(spark, data_dir, start="2024-04-01 00:00:00", end="2024-05-01
     return spark.read.parquet(out["viewing_history_archive_rows"])
 
 
+def subscription_log_dir(spark: SparkSession, data_dir: str) -> str:
+    """The persistent subscription log kept for the tables under ``data_dir``."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_root(spark)}/marquee/subscription_log/{digest}"
+
+
 def apply_subscription_changes(spark, data_dir, log_dir: str | None = None):
-    """Apply tier requests: write the updated users, the rejects and the log rows not
-    already in the subscription log (a rerun adds none twice)."""
+    """Apply tier requests: write the updated users and the rejects, and append to the
+    subscription log only the rows whose change_id it does not hold yet, so a rerun of the
+    same changes adds nothing twice. Returns the log rows of this batch of changes."""
     db = load(spark, data_dir, "users", "subscription_changes")
     log, users, rejected = M.apply_subscription_changes(db["users"], db["subscription_changes"])
-    if log_dir and path_exists(spark, log_dir):
-        log = append_new_keys(spark.read.parquet(log_dir), log, "change_id")
     run = new_run_dir(spark, "apply_subscription_changes")
     out = publish(spark, run, {"users": users, "subscription_log_rows": log, "rejected_changes": rejected})
-    if log_dir:
-        spark.read.parquet(out["subscription_log_rows"]).write.mode("append").parquet(log_dir)
-    return spark.read.parquet(out["subscription_log_rows"])
+    rows = spark.read.parquet(out["subscription_log_rows"])
+    log_dir = log_dir or subscription_log_dir(spark, data_dir)
+    fresh = append_new_keys(spark.read.parquet(log_dir), rows, "change_id") if path_exists(spark, log_dir) else rows
+    fresh.write.mode("append").parquet(log_dir)
+    return rows
 
 
 def subscription_receipts(spark, data_dir):

@@ -198,3 +198,11 @@ def test_remap_keys_skips_and_reports(spark):
     ok, skipped = remap_keys(facts, {"movie_id": movies, "device_id": devices})
     assert sorted(rows(ok)) == [(1, 1, 7), (2, 2, 7), (3, None, 8)]
     assert rows(skipped, "view_id", "reason") == [(4, "no mapping for device_id")]
+
+
+def test_rerun_adds_no_log_rows_twice(spark, sf_tiny, tmp_path):
+    log_dir = str(tmp_path / "log")
+    first = maintenance.apply_subscription_changes(spark, sf_tiny, log_dir)
+    maintenance.apply_subscription_changes(spark, sf_tiny, log_dir)
+    stored = spark.read.parquet(log_dir)
+    assert stored.count() == first.count() == stored.select("change_id").distinct().count()
