@@ -561,8 +561,10 @@ def monthly_stats(users: DataFrame, views: DataFrame, year: int = 2024, compat:
     lo, hi = f"{year}-01-01", f"{year + 1}-01-01"
     new_users = (
         users.where((F.col("registration_date") >= F.to_date(F.lit(lo))) & (F.col("registration_date") < F.to_date(F.lit(hi))))
-        .groupBy(F.month("registration_date").alias("month_num"))
-        .agg(F.count_distinct("user_id").alias("new_users"))
+        .select("user_id", F.month("registration_date").alias("month_num"))
+        .dropDuplicates()
+        .groupBy("month_num")
+        .agg(F.count(F.lit(1)).alias("new_users"))
     )
     # Copies of a view are identical, so filtering before de-duplication is equivalent
     # and lets the range reach the scan.
