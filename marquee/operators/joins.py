@@ -215,3 +215,33 @@ SELECT t.user_id, t.subscription_type, c.country_code,
 FROM tier_versions t JOIN country_versions c ON t.user_id = c.user_id
 WHERE greatest(t.valid_from_dttm, c.valid_from_dttm) <= least(t.valid_to_dttm, c.valid_to_dttm)
 """
+
+
+def attributes_on_date(
+    left: DataFrame, right: DataFrame, on: str = "2025-01-02", key: str = "user_id",
+    start: str = "valid_from_dttm", end: str = "valid_to_dttm",
+) -> DataFrame:
+    """Each key's attributes from two versioned tables on one date: the rows of the merged
+    history (see ``interval_join``) whose range holds the date.
+
+    Each side is first filtered to versions that can hold the date (a NULL bound is
+    open), so the filters reach the scans and only those versions are shuffled; the exact
+    merged-range test is applied after the join."""
+    d = F.to_date(F.lit(on))
+
+    def may_hold(df: DataFrame, s: str, e: str) -> DataFrame:
+        return df.where(F.coalesce(F.col(start) <= d, F.lit(True)) & F.coalesce(F.col(end) >= d, F.lit(True))).select(
+            *[c for c in df.columns if c not in (start, end)], F.col(start).alias(s), F.col(end).alias(e)
+        )
+
+    pairs = may_hold(left, "_ls", "_le").join(may_hold(right, "_rs", "_re"), key)
+    lo, hi = F.greatest("_ls", "_rs"), F.least("_le", "_re")
+    return pairs.where((lo <= d) & (hi >= d)).drop("_ls", "_le", "_rs", "_re").withColumn("on_date", d)
+
+
+ATTRIBUTES_ON_DATE_SQL = """
+SELECT t.user_id, t.subscription_type, c.country_code, DATE '2025-01-02' AS on_date
+FROM tier_versions t JOIN country_versions c ON t.user_id = c.user_id
+WHERE greatest(t.valid_from_dttm, c.valid_from_dttm) <= DATE '2025-01-02'
+  AND least(t.valid_to_dttm, c.valid_to_dttm) >= DATE '2025-01-02'
+"""

@@ -82,6 +82,10 @@ def interval_join_versions(spark, data_dir):
     return J.interval_join(_t(spark, data_dir, "tier_versions"), _t(spark, data_dir, "country_versions"))
 
 
+def attributes_on_date(spark, data_dir, on: str = "2025-01-02"):
+    return J.attributes_on_date(_t(spark, data_dir, "tier_versions"), _t(spark, data_dir, "country_versions"), on)
+
+
 # aggregates
 def subscription_summary(spark, data_dir):
     return A.subscription_summary(_t(spark, data_dir, "users"))

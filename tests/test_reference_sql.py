@@ -35,6 +35,7 @@ CASES = {
     "movies_rated_above_all": (reports.movies_rated_above_all, J.MOVIES_RATED_ABOVE_ALL_DAR_SQL),
     "user_activity_counts": (reports.user_activity_counts, J.USER_ACTIVITY_COUNTS_SQL),
     "interval_join_versions": (reports.interval_join_versions, J.INTERVAL_JOIN_VERSIONS_SQL),
+    "attributes_on_date": (reports.attributes_on_date, J.ATTRIBUTES_ON_DATE_SQL),
     "subscription_summary": (reports.subscription_summary, A.SUBSCRIPTION_SUMMARY_SQL),
     "popular_movies": (reports.popular_movies, A.POPULAR_MOVIES_SQL),
     "device_activity": (reports.device_activity, A.DEVICE_ACTIVITY_SQL),
