@@ -13,11 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import email_like, strip
-from marquee.schema import (
-    CHECKED_TABLES, DEVICE_TYPES, FOREIGN_KEYS, METHOD_TYPES, PRIMARY_KEYS, REQUIRED, SCHEMAS, TIERS,
-    UNIQUE_RULES,
-)
+from marquee.schema import CHECKED_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, UNIQUE_RULES
 
 AS_OF = "2025-01-02 00:00:00"
 
@@ -30,14 +26,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Rows (table_name, rule, key_value) for every rule whose check is FALSE."""
-    names = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)) for name, ok in rules.items()]))
-    return df.select(
-        F.lit(table).alias("table_name"), F.explode(names).alias("rule"), _key_text(table).alias("key_value")
-    )
-
-
 def conform(df: DataFrame, table: str, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Cast a table to its declared types; columns the input omits take ``defaults`` (or
     NULL). An explicit NULL in a present column stays NULL."""
@@ -53,11 +41,8 @@ def conform(df: DataFrame, table: str, defaults: dict[str, Column] | None = None
 
 def check_not_null(db: dict[str, DataFrame], tables=CHECKED_TABLES) -> DataFrame:
     """NULLs in required columns: one row per table, column and primary key value."""
-    frames = [
-        _violations(db[t], t, {c: F.col(c).isNotNull() for c in REQUIRED[t]})
-        for t in tables
-    ]
-    return _union(frames).distinct()
+    frames = [_row_violations(db[t], t, _not_null_checks(t)) for t in tables]
+    return _union(frames).drop("check_kind").distinct()
 
 
 CHECK_NOT_NULL_SQL = " UNION ".join(
@@ -66,60 +51,83 @@ CHECK_NOT_NULL_SQL = " UNION ".join(
 )
 
 
-def rules_for(table: str, as_of: str = AS_OF) -> dict[str, Column]:
+# Declared rules per table, keyed by the checked column, as SQL predicates. ``{ts}`` and
+# ``{day}`` stand for the as_of timestamp and date. A predicate that is NULL passes.
+_EDGE = r"'^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$'"
+_DIGITS = f"regexp_replace(card_last_digits, {_EDGE}, '')"
+RULES = {
+    "users": {
+        "email": "email LIKE '%@%.%'",
+        "registration_date": "registration_date BETWEEN DATE'2020-01-01' AND {day}",
+        "subscription_type": "subscription_type IN ('basic', 'standard', 'premium')",
+        "created_at": "created_at <= {ts}",
+    },
+    "movies": {
+        "release_year": "release_year BETWEEN 1900 AND 2030",
+        "duration_minutes": "duration_minutes > 0",
+        "imdb_rating": "imdb_rating BETWEEN 0 AND 10",
+        "created_at": "created_at <= {ts}",
+    },
+    "devices": {
+        "device_type": "device_type IN ('smarttv', 'phone', 'tablet', 'pc', 'console')",
+        "last_login_date": "last_login_date <= {day}",
+        "created_at": "created_at <= {ts}",
+    },
+    "payment_methods": {
+        "method_type": "method_type IN ('credit card', 'debit card', 'paypal', 'google pay', 'apple pay')",
+        "card_last_digits": (
+            "card_last_digits IS NULL OR coalesce(" + _DIGITS + " RLIKE '^[+-]?[0-9]+$' AND "
+            "try_cast(" + _DIGITS + " AS DECIMAL(38,0)) BETWEEN 1000 AND 9999, false)"
+        ),
+        "added_date": "added_date <= {day}",
+        "expiry_date": "expiry_date > added_date",
+        "created_at": "created_at <= {ts}",
+    },
+    "viewing_history": {
+        "start_time": "start_time <= {ts}",
+        "end_time": "end_time >= start_time",
+        "viewed_percentage": "viewed_percentage BETWEEN 0 AND 100",
+        "created_at": "created_at <= {ts}",
+    },
+    "user_reviews": {"rating": "rating BETWEEN 1 AND 10"},
+}
+
+
+def rules_for(table: str, as_of: str = AS_OF) -> dict[str, str]:
     """The declared pattern, enumeration, range, not-in-future and cross-column rules of a
-    table, keyed by the checked column. A rule that evaluates to NULL passes."""
-    ts = F.to_timestamp_ntz(F.lit(as_of))
-    day = F.to_date(F.lit(as_of[:10]))
-    c = F.col
-    created = {"created_at": c("created_at") <= ts}
-    if table == "users":
-        return {
-            "email": email_like(c("email")),
-            "registration_date": c("registration_date").between(F.to_date(F.lit("2020-01-01")), day),
-            "subscription_type": c("subscription_type").isin(*TIERS),
-            **created,
-        }
-    if table == "movies":
-        return {
-            "release_year": c("release_year").between(1900, 2030),
-            "duration_minutes": c("duration_minutes") > 0,
-            "imdb_rating": c("imdb_rating").between(0, 10),
-            **created,
-        }
-    if table == "devices":
-        return {
-            "device_type": c("device_type").isin(*DEVICE_TYPES),
-            "last_login_date": c("last_login_date") <= day,
-            **created,
-        }
-    if table == "payment_methods":
-        digits = strip(c("card_last_digits"))
-        as_int = F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("decimal(38,0)"))
-        return {
-            "method_type": c("method_type").isin(*METHOD_TYPES),
-            "card_last_digits": F.when(c("card_last_digits").isNull(), F.lit(True)).otherwise(
-                F.coalesce(as_int.between(1000, 9999), F.lit(False))
-            ),
-            "added_date": c("added_date") <= day,
-            "expiry_date": c("expiry_date") > c("added_date"),
-            **created,
-        }
-    if table == "viewing_history":
-        return {
-            "start_time": c("start_time") <= ts,
-            "end_time": c("end_time") >= c("start_time"),
-            "viewed_percentage": c("viewed_percentage").between(0, 100),
-            **created,
-        }
-    if table == "user_reviews":
-        return {"rating": c("rating").between(1, 10)}
-    return {}
+    table as SQL predicates, keyed by the checked column."""
+    ts, day = f"TIMESTAMP_NTZ'{as_of}'", f"DATE'{as_of[:10]}'"
+    return {name: rule.format(ts=ts, day=day) for name, rule in RULES.get(table, {}).items()}
+
+
+def _failures(table: str, checks: list[tuple[str, str, str]]) -> Column:
+    """One expression listing the (kind, rule) structs of the checks a row fails; each
+    check is (kind, rule name, SQL predicate that must not be FALSE)."""
+    items = ", ".join(
+        f"CASE WHEN NOT coalesce({pred}, true) THEN named_struct('kind', '{kind}', 'rule', '{name}') END"
+        for kind, name, pred in checks
+    )
+    return F.expr(f"array_compact(array({items}))")
+
+
+def _row_violations(df: DataFrame, table: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    return df.select(_key_text(table).alias("key_value"), F.explode(_failures(table, checks)).alias("_v")).select(
+        F.lit(table).alias("table_name"), F.col("_v.kind").alias("check_kind"), F.col("_v.rule").alias("rule"), "key_value"
+    )
+
+
+def _not_null_checks(table: str) -> list[tuple[str, str, str]]:
+    return [("not_null", c, f"`{c}` IS NOT NULL") for c in REQUIRED[table]]
+
+
+def _rule_checks(table: str, as_of: str) -> list[tuple[str, str, str]]:
+    return [("rule", name, pred) for name, pred in rules_for(table, as_of).items()]
 
 
 def check_rules(db: dict[str, DataFrame], as_of: str = AS_OF, tables=CHECKED_TABLES) -> DataFrame:
     """Rows breaking a declared rule: one row per table, rule and primary key value."""
-    return _union([_violations(db[t], t, rules_for(t, as_of)) for t in tables]).distinct()
+    frames = [_row_violations(db[t], t, _rule_checks(t, as_of)) for t in tables if RULES.get(t)]
+    return _union(frames).drop("check_kind").distinct()
 
 
 CHECK_RULES_SQL = r"""
@@ -228,16 +236,7 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ".join(
 def _row_checks(db: dict[str, DataFrame], table: str, as_of: str) -> DataFrame:
     """NOT NULL and rule violations of one table from a single scan, as
     (table_name, check_kind, rule, key_value)."""
-    tagged = [
-        F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("kind"), F.lit(c).alias("rule")))
-        for c in REQUIRED[table]
-    ] + [
-        F.when(~F.coalesce(ok, F.lit(True)), F.struct(F.lit("rule").alias("kind"), F.lit(name).alias("rule")))
-        for name, ok in rules_for(table, as_of).items()
-    ]
-    return db[table].select(_key_text(table).alias("key_value"), F.explode(F.array_compact(F.array(*tagged))).alias("_v")).select(
-        F.lit(table).alias("table_name"), F.col("_v.kind").alias("check_kind"), F.col("_v.rule").alias("rule"), "key_value"
-    )
+    return _row_violations(db[table], table, _not_null_checks(table) + _rule_checks(table, as_of))
 
 
 def integrity_report(db: dict[str, DataFrame], as_of: str = AS_OF) -> DataFrame:
@@ -265,28 +264,27 @@ class IntegrityError(RuntimeError):
 
 def data_dictionary(db: dict[str, DataFrame], tables=None) -> DataFrame:
     """Per column of each table: ordinal, declared type, row count, NULL count and longest
-    text. One aggregate per table computes every column's figures in a single scan."""
-    frames = []
-    for t in tables or db.keys():
-        df = db[t]
-        schema = SCHEMAS.get(t, df.schema)
-        exprs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(schema.fields):
-            exprs.append(F.count_if(F.col(f.name).isNull()).alias(f"_n{i}"))
-            if f.dataType.typeName() == "string":
-                exprs.append(F.max(F.length(f.name)).alias(f"_l{i}"))
-            else:
-                exprs.append(F.lit(None).cast("int").alias(f"_l{i}"))
-        prof = df.agg(*exprs)
-        rows = F.array(*[
-            F.struct(
-                F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"_n{i}").cast("long").alias("null_count"), F.col(f"_l{i}").cast("int").alias("max_length"),
+    text (code points). One aggregate per table computes every column's figures in a
+    single scan; the statement is generated from the schemas and handed to Spark SQL as
+    one piece of text."""
+    tables = list(tables or db.keys())
+    parts = []
+    for t in tables:
+        fields = SCHEMAS.get(t, db[t].schema).fields
+        aggs = ["count(1) AS _rows"]
+        cells = []
+        for i, f in enumerate(fields):
+            aggs.append(f"count_if(`{f.name}` IS NULL) AS _n{i}")
+            longest = f"max(length(`{f.name}`))" if f.dataType.typeName() == "string" else "CAST(NULL AS INT)"
+            aggs.append(f"{longest} AS _l{i}")
+            cells.append(
+                f"named_struct('column_name', '{f.name}', 'ordinal', {i + 1}, 'data_type', '{f.dataType.simpleString()}', "
+                f"'null_count', CAST(_n{i} AS BIGINT), 'max_length', CAST(_l{i} AS INT))"
             )
-            for i, f in enumerate(schema.fields)
-        ])
-        frames.append(prof.select(
-            F.lit(t).alias("table_name"), F.col("_rows").cast("long").alias("row_count"), F.inline(rows)
-        ).select("table_name", "column_name", "ordinal", "data_type", "row_count", "null_count", "max_length"))
-    return _union(frames)
+        parts.append(
+            f"SELECT '{t}' AS table_name, c.column_name, c.ordinal, c.data_type, CAST(p._rows AS BIGINT) AS row_count, "
+            f"c.null_count, c.max_length FROM (SELECT {', '.join(aggs)} FROM {{t{len(parts)}}}) p "
+            f"LATERAL VIEW inline(array({', '.join(cells)})) c"
+        )
+    spark = db[tables[0]].sparkSession
+    return spark.sql(" UNION ALL ".join(parts), **{f"t{i}": db[t] for i, t in enumerate(tables)})

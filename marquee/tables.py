@@ -18,12 +18,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table, projecting to its declared columns in declared order."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one table with its declared schema (columns bound by name, in declared
+    order). Declaring the schema skips the footer-reading job that inference needs and
+    fails a read whose stored types disagree with the declaration."""
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*schema.fieldNames())
+        return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 def load(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
