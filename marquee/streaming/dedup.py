@@ -25,16 +25,29 @@ def views_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return stream_reader(spark, path, SCHEMAS["viewing_history"], max_files_per_trigger)
 
 
-def lowest_view_per_event(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per event, the full row with the lowest view_id so far."""
-    best = stream.groupBy(*VIEW_EVENT_KEYS).agg(F.min(F.struct(*_VALUE_COLS)).alias("_r"))
+def lowest_view_per_event(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Streaming aggregate: per event, the full row with the lowest view_id so far.
+
+    Without ``watermark`` every event keeps its state, so a re-delivery however late still
+    replaces the kept row. With a watermark such as ``"30 days"`` (on start_time), state
+    of events older than the watermark is dropped and rows arriving later than that are
+    ignored: bounded state for feeds whose lateness is known to be bounded."""
+    keys = list(VIEW_EVENT_KEYS)
+    if watermark:
+        # Watermarks need a zoned timestamp; the event time is start_time read as one,
+        # and grouping by it too lets the aggregate drop expired events.
+        stream = stream.withColumn("_event_time", F.col("start_time").cast("timestamp")).withWatermark(
+            "_event_time", watermark
+        )
+        keys.append("_event_time")
+    best = stream.groupBy(*keys).agg(F.min(F.struct(*_VALUE_COLS)).alias("_r"))
     return best.select("_r.view_id", *[k for k in VIEW_EVENT_KEYS if k != "view_id"], "_r.end_time",
                        "_r.viewed_percentage", "_r.created_at").select(*SCHEMAS["viewing_history"].fieldNames())
 
 
 def run_dedup_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, watermark: str | None = None,
 ):
     """Start (or resume from ``checkpoint_dir``) the de-duplicating stream; returns the
     streaming query. With ``available_now`` it processes what is there and stops."""
@@ -43,7 +56,7 @@ def run_dedup_stream(
         batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
 
     query = (
-        lowest_view_per_event(views_stream(spark, source, max_files_per_trigger))
+        lowest_view_per_event(views_stream(spark, source, max_files_per_trigger), watermark)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
