@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import exact_ratio, mean_of_tenths, round_decimal, round_ratio, tenths
-from marquee.functions.time import completed_years, seconds_between
+from marquee.functions.time import completed_years
 from marquee.operators.common import distinct_views
 from marquee.operators.filters import quality_band
 
