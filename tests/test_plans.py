@@ -39,3 +39,26 @@ def test_filters_reach_the_scan(spark, sf_tiny):
 def test_views_scan_reads_only_needed_columns(spark, sf_tiny):
     plan = plan_text(reports.genre_stats(spark, sf_tiny))
     assert "ReadSchema: struct<view_id:bigint,movie_id:bigint,viewed_percentage:int>" in plan
+
+
+def test_dedup_limits_groups_before_the_shuffle(spark, sf_tiny):
+    from marquee.operators.ranking import dedup_views
+    from marquee.tables import read_table
+
+    plan = plan_text(dedup_views(read_table(spark, sf_tiny, "viewing_history")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["user_360", "user_viewing_stats", "user_profile", "movie_scorecard"])
+def test_per_user_aggregates_hash_aggregate(spark, sf_tiny, name):
+    assert "SortAggregate" not in plan_text(getattr(reports, name)(spark, sf_tiny))
+
+
+def test_tier_changes_use_no_per_user_window(spark, sf_tiny):
+    from marquee.operators.changes import apply_subscription_changes
+    from marquee.tables import load
+
+    db = load(spark, sf_tiny, "users", "subscription_changes")
+    log, _, _ = apply_subscription_changes(db["users"], db["subscription_changes"])
+    windows = [line for line in plan_text(log).splitlines() if "Window [" in line or "Window[" in line]
+    assert not [w for w in windows if "user_id" in w]
