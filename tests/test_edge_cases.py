@@ -334,3 +334,37 @@ def test_interval_join_hot_key_with_open_and_null_bounds(spark):
     plain = sorted(rows(J.interval_join(left, right)), key=str)
     split = sorted(rows(J.interval_join(left, right, hot_key_rows=2, bucket_days=7)), key=str)
     assert split == plain and len(plain) > 0
+
+
+def test_update_sees_old_row_and_skips_null_conditions(spark):
+    df = spark.createDataFrame([(1, 10, 20), (2, 30, 40), (None, 50, 60)], "k bigint, a int, b int")
+    out = M.update_where(df, F.col("k") == 1, {"a": F.col("b"), "b": F.col("a")})
+    assert sorted(rows(out), key=str) == sorted([(1, 20, 10), (2, 30, 40), (None, 50, 60)], key=str)
+
+
+def test_insert_rows_fills_keys_and_defaults(spark):
+    users = table(spark, "users", [user(4), user(9)])
+    new = spark.createDataFrame([("a@b.c", "Ann"), ("d@e.f", "Dan")], "email string, full_name string")
+    out = M.insert_rows(users, new, "users", "2025-01-02 00:00:00")
+    got = {r[1]: (r[0], r[7]) for r in rows(out, "user_id", "email", *[c for c in SCHEMAS["users"].fieldNames()[2:]])}
+    assert sorted(v[0] for k, v in got.items() if k in ("a@b.c", "d@e.f")) == [10, 11]
+    assert got["a@b.c"][1] == TS(2025, 1, 2)
+
+
+def test_conform_casts_and_keeps_explicit_nulls(spark):
+    raw = spark.createDataFrame([("7", None, "2024")], "movie_id string, title string, release_year string")
+    out = C.conform(raw, "movies", {"director": F.lit("n/a")})
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in SCHEMAS["movies"]]
+    assert rows(out, "movie_id", "title", "director", "release_year", "genres") == [(7, None, "n/a", 2024, None)]
+
+
+def test_published_tables_need_a_manifest(spark, tmp_path):
+    from marquee.plans.storage import publish, published
+
+    run = str(tmp_path / "run")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(FileNotFoundError):
+        published(spark, run)
+    publish(spark, run, {"a": df, "b": df})
+    got = published(spark, run)
+    assert sorted(got) == ["a", "b"] and rows(got["a"]) == [(1,)]
