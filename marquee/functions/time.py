@@ -15,11 +15,6 @@ def micros_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
-def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds, fractions kept."""
-    return micros_between(start, end).cast("double") / 1_000_000.0
-
-
 def _month_day(d: Column) -> Column:
     return F.month(d) * 100 + F.dayofmonth(d)
 

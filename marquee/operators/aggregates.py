@@ -391,13 +391,6 @@ def user_view_summary(views: DataFrame, devices: DataFrame) -> DataFrame:
     return per_user.join(names, "_fav", "left").drop("_fav")
 
 
-def favorite_devices(views: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per user: name of the known device with most of the user's views."""
-    return user_view_summary(views, devices).select("user_id", "favorite_device").where(
-        F.col("favorite_device").isNotNull()
-    )
-
-
 def user_viewing_stats(users: DataFrame, views: DataFrame, devices: DataFrame) -> DataFrame:
     """Per user: views, total watch seconds and the most-used device's name."""
     stats = user_view_summary(views, devices).select("user_id", "total_views", "_watch_us", "favorite_device")

@@ -15,7 +15,7 @@ from marquee.operators import changes as M
 from marquee.operators import documents as N
 from marquee.operators import integrity as C
 from marquee.operators.ranking import dedup_views as _dedup
-from marquee.plans.storage import append_new_keys, publish, published, write_table
+from marquee.plans.storage import append_new_keys, publish, write_table
 from marquee.schema import CHECKED_TABLES, SCHEMAS
 from marquee.sources import catalog_feed, files, reload
 from marquee.tables import load, new_run_dir, path_exists, read_table, work_root
@@ -228,8 +228,3 @@ def sample_review_pairs(spark, data_dir, seed: int = 42):
     new_rows = spark.read.parquet(out["new_reviews"])
     publish(spark, f"{run}/tables", {"user_reviews": db["user_reviews"].unionByName(new_rows)})
     return new_rows
-
-
-def tables_of(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
-    """The tables a job published under ``run_dir``."""
-    return published(spark, run_dir)
