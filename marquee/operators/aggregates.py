@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numeric import exact_ratio, mean_of_tenths, round_decimal, round_ratio, tenths
 from marquee.functions.time import completed_years
-from marquee.operators.common import distinct_views
+from marquee.operators.common import distinct_views, in_start_range
 from marquee.operators.filters import quality_band
 
 # English month names, January first.
@@ -560,11 +560,8 @@ def monthly_stats(users: DataFrame, views: DataFrame, year: int = 2024, compat:
         .agg(F.count(F.lit(1)).alias("new_users"))
     )
     # Copies of a view are identical, so filtering before de-duplication is equivalent
-    # and lets the range reach the scan.
-    in_year = views.where(
-        (F.col("start_time") >= F.to_timestamp_ntz(F.lit(lo))) & (F.col("start_time") < F.to_timestamp_ntz(F.lit(hi)))
-    )
-    v = distinct_views(in_year, "view_id", "start_time")
+    # and lets the range reach the scan (and prune month partitions when stored so).
+    v = distinct_views(in_start_range(views, lo, hi), "view_id", "start_time")
     monthly_views = v.groupBy(F.month("start_time").alias("month_num")).agg(F.count(F.lit(1)).alias("total_views"))
     months = spark.createDataFrame(
         [(i + 1, name) for i, name in enumerate(MONTH_NAMES)], "month_num int, month_name string"

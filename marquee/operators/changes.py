@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numeric import round_ratio_int
 from marquee.functions.text import email_like
 from marquee.functions.time import as_of_date, as_of_ts
-from marquee.operators.common import broadcast_if_small, distinct_views, scalar
+from marquee.operators.common import broadcast_if_small, distinct_views, in_start_range, scalar
 from marquee.operators.integrity import conform
 from marquee.operators.keys import assign_keys, max_key, previous_in_order
 from marquee.schema import FOREIGN_KEYS, PRIMARY_KEYS, TIERS, dependants, load_order
@@ -101,15 +101,18 @@ def archive_views(
     if str(start) >= str(end):
         raise ValueError(f"archive range is empty: start {start} is not before end {end}")
     lo, hi = F.to_timestamp_ntz(F.lit(start)), F.to_timestamp_ntz(F.lit(end))
-    dv = distinct_views(views)
     inside = (F.col("start_time") >= lo) & (F.col("start_time") < hi)
-    moved = dv.where(inside).select("view_id", "user_id", "movie_id", "device_id", "start_time", "end_time")
+    # Copies of a view are identical, so each half is filtered before de-duplication;
+    # the moved half then reads only the months of the range.
+    moved = distinct_views(in_start_range(views, start, end)).select(
+        "view_id", "user_id", "movie_id", "device_id", "start_time", "end_time"
+    )
     start_after = 0 if archive is None else max_key(archive, "archive_id")
     rows = assign_keys(moved, ["view_id"], "archive_id", start_after).select(
         "archive_id", "view_id", "user_id", "movie_id", "device_id", "start_time", "end_time",
         as_of_ts(as_of).alias("archived_at"),
     )
-    remaining = dv.where(~F.coalesce(inside, F.lit(False)))
+    remaining = distinct_views(views.where(~F.coalesce(inside, F.lit(False))))
     return rows, remaining
 
 

@@ -21,6 +21,32 @@ def distinct_views(views: DataFrame, *cols: str) -> DataFrame:
     return out.select(*cols) if cols else out
 
 
+# Partition column of a stored views table: the first day of the month of start_time.
+START_MONTH = "start_month"
+
+
+def with_start_month(views: DataFrame) -> DataFrame:
+    """Add the month partition column used when a views table is written."""
+    return views.withColumn(START_MONTH, F.trunc(F.to_date("start_time"), "month"))
+
+
+def in_start_range(views: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
+    """Views with ``lo <= start_time < hi`` (either bound may be None). When the table is
+    stored partitioned by month, the same range on the month column prunes whole
+    partitions before any file is opened."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("start_time") >= F.to_timestamp_ntz(F.lit(lo)))
+    if hi is not None:
+        cond = cond & (F.col("start_time") < F.to_timestamp_ntz(F.lit(hi)))
+    if START_MONTH in views.columns:
+        if lo is not None:
+            cond = cond & (F.col(START_MONTH) >= F.trunc(F.to_date(F.lit(lo)), "month"))
+        if hi is not None:
+            cond = cond & (F.col(START_MONTH) <= F.to_date(F.lit(hi)))
+    return views.where(cond)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a DataFrame's optimized plan."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import changes as M
 from marquee.operators import documents as N
 from marquee.operators import integrity as C
+from marquee.operators.common import START_MONTH, with_start_month
 from marquee.operators.ranking import dedup_views as _dedup
 from marquee.plans.storage import append_new_keys, publish, write_table
 from marquee.schema import CHECKED_TABLES, SCHEMAS
@@ -30,8 +31,9 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def dedup_views(spark, data_dir):
     """Write the de-duplicated views to a new location and return them."""
     run = new_run_dir(spark, "dedup_views")
-    out = publish(spark, run, {"viewing_history": _dedup(_t(spark, data_dir, "viewing_history"))})
-    return spark.read.parquet(out["viewing_history"])
+    clean = with_start_month(_dedup(_t(spark, data_dir, "viewing_history")))
+    out = publish(spark, run, {"viewing_history": clean}, partition_by={"viewing_history": [START_MONTH]})
+    return spark.read.parquet(out["viewing_history"]).select(*SCHEMAS["viewing_history"].fieldNames())
 
 
 def archive_views(spark, data_dir, start="2024-04-01 00:00:00", end="2024-05-01 00:00:00", archive_dir: str | None = None):

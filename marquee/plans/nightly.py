@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marquee.operators import aggregates as A
 from marquee.operators import changes as M
 from marquee.operators import integrity as C
+from marquee.operators.common import START_MONTH, with_start_month
 from marquee.operators.ranking import dedup_views
 from marquee.plans.storage import publish
 from marquee.schema import CHECKED_TABLES, SCHEMAS
@@ -32,8 +33,10 @@ from marquee.tables import load, new_run_dir
 AS_OF = "2025-01-02 00:00:00"
 
 
-def _step(spark: SparkSession, run: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    paths = publish(spark, f"{run}/{name}", tables)
+def _step(
+    spark: SparkSession, run: str, name: str, tables: dict[str, DataFrame], partition_by: dict | None = None
+) -> dict[str, DataFrame]:
+    paths = publish(spark, f"{run}/{name}", tables, partition_by)
     return {t: spark.read.parquet(p) for t, p in paths.items()}
 
 
@@ -65,7 +68,11 @@ def nightly_refresh(
 
     clean = dedup_views(tables["viewing_history"])
     archived, remaining = M.archive_views(clean, None, archive_start, archive_end, as_of)
-    views_step = _step(spark, run, "views", {"viewing_history": remaining, "viewing_history_archive": archived})
+    views_step = _step(
+        spark, run, "views",
+        {"viewing_history": with_start_month(remaining), "viewing_history_archive": with_start_month(archived)},
+        {"viewing_history": [START_MONTH], "viewing_history_archive": [START_MONTH]},
+    )
     written["views"] = views_step
     tables["viewing_history"] = views_step["viewing_history"]
 

@@ -14,17 +14,22 @@ from marquee.tables import path_exists, read_text_file, write_text_file
 MANIFEST = "_MANIFEST.json"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def publish(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write each table under ``run_dir/<name>`` and then the manifest that makes them
-    visible together. Returns the table paths."""
+def publish(
+    spark: SparkSession, run_dir: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None
+) -> dict[str, str]:
+    """Write each table under ``run_dir/<name>`` (partitioned where ``partition_by`` says)
+    and then the manifest that makes them visible together. Returns the table paths."""
     paths = {}
     for name, df in tables.items():
-        paths[name] = write_table(df, f"{run_dir}/{name}")
+        paths[name] = write_table(df, f"{run_dir}/{name}", partition_by=(partition_by or {}).get(name))
     write_text_file(spark, f"{run_dir}/{MANIFEST}", json.dumps(paths, sort_keys=True))
     return paths
 

@@ -62,3 +62,23 @@ def test_tier_changes_use_no_per_user_window(spark, sf_tiny):
     log, _, _ = apply_subscription_changes(db["users"], db["subscription_changes"])
     windows = [line for line in plan_text(log).splitlines() if "Window [" in line or "Window[" in line]
     assert not [w for w in windows if "user_id" in w]
+
+
+def test_month_partitions_are_pruned(spark, sf_small, tmp_path):
+    from marquee.operators import aggregates as A
+    from marquee.operators import changes as M
+    from marquee.operators.common import START_MONTH, with_start_month
+    from marquee.plans.storage import write_table
+    from marquee.tables import read_table
+
+    views = read_table(spark, sf_small, "viewing_history")
+    users = read_table(spark, sf_small, "users")
+    path = write_table(with_start_month(views), str(tmp_path / "views"), partition_by=[START_MONTH])
+    stored = spark.read.parquet(path)
+    monthly = A.monthly_stats(users, stored, 2024)
+    assert "PartitionFilters: [isnotnull(start_month" in plan_text(monthly)
+    assert sorted(monthly.collect()) == sorted(A.monthly_stats(users, views, 2024).collect())
+    moved, _ = M.archive_views(stored, None, "2024-04-01 00:00:00", "2024-05-01 00:00:00")
+    moved_plain, _ = M.archive_views(views, None, "2024-04-01 00:00:00", "2024-05-01 00:00:00")
+    cols = ["view_id", "start_time"]
+    assert sorted(moved.select(cols).collect()) == sorted(moved_plain.select(cols).collect())
