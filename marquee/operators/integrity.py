@@ -174,24 +174,30 @@ def _unique_rules():
         yield t, cols, False
 
 
+def _sql(db: dict[str, DataFrame], statement: str, tables) -> DataFrame:
+    """Run generated SQL over the given DataFrames, referenced as ``{table}``."""
+    tables = list(dict.fromkeys(tables))
+    return db[tables[0]].sparkSession.sql(statement, **{t: db[t] for t in tables})
+
+
 def check_unique(db: dict[str, DataFrame]) -> DataFrame:
     """Values held by more than one row under a unique rule, and NULL primary keys, with
-    the number of rows holding them (rows as stored)."""
-    frames = []
+    the number of rows holding them (rows as stored). Each rule is one grouping; the
+    statement is generated from the declared keys."""
+    parts, used = [], []
     for t, cols, is_pk in _unique_rules():
-        key = F.col(cols[0]).cast("string") if len(cols) == 1 else F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-        if len(cols) > 1:
-            key = F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]), F.lit(None)).otherwise(key)
-        counted = db[t].groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences"))
-        bad = F.col("occurrences") > 1
-        if is_pk:
-            bad = bad | F.col("key_value").isNull()
-        frames.append(
-            counted.where(bad).select(
-                F.lit(t).alias("table_name"), F.lit(",".join(cols)).alias("rule"), "key_value", "occurrences"
-            )
+        if len(cols) == 1:
+            key = f"CAST(`{cols[0]}` AS STRING)"
+        else:
+            any_null = " OR ".join(f"`{c}` IS NULL" for c in cols)
+            key = f"CASE WHEN {any_null} THEN NULL ELSE concat_ws(',', {', '.join(f'CAST(`{c}` AS STRING)' for c in cols)}) END"
+        having = "count(1) > 1" + (" OR key_value IS NULL" if is_pk else "")
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS rule, key_value, count(1) AS occurrences "
+            f"FROM (SELECT {key} AS key_value FROM {{{t}}}) GROUP BY key_value HAVING {having}"
         )
-    return _union(frames)
+        used.append(t)
+    return _sql(db, " UNION ALL ".join(parts), used)
 
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(
@@ -213,17 +219,15 @@ def check_foreign_keys(db: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent: one row per child table, child
     column and child key, with the missing value. Each check is an anti-join of the
     projected child (key, reference) against the parent keys."""
-    frames = []
+    parts, used = [], []
     for child, col, parent, pcol in FOREIGN_KEYS:
-        refs = db[child].select(_key_text(child).alias("key_value"), F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-        keys = db[parent].select(F.col(pcol).alias("_ref"))
-        frames.append(
-            refs.join(keys, "_ref", "left_anti").select(
-                F.lit(child).alias("table_name"), F.lit(col).alias("rule"), "key_value",
-                F.col("_ref").cast("long").alias("missing_value"),
-            )
+        parts.append(
+            f"SELECT '{child}' AS table_name, '{col}' AS rule, CAST(c.`{PRIMARY_KEYS[child]}` AS STRING) AS key_value, "
+            f"CAST(c.`{col}` AS BIGINT) AS missing_value FROM {{{child}}} c "
+            f"LEFT ANTI JOIN {{{parent}}} p ON c.`{col}` = p.`{pcol}` WHERE c.`{col}` IS NOT NULL"
         )
-    return _union(frames).distinct()
+        used += [child, parent]
+    return _sql(db, "SELECT DISTINCT * FROM (" + " UNION ALL ".join(parts) + ")", used)
 
 
 CHECK_FOREIGN_KEYS_SQL = " UNION ".join(
