@@ -23,11 +23,24 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def single_partition_windows(plan: str) -> list[str]:
+    """Window operators fed by a single-partition exchange (a window without PARTITION BY)."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            below = next((x for x in lines[i + 1:] if "Exchange" in x), "")
+            if "SinglePartition" in below:
+                found.append(line.strip())
+    return found
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_python_and_no_product(spark, sf_tiny, name):
+def test_no_python_no_product_no_global_window(spark, sf_tiny, name):
     plan = plan_text(getattr(reports, name)(spark, sf_tiny))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in plan, marker
+    assert single_partition_windows(plan) == []
 
 
 def test_filters_reach_the_scan(spark, sf_tiny):
