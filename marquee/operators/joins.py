@@ -68,14 +68,17 @@ def movies_rated_above_all(movies: DataFrame, director_like: str = "%beaudine%")
     """Movies rated above every rating of the movies whose director matches a pattern.
 
     ``rating > ALL (set)`` is TRUE for an empty set (even for a NULL rating) and never TRUE
-    when the set holds a NULL. The set is reduced to three scalar subqueries (size, NULL
-    count, maximum) that run once; no join or product with the movies is needed.
+    when the set holds a NULL. The set is reduced to one scalar subquery (size, NULL
+    count, maximum) that runs once; no join or product with the movies is needed.
     """
-    s = movies.where(F.col("director").like(director_like))
-    n = s.select(F.count(F.lit(1))).scalar()
-    nulls = s.select(F.count_if(F.col("imdb_rating").isNull())).scalar()
-    top = s.select(F.max("imdb_rating")).scalar()
-    keep = (n == 0) | ((nulls == 0) & (F.col("imdb_rating") > top))
+    stats = movies.where(F.col("director").like(director_like)).select(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("imdb_rating").isNull()).alias("nulls"),
+            F.max("imdb_rating").alias("top"),
+        )
+    ).scalar()
+    keep = (stats["n"] == 0) | ((stats["nulls"] == 0) & (F.col("imdb_rating") > stats["top"]))
     return (
         movies.where(keep)
         .select("movie_id", "title", "director", "imdb_rating", "release_year")

@@ -49,8 +49,11 @@ FROM w JOIN movies mv ON mv.movie_id = w.movie_id
 
 def most_active_users(users: DataFrame, views: DataFrame) -> DataFrame:
     """Every user tied for the highest number of distinct views. The maximum is taken over
-    all user_ids in the views, known or not; it is a scalar subquery that runs once."""
-    counts = distinct_views(views, "view_id", "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    all user_ids in the views, known or not. The per-user counts (one row per user) are
+    checkpointed, so the maximum and the tie filter read them instead of the views twice."""
+    counts = (
+        distinct_views(views, "view_id", "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    )
     top = counts.select(F.max("_n")).scalar()
     leaders = counts.where(F.col("_n") == top).select("user_id")
     return users.join(leaders, "user_id", "left_semi").select(
