@@ -71,14 +71,17 @@ def movies_rated_above_all(movies: DataFrame, director_like: str = "%beaudine%")
     when the set holds a NULL. The set is reduced to one scalar subquery (size, NULL
     count, maximum) that runs once; no join or product with the movies is needed.
     """
+    # An array, unlike a struct, is not pruned per element, so its three uses share one
+    # subquery execution.
     stats = movies.where(F.col("director").like(director_like)).select(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("imdb_rating").isNull()).alias("nulls"),
-            F.max("imdb_rating").alias("top"),
+        F.array(
+            F.count(F.lit(1)).cast("decimal(20,1)"),
+            F.count_if(F.col("imdb_rating").isNull()).cast("decimal(20,1)"),
+            F.max("imdb_rating").cast("decimal(20,1)"),
         )
     ).scalar()
-    keep = (stats["n"] == 0) | ((stats["nulls"] == 0) & (F.col("imdb_rating") > stats["top"]))
+    n, nulls, top = stats[0], stats[1], stats[2]
+    keep = (n == 0) | ((nulls == 0) & (F.col("imdb_rating") > top))
     return (
         movies.where(keep)
         .select("movie_id", "title", "director", "imdb_rating", "release_year")
