@@ -88,3 +88,48 @@ def test_dedup_stream_with_generous_watermark_matches_batch(spark, tmp_path, sf_
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     dedup.run_dedup_stream(spark, flat, out, ckpt, max_files_per_trigger=1, watermark="3650 days").awaitTermination()
     assert sorted(rows(dedup.current_views(spark, out))) == sorted(rows(dedup_views(views)))
+
+
+def _forget_last_commit(ckpt: str) -> None:
+    """Simulate a stop after a batch's output was written but before it was committed."""
+    import pathlib
+
+    folder = pathlib.Path(ckpt) / "commits"
+    last = max(folder.glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    crc = folder / f".{last.name}.crc"
+    if crc.exists():
+        crc.unlink()
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path, sf_tiny):
+    views = read_table(spark, sf_tiny, "viewing_history")
+    devs = read_table(spark, sf_tiny, "devices")
+    frames = [views.where(F.pmod("view_id", F.lit(3)) == b) for b in range(3)]
+    flat = _flatten(spark, tmp_path, frames, "views")
+
+    out, ckpt = str(tmp_path / "dev_out"), str(tmp_path / "dev_ckpt")
+    devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _forget_last_commit(ckpt)
+    devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(rows(devices.latest_devices(spark, out, devs))) == sorted(rows(M.touch_devices(devs, views, "2025-01-02")))
+
+    out, ckpt = str(tmp_path / "dedup_out"), str(tmp_path / "dedup_ckpt")
+    dedup.run_dedup_stream(spark, flat, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _forget_last_commit(ckpt)
+    dedup.run_dedup_stream(spark, flat, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(rows(dedup.current_views(spark, out))) == sorted(rows(dedup_views(views)))
+
+
+def test_replayed_log_batch_adds_no_rows(spark, tmp_path, sf_tiny):
+    users = read_table(spark, sf_tiny, "users")
+    changes = read_table(spark, sf_tiny, "subscription_changes")
+    n = changes.count()
+    frames = [changes.where((F.col("change_id") > n * b // 2) & (F.col("change_id") <= n * (b + 1) // 2)) for b in range(2)]
+    flat = _flatten(spark, tmp_path, frames, "changes")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    subscription_log.run_subscription_log_stream(spark, flat, users, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    _forget_last_commit(ckpt)
+    subscription_log.run_subscription_log_stream(spark, flat, users, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    log, _, _ = M.apply_subscription_changes(users, changes)
+    assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
