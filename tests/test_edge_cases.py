@@ -368,3 +368,35 @@ def test_published_tables_need_a_manifest(spark, tmp_path):
     publish(spark, run, {"a": df, "b": df})
     got = published(spark, run)
     assert sorted(got) == ["a", "b"] and rows(got["a"]) == [(1,)]
+
+
+def test_newest_first_puts_unknown_dates_first(spark):
+    users = table(spark, "users", [user(1, registration_date=D(2021, 1, 1)), user(2, registration_date=None),
+                                   user(3, registration_date=D(2023, 1, 1))])
+    assert [r[0] for r in rows(Fl.users_by_subscription(users, "basic"), "user_id")] == [2, 3, 1]
+
+
+def test_ties_go_to_the_lowest_id(spark):
+    movies = table(spark, "movies", [movie(i, title=f"M{i}") for i in (1, 2, 3)])
+    views = table(spark, "viewing_history", [view(1, 1, m=3, pct=80), view(2, 1, m=2, pct=80), view(3, 2, m=3, pct=80),
+                                             view(4, 2, m=2, pct=80)])
+    got = dict(rows(T.best_movies(movies, views, min_views=2), "criteria", "best_movie"))
+    assert got == {"by view count": "M2", "by completion rate": "M2"}
+    dirs = table(spark, "movies", [movie(5, "B"), movie(6, "A"), movie(7, "B"), movie(8, "A")])
+    assert rows(T.top_director_first_movie(dirs)) == [("B", 2, 5)]
+
+
+def test_completed_years_count_like_birthdays(spark):
+    from marquee.functions.time import completed_years
+
+    df = spark.createDataFrame(
+        [(D(2024, 2, 29), D(2025, 2, 28)), (D(2024, 2, 29), D(2025, 3, 1)), (D(2026, 3, 1), D(2025, 1, 2)),
+         (D(2020, 1, 2), D(2025, 1, 2))], "s date, e date")
+    assert [r[0] for r in rows(df.select(completed_years("s", "e")))] == [0, 1, -1, 5]
+
+
+def test_ids_on_an_empty_table_start_at_one(spark):
+    users = table(spark, "users", [user(1)])
+    views = table(spark, "viewing_history", [view(i, 1) for i in range(1, 12)])
+    empty = table(spark, "payment_methods", [])
+    assert rows(M.grant_cards(users, views, empty), "payment_method_id", "user_id", "expiry_date") == [(1, 1, D(2027, 1, 2))]
