@@ -36,10 +36,11 @@ def run_touch_devices_stream(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/versions/batch_id={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        base = latest_devices(spark, out_dir, devices)
-        touch_devices(base, batch, processing_date).write.mode("overwrite").parquet(target)
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            base = latest_devices(spark, out_dir, devices)
+            touch_devices(base, batch, processing_date).write.mode("overwrite").parquet(target)
+        # Also on a replay whose version was already written: a stop between the write
+        # and this pointer update must not leave the next batch on an older version.
         write_text_file(spark, f"{out_dir}/{LATEST}", str(batch_id))
 
     stream = views_stream(spark, source, max_files_per_trigger).select("device_id")

@@ -133,3 +133,23 @@ def test_replayed_log_batch_adds_no_rows(spark, tmp_path, sf_tiny):
     subscription_log.run_subscription_log_stream(spark, flat, users, out, ckpt, max_files_per_trigger=1).awaitTermination()
     log, _, _ = M.apply_subscription_changes(users, changes)
     assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
+
+
+def test_touch_stream_recovers_a_stop_before_the_pointer_moved(spark, tmp_path, sf_tiny):
+    views = read_table(spark, sf_tiny, "viewing_history")
+    devs = read_table(spark, sf_tiny, "devices")
+    frames = [views.where(F.pmod("view_id", F.lit(3)) == b) for b in range(3)]
+    flat = _flatten(spark, tmp_path, frames[:2], "views")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    # Stop after batch 1's version was written but before its pointer and commit.
+    from marquee.tables import write_text_file
+
+    write_text_file(spark, f"{out}/{devices.LATEST}", "0")
+    _forget_last_commit(ckpt)
+    extra = tmp_path / "extra"
+    frames[2].coalesce(1).write.parquet(str(extra))
+    for f in extra.glob("*.parquet"):
+        (tmp_path / "views_flat" / f"999_{f.name}").write_bytes(f.read_bytes())
+    devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(rows(devices.latest_devices(spark, out, devs))) == sorted(rows(M.touch_devices(devs, views, "2025-01-02")))
