@@ -1,66 +1,74 @@
 """Audit log of tier changes built from change requests read as a stream.
 
-Valid requests for known users (a stream-static join with users supplies the stored
-tier) are grouped by user_id into ``applyInPandasWithState``; the state holds each
-user's current tier between micro-batches. Within a batch a user's requests are applied
-in change_id order, and a log row is emitted whenever the tier really changes. Log rows
-go to a folder named after the batch id, overwritten on replay; the state store is
-versioned by batch, so a replay recomputes the same rows.
+Each micro-batch is handled by ``foreachBatch`` with the same set-based logic as the batch
+job: valid requests for known users, ordered by change_id, each compared with the tier
+just before it. The tier a user had before the batch comes from a state change log: per
+batch, the last applied tier of every user the batch changed, written to
+``state/batch_id=<n>``. A batch reads only the state of earlier batches, and both its log
+rows (``log/batch_id=<n>``) and its state rows are overwritten on replay, so replaying a
+batch or restarting after a stop gives the same rows. No Python runs per row or per user,
+and a user with very many changes in one batch is spread by the sequence join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marquee.operators.keys import previous_in_order
 from marquee.schema import SCHEMAS, TIERS
-from marquee.tables import stream_reader
+from marquee.tables import path_exists, stream_reader
 
 LOG_SCHEMA = SCHEMAS["subscription_log"]
-_STATE_SCHEMA = "tier string"
-
-
-def _log_user_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values("change_id")
-    current = state.get[0] if state.exists else rows["_stored"].iloc[0]
-    out = []
-    for change_id, new, at, by in zip(rows["change_id"], rows["new_subscription"], rows["requested_at"], rows["changed_by"]):
-        if current is not None and not pd.isna(current) and current != new:
-            out.append((change_id, key[0], current, new, at, by))
-        current = new
-    state.update((current,))
-    yield pd.DataFrame(out, columns=LOG_SCHEMA.fieldNames())
 
 
 def changes_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_reader(spark, path, SCHEMAS["subscription_changes"], max_files_per_trigger)
 
 
-def subscription_log_stream(changes: DataFrame, users: DataFrame) -> DataFrame:
-    """The streaming log of real tier changes."""
+def tiers_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    """Each user's tier after the last change applied by batches before ``batch_id``."""
+    state_dir = f"{out_dir}/state"
+    if not path_exists(spark, state_dir):
+        return None
+    state = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
+    return state.groupBy("user_id").agg(F.max_by("tier", "last_change_id").alias("_current"))
+
+
+def log_batch(changes: DataFrame, users: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(log rows, state rows) of one batch of change requests."""
     valid = changes.where(F.coalesce(F.col("new_subscription").isin(*TIERS), F.lit(False)))
-    stored = users.select("user_id", F.col("subscription_type").alias("_stored"))
-    known = valid.join(stored, "user_id")
-    return known.groupBy("user_id").applyInPandasWithState(
-        _log_user_changes, LOG_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    known = valid.join(users.select("user_id", F.col("subscription_type").alias("_stored")), "user_id")
+    if current is not None:
+        known = known.join(current, "user_id", "left").withColumn(
+            "_stored", F.when(F.col("_current").isNotNull(), F.col("_current")).otherwise(F.col("_stored"))
+        ).drop("_current")
+    ordered = previous_in_order(known, "user_id", ["change_id"], "new_subscription", "_prev")
+    old = F.when(F.col("_prev").isNull(), F.col("_stored")).otherwise(F.col("_prev"))
+    log = ordered.withColumn("old_subscription", old).where(F.col("old_subscription") != F.col("new_subscription")).select(
+        "change_id", "user_id", "old_subscription", "new_subscription",
+        F.col("requested_at").alias("changed_at"), "changed_by",
+    )
+    state = known.groupBy("user_id").agg(
+        F.max_by("new_subscription", "change_id").alias("tier"), F.max("change_id").alias("last_change_id")
     )
+    return log, state
 
 
 def run_subscription_log_stream(
     spark: SparkSession, source: str, users: DataFrame, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
+    """Start (or resume from ``checkpoint_dir``) the tier-log stream over change files."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
+        log, state = log_batch(batch, users, tiers_before(spark, out_dir, batch_id))
+        state.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+        log.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
 
     query = (
-        subscription_log_stream(changes_stream(spark, source, max_files_per_trigger), users)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
+        changes_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
     query = query.trigger(availableNow=True) if available_now else query
