@@ -81,6 +81,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def completed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch_id=<n>`` folders under ``path`` whose write completed."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file through the cluster file system."""
     fs, p = _fs(spark, path)

@@ -153,3 +153,20 @@ def test_touch_stream_recovers_a_stop_before_the_pointer_moved(spark, tmp_path,
         (tmp_path / "views_flat" / f"999_{f.name}").write_bytes(f.read_bytes())
     devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
     assert sorted(rows(devices.latest_devices(spark, out, devs))) == sorted(rows(M.touch_devices(devs, views, "2025-01-02")))
+
+
+def test_log_stream_with_state_snapshots(spark, tmp_path, sf_tiny):
+    users = read_table(spark, sf_tiny, "users")
+    changes = read_table(spark, sf_tiny, "subscription_changes")
+    n = changes.count()
+    frames = [changes.where((F.col("change_id") > n * b // 4) & (F.col("change_id") <= n * (b + 1) // 4)) for b in range(4)]
+    flat = _flatten(spark, tmp_path, frames, "changes")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    subscription_log.run_subscription_log_stream(
+        spark, flat, users, out, ckpt, max_files_per_trigger=1, compact_every=2
+    ).awaitTermination()
+    log, _, _ = M.apply_subscription_changes(users, changes)
+    assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
+    from marquee.tables import completed_batches
+
+    assert completed_batches(spark, f"{out}/snapshots") == [1, 3]
