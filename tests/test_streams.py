@@ -135,17 +135,14 @@ def test_replayed_log_batch_adds_no_rows(spark, tmp_path, sf_tiny):
     assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
 
 
-def test_touch_stream_recovers_a_stop_before_the_pointer_moved(spark, tmp_path, sf_tiny):
+def test_touch_stream_recovers_a_stop_before_commit_then_continues(spark, tmp_path, sf_tiny):
     views = read_table(spark, sf_tiny, "viewing_history")
     devs = read_table(spark, sf_tiny, "devices")
     frames = [views.where(F.pmod("view_id", F.lit(3)) == b) for b in range(3)]
     flat = _flatten(spark, tmp_path, frames[:2], "views")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     devices.run_touch_devices_stream(spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1).awaitTermination()
-    # Stop after batch 1's version was written but before its pointer and commit.
-    from marquee.tables import write_text_file
-
-    write_text_file(spark, f"{out}/{devices.LATEST}", "0")
+    # Stop after batch 1's delta and snapshot were written but before its commit.
     _forget_last_commit(ckpt)
     extra = tmp_path / "extra"
     frames[2].coalesce(1).write.parquet(str(extra))
@@ -155,18 +152,16 @@ def test_touch_stream_recovers_a_stop_before_the_pointer_moved(spark, tmp_path,
     assert sorted(rows(devices.latest_devices(spark, out, devs))) == sorted(rows(M.touch_devices(devs, views, "2025-01-02")))
 
 
-def test_log_stream_with_state_snapshots(spark, tmp_path, sf_tiny):
-    users = read_table(spark, sf_tiny, "users")
-    changes = read_table(spark, sf_tiny, "subscription_changes")
-    n = changes.count()
-    frames = [changes.where((F.col("change_id") > n * b // 4) & (F.col("change_id") <= n * (b + 1) // 4)) for b in range(4)]
-    flat = _flatten(spark, tmp_path, frames, "changes")
+def test_touch_stream_with_sparse_snapshots(spark, tmp_path, sf_tiny):
+    views = read_table(spark, sf_tiny, "viewing_history")
+    devs = read_table(spark, sf_tiny, "devices")
+    frames = [views.where(F.pmod("view_id", F.lit(5)) == b) for b in range(5)]
+    flat = _flatten(spark, tmp_path, frames, "views")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    subscription_log.run_subscription_log_stream(
-        spark, flat, users, out, ckpt, max_files_per_trigger=1, compact_every=2
+    devices.run_touch_devices_stream(
+        spark, flat, devs, "2025-01-02", out, ckpt, max_files_per_trigger=1, compact_every=2
     ).awaitTermination()
-    log, _, _ = M.apply_subscription_changes(users, changes)
-    assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
     from marquee.tables import completed_batches
 
     assert completed_batches(spark, f"{out}/snapshots") == [1, 3]
+    assert sorted(rows(devices.latest_devices(spark, out, devs))) == sorted(rows(M.touch_devices(devs, views, "2025-01-02")))
