@@ -94,3 +94,25 @@ def test_matches_reference_sql(spark, duck, sf_small, name):
     assert [c.lower() for c in got.columns] == [c.lower() for c in rel.columns]
     have = spark_bag(got)
     assert have == want, (list((have - want).elements())[:3], list((want - have).elements())[:3])
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    import duckdb
+    from conftest import TABLES, data_root
+
+    folder = f"{data_root()}/odd"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    folder, con = odd
+    job, sql = CASES[name]
+    rel = con.sql(sql)
+    want = bag(rel.columns, rel.fetchall())
+    have = spark_bag(job(spark, folder))
+    assert have == want, (list((have - want).elements())[:3], list((want - have).elements())[:3])
