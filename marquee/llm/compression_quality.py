@@ -1,7 +1,7 @@
 """Text quality by compression: two zstandard dictionaries, one trained on good and one on
 bad labelled text, compress each document. A text that the good dictionary shrinks more
 than the bad one resembles good text; the difference in size, divided by the length of the
-text, goes through a logistic curve fitted on labelled text that neither dictionary saw.
+text, is read off a rising curve fitted on labelled text that neither dictionary saw.
 
 Texts are compressed in short blocks, because a dictionary only helps until the compressor
 has seen enough of the text itself; without blocks all long texts would look alike.
@@ -30,12 +30,13 @@ SAMPLE_CHARS = 4_000
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries (None when a class had too little text) and the logistic curve."""
+    """Dictionaries (None when a class had too little text) and the points of the curve from
+    difference to probability."""
 
     good: bytes | None
     bad: bytes | None
-    slope: float
-    offset: float
+    difference: tuple[float, ...]
+    probability: tuple[float, ...]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -51,19 +52,24 @@ def _difference(text: str, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCo
     return saved / max(1, len(data))
 
 
-def _logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
-    """Slope and offset of P(y = 1 | x), by Newton's method on standardised x."""
-    scale = float(x.std()) or 1.0
-    a = np.column_stack([(x - x.mean()) / scale, np.ones(len(x))])
-    w = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        hessian = (a * (p * (1 - p))[:, None]).T @ a + ridge * len(x) * np.eye(2)
-        step = np.linalg.solve(hessian, a.T @ (y - p) - ridge * len(x) * w)
-        w += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(w[0] / scale), float(w[1] - w[0] * x.mean() / scale)
+def _rising_curve(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """Points of the probability that y is 1, rising with x (isotonic regression).
+
+    Neighbouring groups of examples are pooled while the lower one has the higher share of
+    ones. Shares are drawn slightly towards one half, and the ends rise on beyond the
+    examples, so that scores still tell clear cases apart.
+    """
+    pools: list[list[float]] = []  # sum of x, sum of y, number
+    for a, b in sorted(zip(x, y)):
+        pools.append([a, b, 1])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+            last = pools.pop()
+            pools[-1] = [p + q for p, q in zip(pools[-1], last)]
+    middle = [p[0] / p[2] for p in pools]
+    share = [(p[1] + 0.5) / (p[2] + 1) for p in pools]
+    share = np.maximum.accumulate(share).tolist()
+    reach = float(np.ptp(x)) + 1e-9
+    return (min(x) - reach, *middle, max(x) + reach), (share[0] / 2, *share, (1 + share[-1]) / 2)
 
 
 def _dictionary(texts: list[str]) -> bytes | None:
@@ -105,16 +111,14 @@ def fit_quality(
     rows = sorted(rows, key=lambda r: (r["draw"], r["passage"]))
     by_class = [[r["passage"] for r in rows if r["good"] == q] for q in (0, 1)]
     share = len(by_class[1]) / len(rows) if rows else 0.5
-    share = min(max(share, 0.01), 0.99)
-    flat = QualityModel(None, None, 0.0, float(np.log(share / (1 - share))))
+    flat = QualityModel(None, None, (0.0,), (share,))
     bad, good = (_dictionary(texts[::2]) for texts in by_class)
     held = [(t, q) for q in (0, 1) for t in by_class[q][1::2]]
     if good is None or bad is None or len({q for _, q in held}) < 2:
         return flat
     with_good, with_bad = _compressor(good), _compressor(bad)
     x = np.array([_difference(t, with_good, with_bad) for t, _ in held])
-    slope, offset = _logistic_fit(x, np.array([q for _, q in held], dtype=float))
-    return QualityModel(good, bad, slope, offset)
+    return QualityModel(good, bad, *_rising_curve(x, np.array([q for _, q in held], dtype=float)))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "text", name: str = "score") -> DataFrame:
@@ -131,6 +135,6 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "tex
         pair = (_compressor(model.good), _compressor(model.bad)) if usable else None
         for texts in batches:
             x = np.array([_difference(t, *pair) if pair and t else 0.0 for t in texts], dtype=float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -30, 30))))
+            yield pd.Series(np.interp(x, model.difference, model.probability))
 
     return documents.withColumn(free_name(documents, name), score(F.col(text)))

@@ -27,7 +27,7 @@ KEEP_SCORE = 0.3  # texts below this probability of being good are predicted bad
 # Target weights of the corpus mix. What is not named keeps the share it has.
 MIX_TARGETS = {
     "source": {f"src{i}": 1.0 for i in range(20)},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
 }
 
 

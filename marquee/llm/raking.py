@@ -57,7 +57,10 @@ def add_topics(measured: DataFrame, use: str, language: Column, topic: str, topi
     if not means:
         return measured.withColumn(topic, F.lit(OTHER))
     mean = F.create_map(*(x for r in means for x in (F.lit(r["language"]), F.array(*map(F.lit, r["mean"])))))[language]
-    own = F.zip_with(f"{use}.words", mean, lambda a, b: a.cast("double") - b)
+    centred = F.zip_with(f"{use}.words", mean, lambda a, b: a.cast("double") - b)
+    # Only the direction counts: short texts stray further from the mean than long ones.
+    length = F.sqrt(F.aggregate(centred, F.lit(1e-12), lambda total, x: total + x * x))
+    own = F.transform(centred, lambda x: x / length)
     vector = free_name(measured, "vector")
     points = measured.where(known).select(array_to_vector(own).alias("features"))
     model = KMeans(k=topics, seed=seed, maxIter=10).fit(points)

@@ -81,7 +81,7 @@ def longest_rule(rules: dict[str, list[tuple[str, str]]], host: str, path: str)
 
 
 def judge_urls(
-    pages: DataFrame, weights: np.ndarray, rules: Iterable[Sequence[str]] = (), *, url: str = "url", threshold: float = 0.5
+    pages: DataFrame, weights: np.ndarray, rules: Iterable[Sequence[str]] = (), *, url: str = "url", threshold: float = 0.6
 ) -> DataFrame:
     """Add the struct column ``judged``: host, path, rule, verdict and blocked_score.
 

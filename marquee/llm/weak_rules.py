@@ -25,13 +25,15 @@ WINDOW = 5
 
 METRICS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " n_lines long, n_distinct long, n_upper long, n_sentences long"
+    " n_lines long, n_distinct long, n_upper long, n_plain long, n_sentences long"
 )
 
 # name: (share, bad from, good up to). A rule votes bad when its share is at least the
-# first bound, good when it is at most the second, and abstains in between.
+# first bound, good when it is at most the second, and abstains in between. Every common
+# fault trips more than one rule: the estimates rest on votes that agree.
 SHARE_RULES = {
     "symbols": ("n_symbols / n_words", 0.2, 0.02),
+    "odd_words": ("1 - n_plain / n_words", 0.4, 0.1),
     "shouting": ("n_upper / n_words", 0.4, 0.05),
     "repeated_words": ("n_repeat_words / n_words", 0.2, 0.05),
     "repeated_lines": ("n_dup_lines / n_lines", 0.3, 0.1),
@@ -69,6 +71,7 @@ def text_metrics(text: str | None) -> tuple[int, ...]:
         sum(lines.values()),
         len(set(words)),
         sum(len(w) > 1 and w.isupper() for w in words),
+        sum(w.isalpha() or w[:-1].isalpha() for w in words),
         sum(w[-1] in ".!?" and w[-2:] != "!!" for w in words),
     )
 
