@@ -59,10 +59,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place in the shard of every document; shards have near-equal bytes."""
     docs = documents(spark, data_dir, "doc_id", "text")
+    # The checksum is taken before the rows move, so that the texts themselves need not.
+    docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
     return histogram_shards.shard_documents(docs, SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
