@@ -7,7 +7,7 @@ the stored text. A missing key is a SQL NULL, while a JSON ``null`` is a variant
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,19 @@ def _c(x) -> Column:
 
 
 def parse(text) -> Column:
-    """The document as a variant; NULL for a NULL or invalid text."""
-    return F.try_parse_json(_c(text))
+    """The document as a variant; NULL for a NULL text and for one that is not exactly one
+    JSON value.
+
+    The parser ignores what follows a value, so the text is also parsed inside an array,
+    where it must be the only element, and inside an object. Of a repeated key the last
+    value counts; the session setting this needs is switched on here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = _c(text)
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(only, "$[0]", "variant"))
 
 
 def is_valid(text) -> Column:
@@ -74,4 +85,5 @@ def as_object_map(v) -> Column:
 
 def quote(text) -> Column:
     """A string as a JSON string literal."""
-    return F.regexp_extract(F.to_json(F.array(_c(text))), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(_c(text)))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)

@@ -23,7 +23,7 @@ def round_ratio(num, den, places: int = 2) -> Column:
     n = _c(num).cast("decimal(38,0)")
     d = _c(den).cast("decimal(38,0)")
     scaled = F.abs(n) * F.lit(10**places)
-    q = F.floor((scaled * 2 + d) / (d * 2))
+    q = F.call_function("div", scaled * 2 + d, F.when(d != 0, d * 2))
     signed = F.when(n < 0, -q).otherwise(q)
     return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(
         (signed.cast("double") / F.lit(float(10**places)))
@@ -34,7 +34,7 @@ def round_ratio_int(num, den) -> Column:
     """``num / den`` rounded half away from zero to an integer."""
     n = _c(num).cast("long")
     d = _c(den).cast("long")
-    q = F.floor((F.abs(n) * 2 + d) / (d * 2)).cast("long")
+    q = F.call_function("div", F.abs(n) * 2 + d, F.when(d != 0, d * 2))
     return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(
         F.when(n < 0, -q).otherwise(q).cast("int")
     )

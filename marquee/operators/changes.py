@@ -7,9 +7,10 @@ Row triggers and cursors become set-based jobs over a batch of changes.
 
 from __future__ import annotations
 
-import math
+from datetime import datetime
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +24,13 @@ from marquee.schema import FOREIGN_KEYS, PRIMARY_KEYS, TIERS, dependants, load_o
 
 AS_OF = "2025-01-02 00:00:00"
 
-# Review texts drawn by the review sampler (the service's five stock phrases, in order):
-# "Great film!", "Really liked it", "Not bad, but has flaws", "Disappointed", "Masterpiece!"
+# Review texts drawn by the review sampler.
 REVIEW_PHRASES = (
-    "Отличный фильм!",
-    "Очень понравилось",
-    "Неплохо, но есть недостатки",
-    "Разочарован",
-    "Шедевр!",
+    "Would watch it again",
+    "Good company for a rainy evening",
+    "The second half drags",
+    "Not for me",
+    "Well acted, thin story",
 )
 
 TEMP_PASSWORD_HASH = "temp_password_hash"
@@ -67,18 +67,14 @@ def set_to_user_average(views: DataFrame, targets: DataFrame) -> tuple[DataFrame
     the update (targets included), rounded half away from zero.
 
     ``targets`` holds (view_id, user_id); a target applies only where both match a view.
-    Returns (report of applied targets, updated views). Means are computed only for the
-    users that have targets.
+    Returns (report of applied targets, updated views).
     """
     t = targets.select("view_id", "user_id").distinct()
     dv = distinct_views(views, "view_id", "user_id", "viewed_percentage")
     applied = dv.join(t, ["view_id", "user_id"])
-    target_users = t.select("user_id").distinct()
-    means = (
-        dv.join(broadcast_if_small(target_users), "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.sum("viewed_percentage").alias("_s"), F.count("viewed_percentage").alias("_c"))
-    )
+    # Sums per user are taken task by task before they meet the targets, so a user with
+    # very many views is never gathered.
+    means = dv.groupBy("user_id").agg(F.sum("viewed_percentage").alias("_s"), F.count("viewed_percentage").alias("_c"))
     report = applied.join(means, "user_id").select(
         "view_id", "user_id", F.col("viewed_percentage").alias("old_percentage"),
         round_ratio_int("_s", "_c").alias("new_percentage"),
@@ -98,7 +94,7 @@ def archive_views(
     Returns (new archive rows, remaining views). Archive ids continue after the existing
     archive's maximum with no gaps. ``start >= end`` is rejected before anything runs.
     """
-    if str(start) >= str(end):
+    if datetime.fromisoformat(str(start)) >= datetime.fromisoformat(str(end)):
         raise ValueError(f"archive range is empty: start {start} is not before end {end}")
     lo, hi = F.to_timestamp_ntz(F.lit(start)), F.to_timestamp_ntz(F.lit(end))
     inside = (F.col("start_time") >= lo) & (F.col("start_time") < hi)
@@ -231,8 +227,11 @@ def _with_previous_tier(accepted: DataFrame) -> DataFrame:
     ).drop("_prev")
 
 
-def _last_tiers(users: DataFrame, accepted: DataFrame) -> DataFrame:
-    last = accepted.groupBy("user_id").agg(F.max_by("new_subscription", "change_id").alias("_last"))
+def tiers_after(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Users with the tier of their last valid change. The last change is found before the
+    users are joined, so a user with very many changes is reduced task by task."""
+    valid = changes.where(F.coalesce(F.col("new_subscription").isin(*TIERS), F.lit(False)))
+    last = valid.groupBy("user_id").agg(F.max_by("new_subscription", "change_id").alias("_last"))
     return users.join(last, "user_id", "left").withColumn(
         "subscription_type", F.coalesce("_last", "subscription_type")
     ).select(*users.columns)
@@ -258,7 +257,7 @@ def apply_subscription_changes(users: DataFrame, changes: DataFrame) -> tuple[Da
             F.col("requested_at").alias("changed_at"), "changed_by",
         )
     )
-    return log, _last_tiers(users, accepted), rejected
+    return log, tiers_after(users, changes), rejected
 
 
 APPLY_SUBSCRIPTION_CHANGES_SQL = """
@@ -290,7 +289,7 @@ def subscription_receipts(users: DataFrame, changes: DataFrame) -> tuple[DataFra
     receipts = _with_previous_tier(accepted).select(
         "change_id", "user_id", "old_subscription", "new_subscription", F.col("requested_at").alias("changed_at")
     )
-    return receipts, _last_tiers(users, accepted), unknown.unionByName(invalid)
+    return receipts, tiers_after(users, changes), unknown.unionByName(invalid)
 
 
 SUBSCRIPTION_RECEIPTS_SQL = """
@@ -445,13 +444,6 @@ def _unit_draw(seed: int, tag: str, *cols: str) -> Column:
     return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
 
 
-def _first_by_hash(df: DataFrame, key: str, seed: int, tag: str, n: int) -> DataFrame:
-    """The ``n`` rows with the smallest seeded hash of ``key``, numbered 1..n."""
-    ranked = df.select(key).withColumn("_h", _unit_draw(seed, tag, key)).orderBy("_h", key).limit(n)
-    # At most n rows: numbering them in one partition is bounded work.
-    return ranked.withColumn("_slot", F.row_number().over(Window.orderBy("_h", key)))
-
-
 def sample_review_pairs(
     users: DataFrame, movies: DataFrame, reviews: DataFrame,
     fraction: float = 0.1, limit: int = 50, seed: int = 42, as_of: str = AS_OF,
@@ -460,32 +452,34 @@ def sample_review_pairs(
     ``fraction``, and return ``min(limit, kept)`` new reviews with a random rating 1-10
     and an optional stock phrase.
 
-    The full users x movies product is never built. Users and movies are ranked by a
-    seeded hash and only a block of the first ``side`` of each is paired (through an
-    equi-join on a slot number); the block doubles until it holds ``limit`` kept pairs or
-    covers both tables. Draws depend only on the seed and the ids, so reruns repeat.
+    The users x movies product is never built. How many of its pairs would be kept is one
+    binomial draw; that many (at most ``limit``) are then drawn evenly from all pairs, as
+    two row numbers each, and looked up. Repeated and reviewed pairs are dropped, and more
+    are drawn until there are enough. The same seed and tables give the same rows.
     """
-    n_users = scalar(users.select(F.count(F.lit(1)))) or 0
-    n_movies = scalar(movies.select(F.count(F.lit(1)))) or 0
+    numbered = [assign_keys(t.select(k), [k], "_row").checkpoint() for t, k in ((users, "user_id"), (movies, "movie_id"))]
+    n_users, n_movies = (t.count() for t in numbered)
     existing = reviews.select("user_id", "movie_id").distinct()
-    side = max(1, math.ceil(math.sqrt(2.0 * limit / max(fraction, 1e-9))))
+    taken = existing.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi").count()
+    free = n_users * n_movies - taken
+    wanted = min(limit, int(np.random.default_rng(seed).binomial(free, fraction))) if free > 0 else 0
+    draws = 2 * wanted + 16
     while True:
-        lu, lm = min(side, n_users), min(side, n_movies)
-        ub = _first_by_hash(users, "user_id", seed, "user", lu)
-        mb = _first_by_hash(movies, "movie_id", seed, "movie", lm)
-        pairs = ub.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(max(lm, 1)))).alias("_slot")).join(
-            mb.select("movie_id", "_slot"), "_slot"
-        )
-        kept = (
-            pairs.withColumn("_draw", _unit_draw(seed, "keep", "user_id", "movie_id"))
-            .where(F.col("_draw") < fraction)
+        row = [
+            (F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), F.col("id")), F.lit(max(n, 1))) + 1).alias(f"_{tag}")
+            for tag, n in (("user", n_users), ("movie", n_movies))
+        ]
+        found = (
+            users.sparkSession.range(draws).select(F.col("id").alias("_draw"), *row)
+            .join(numbered[0].withColumnRenamed("_row", "_user"), "_user")
+            .join(numbered[1].withColumnRenamed("_row", "_movie"), "_movie")
+            .groupBy("user_id", "movie_id").agg(F.min("_draw").alias("_draw"))
             .join(existing, ["user_id", "movie_id"], "left_anti")
         )
-        found = kept.count()
-        if found >= limit or (lu >= n_users and lm >= n_movies):
+        if not wanted or found.count() >= wanted:
             break
-        side *= 2
-    chosen = kept.orderBy("_draw", "user_id", "movie_id").limit(limit)
+        draws *= 2
+    chosen = found.orderBy("_draw").limit(wanted)
     text_draw = _unit_draw(seed, "text", "user_id", "movie_id")
     phrase = F.element_at(
         F.array(*[F.lit(p) for p in REVIEW_PHRASES]),

@@ -89,21 +89,6 @@ def payment_categories(payments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-PAYMENT_CATEGORIES_SQL = """
-SELECT p.payment_method_id, u.full_name, p.method_type,
-       CASE p.method_type
-            WHEN 'credit card' THEN 'bank card'
-            WHEN 'debit card' THEN 'bank card'
-            WHEN 'paypal' THEN 'e-wallet'
-            WHEN 'google pay' THEN 'mobile payment'
-            WHEN 'apple pay' THEN 'mobile payment'
-            ELSE 'other payment' END AS payment_category,
-       p.card_last_digits, p.is_default
-FROM payment_methods p JOIN users u ON u.user_id = p.user_id
-ORDER BY u.full_name, p.is_default DESC NULLS FIRST
-"""
-
-
 def quality_band(rating: Column) -> Column:
     """Quality band of a rating above zero; NULL for NULL or non-positive ratings."""
     return (

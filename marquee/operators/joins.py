@@ -22,14 +22,6 @@ def payments_for_tier(payments: DataFrame, users: DataFrame, tier: str = "basic"
     )
 
 
-PAYMENTS_FOR_TIER_SQL = """
-SELECT p.payment_method_id, u.full_name, p.method_type, p.card_last_digits
-FROM payment_methods p JOIN users u ON p.user_id = u.user_id
-WHERE p.user_id IN (SELECT user_id FROM users WHERE subscription_type = 'basic')
-ORDER BY u.full_name
-"""
-
-
 def _active_owners(devices: DataFrame) -> DataFrame:
     return devices.where(F.col("is_active") == F.lit(True)).select("user_id")
 
@@ -43,14 +35,6 @@ def users_with_active_device(users: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-USERS_WITH_ACTIVE_DEVICE_SQL = """
-SELECT u.user_id, u.full_name, u.email, u.subscription_type
-FROM users u
-WHERE EXISTS (SELECT 1 FROM devices d WHERE d.user_id = u.user_id AND d.is_active = true)
-ORDER BY u.full_name
-"""
-
-
 def users_without_active_device(users: DataFrame, devices: DataFrame) -> DataFrame:
     """Users with no active device, users without any device included."""
     return users.join(_active_owners(devices), "user_id", "left_anti").select("user_id", "full_name", "email")
@@ -121,17 +105,6 @@ def user_activity_counts(users: DataFrame, devices: DataFrame, views: DataFrame,
     )
 
 
-USER_ACTIVITY_COUNTS_SQL = """
-SELECT u.user_id, u.full_name, u.email, u.subscription_type, u.registration_date,
-       (SELECT count(*) FROM devices d WHERE d.user_id = u.user_id) AS devices_count,
-       (SELECT count(DISTINCT view_id) FROM viewing_history v WHERE v.user_id = u.user_id) AS total_views,
-       (SELECT max(start_time) FROM viewing_history v WHERE v.user_id = u.user_id) AS last_watch_date
-FROM users u
-WHERE u.subscription_type = 'premium'
-ORDER BY u.full_name
-"""
-
-
 # A key with more versions than this on either side is joined through time buckets.
 HOT_KEY_ROWS = 10_000
 

@@ -84,7 +84,7 @@ def subscription_receipts(spark, data_dir):
 def subscription_snapshot_diff(spark, data_dir):
     """Net changes between users before and after applying the change requests."""
     db = load(spark, data_dir, "users", "subscription_changes")
-    _, after, _ = M.apply_subscription_changes(db["users"], db["subscription_changes"])
+    after = M.tiers_after(db["users"], db["subscription_changes"])
     run = new_run_dir(spark, "subscription_snapshot_diff")
     after_path = write_table(after, f"{run}/users_after")
     return M.subscription_snapshot_diff(db["users"], spark.read.parquet(after_path), AS_OF, "snapshot_diff")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import aggregates as A
+from marquee.operators import audience, changes
 from marquee.operators import documents as N
 from marquee.operators import filters as Fl
 from marquee.operators import integrity as C
@@ -255,3 +256,28 @@ def sample_catalog(spark, data_dir, n: int = 1000, seed: int = 42):
 def director_rating(spark, data_dir, director: str):
     """Mean rating of one director (0 when unknown or unrated)."""
     return A.director_avg_rating(_t(spark, data_dir, "movies"), director).where(F.col("director") == director)
+
+
+def device_type_mix(spark, data_dir):
+    db = load(spark, data_dir, "devices", "viewing_history")
+    return audience.device_type_mix(db["devices"], db["viewing_history"])
+
+
+def tier_history_at_date(spark, data_dir, date: str = "2024-07-01"):
+    db = load(spark, data_dir, "tier_versions", "country_versions")
+    return audience.tier_history_at_date(db["tier_versions"], db["country_versions"], date)
+
+
+def monthly_views_by_market(spark, data_dir):
+    db = load(spark, data_dir, "viewing_history", "tier_versions", "country_versions")
+    return audience.monthly_views_by_market(db["viewing_history"], db["tier_versions"], db["country_versions"])
+
+
+def review_sentiment_by_movie(spark, data_dir):
+    return audience.review_sentiment_by_movie(load(spark, data_dir, "user_reviews")["user_reviews"])
+
+
+def churn_candidates(spark, data_dir, cutoff: str = "2024-12-01 00:00:00"):
+    db = load(spark, data_dir, "users", "viewing_history", "subscription_changes", "payment_methods")
+    log, _, _ = changes.apply_subscription_changes(db["users"], db["subscription_changes"])
+    return audience.churn_candidates(db["users"], db["viewing_history"], log, db["payment_methods"], cutoff)

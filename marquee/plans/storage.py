@@ -17,7 +17,9 @@ MANIFEST = "_MANIFEST.json"
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Each value's rows go to few tasks, so it gets few files; adaptive execution splits
+        # the large ones.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
     return path
 

@@ -13,6 +13,7 @@ from marquee.functions.text import strip
 from marquee.operators.keys import assign_keys, max_key
 
 NULL_TEXT = r"\N"
+MAX_MINUTES = 2**31 - 1
 
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -26,11 +27,17 @@ def _number(col: str, pattern: str) -> tuple[Column, Column]:
     text = strip(raw)
     is_null = raw.isNull() | (raw == F.lit(NULL_TEXT))
     ok = text.rlike(pattern)
-    value = F.when(~is_null & ok, text.try_cast("decimal(38,10)"))
+    value = F.when(~is_null & ok, text.try_cast("decimal(38,28)"))
     bad = ~is_null & ~F.coalesce(ok, F.lit(False))
     return value, bad
 
 
+def _missing(col: str) -> Column:
+    """Whether a field has no value. A number too large for its type is not missing, so it
+    fails the range check instead of passing as unknown."""
+    return F.col(col).isNull() | (F.col(col) == F.lit(NULL_TEXT))
+
+
 def clean_genres(col: Column) -> Column:
     """Split on commas, trim and lower-case items, drop empty ones, join with ', '."""
     items = F.transform(F.split(col, ","), lambda x: F.lower(strip(x)))
@@ -49,19 +56,19 @@ def clean_catalog(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(bad_year, "release_year not a number")
         .when(bad_dur, "duration_minutes not a number")
         .when(bad_rating, "imdb_rating not a number")
-        .when(~F.coalesce(year.between(1900, 2030), F.lit(True)), "release_year out of range")
-        .when(~F.coalesce(dur > 0, F.lit(True)), "duration_minutes not positive")
-        .when(~F.coalesce(rating.between(0, 10), F.lit(True)), "imdb_rating out of range")
+        .when(~F.coalesce(year.between(1900, 2030), _missing("release_year")), "release_year out of range")
+        .when(~F.coalesce(dur.between(1, MAX_MINUTES), _missing("duration_minutes")), "duration_minutes out of range")
+        .when(~F.coalesce(rating.between(0, 10), _missing("imdb_rating")), "imdb_rating out of range")
     )
     typed = feed.select(
         "*",
         reason.alias("reason"),
         strip("title").alias("_title"),
         strip("director").alias("_director"),
-        year.cast("int").alias("_year"),
+        year.try_cast("int").alias("_year"),
         clean_genres(F.col("genres")).alias("_genres"),
-        dur.cast("int").alias("_dur"),
-        F.round(rating, 1).cast("decimal(3,1)").alias("_rating"),
+        dur.try_cast("int").alias("_dur"),
+        F.round(rating, 1).try_cast("decimal(3,1)").alias("_rating"),
     )
     rejected = typed.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
     accepted = typed.where(F.col("reason").isNull()).select(

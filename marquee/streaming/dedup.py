@@ -1,11 +1,10 @@
 """Streaming de-duplication of views that arrive late or more than once.
 
-The stream keeps, per viewing event (user, movie, start, device), the row with the
-lowest view_id in Spark's state store through a streaming ``min`` aggregation. In update
-mode each micro-batch emits only the events whose kept row changed; ``foreachBatch``
-writes them to a change log folder named after the batch id, overwriting that folder, so
-a replayed batch rewrites the same rows. The current table is the change log reduced to
-the lowest view_id per event (a lower view_id arriving later replaces the earlier row).
+The stream keeps no state. Each micro-batch is reduced to the lowest view_id per viewing
+event (user, movie, start, device) and written to a folder named after the batch id, which
+a replayed batch overwrites with the same rows. The current table is the same reduction
+over all of them: a lower view_id replaces the kept row however late it arrives. At
+intervals the table so far is written as a snapshot, and readers start from the newest.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import VIEW_EVENT_KEYS, dedup_views
+from marquee.operators.ranking import dedup_views
 from marquee.schema import SCHEMAS
-from marquee.tables import stream_reader
+from marquee.tables import completed_batches, stream_reader
 
-_VALUE_COLS = ("view_id", "end_time", "viewed_percentage", "created_at")
+COLUMNS = SCHEMAS["viewing_history"].fieldNames()
 
 
 def views_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,40 +24,34 @@ def views_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return stream_reader(spark, path, SCHEMAS["viewing_history"], max_files_per_trigger)
 
 
-def lowest_view_per_event(stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Streaming aggregate: per event, the full row with the lowest view_id so far.
-
-    Without ``watermark`` every event keeps its state, so a re-delivery however late still
-    replaces the kept row. With a watermark such as ``"30 days"`` (on start_time), state
-    of events older than the watermark is dropped and rows arriving later than that are
-    ignored: bounded state for feeds whose lateness is known to be bounded."""
-    keys = list(VIEW_EVENT_KEYS)
-    if watermark:
-        # Watermarks need a zoned timestamp; the event time is start_time read as one,
-        # and grouping by it too lets the aggregate drop expired events.
-        stream = stream.withColumn("_event_time", F.col("start_time").cast("timestamp")).withWatermark(
-            "_event_time", watermark
-        )
-        keys.append("_event_time")
-    best = stream.groupBy(*keys).agg(F.min(F.struct(*_VALUE_COLS)).alias("_r"))
-    return best.select("_r.view_id", *[k for k in VIEW_EVENT_KEYS if k != "view_id"], "_r.end_time",
-                       "_r.viewed_percentage", "_r.created_at").select(*SCHEMAS["viewing_history"].fieldNames())
+def views_until(spark: SparkSession, out_dir: str, batch_id: int, snapshots: list[int]) -> DataFrame:
+    """The de-duplicated table after ``batch_id``, from the newest of ``snapshots`` on."""
+    start = max(snapshots, default=-1)
+    parts = spark.read.parquet(f"{out_dir}/changes").where((F.col("batch_id") > start) & (F.col("batch_id") <= batch_id))
+    views = parts.select(*COLUMNS)
+    if snapshots:
+        views = views.unionByName(spark.read.parquet(f"{out_dir}/snapshots/batch_id={start}").select(*COLUMNS))
+    return dedup_views(views)
 
 
 def run_dedup_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True, watermark: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int = 100,
 ):
     """Start (or resume from ``checkpoint_dir``) the de-duplicating stream; returns the
-    streaming query. With ``available_now`` it processes what is there and stops."""
+    streaming query. With ``available_now`` it processes what is there and stops. Every
+    ``compact_every`` batches a snapshot is written."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        dedup_views(batch).write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            earlier = [b for b in completed_batches(spark, f"{out_dir}/snapshots") if b < batch_id]
+            table = views_until(spark, out_dir, batch_id, earlier)
+            table.write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch_id={batch_id}")
 
     query = (
-        lowest_view_per_event(views_stream(spark, source, max_files_per_trigger), watermark)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        views_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
     )
     query = query.trigger(availableNow=True) if available_now else query
@@ -67,6 +60,5 @@ def run_dedup_stream(
 
 def current_views(spark: SparkSession, out_dir: str) -> DataFrame:
     """The de-duplicated table as of the last completed batch."""
-    cols = SCHEMAS["viewing_history"].fieldNames()
-    changes = spark.read.parquet(f"{out_dir}/changes").select(*cols)
-    return dedup_views(changes)
+    last = max(completed_batches(spark, f"{out_dir}/changes"))
+    return views_until(spark, out_dir, last, completed_batches(spark, f"{out_dir}/snapshots"))

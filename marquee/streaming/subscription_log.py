@@ -1,15 +1,10 @@
 """Audit log of tier changes built from change requests read as a stream.
 
-Each micro-batch is handled by ``foreachBatch`` with the same set-based logic as the batch
-job: valid requests for known users, ordered by change_id, each compared with the tier
-just before it. The tier a user had before the batch comes from a state change log: per
-batch, the last applied tier of every user the batch changed, written to
-``state/batch_id=<n>``; every ``compact_every`` batches the full current state is also
-written to ``snapshots/batch_id=<n>``, and later batches read the newest snapshot plus
-the deltas after it. A batch reads only the state of earlier batches, and both its log
-rows (``log/batch_id=<n>``) and its state rows are overwritten on replay, so replaying a
-batch or restarting after a stop gives the same rows. No Python runs per row or per user,
-and a user with very many changes in one batch is spread by the sequence join.
+Requests may arrive in any order. Each micro-batch writes its requests to a folder named
+after the batch id, then works out anew the whole log of every user it names, with the
+batch operator, from all requests that these users have made so far. The current log has,
+for each user, the rows of the last batch that named the user. A batch reads only what
+came up to it and overwrites its own folders, so a replay gives the same rows.
 """
 
 from __future__ import annotations
@@ -17,76 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.keys import previous_in_order
-from marquee.schema import SCHEMAS, TIERS
-from marquee.tables import completed_batches, path_exists, stream_reader
+from marquee.operators.changes import apply_subscription_changes
+from marquee.schema import SCHEMAS
+from marquee.tables import stream_reader
 
-LOG_SCHEMA = SCHEMAS["subscription_log"]
+CHANGES, LOG = SCHEMAS["subscription_changes"], SCHEMAS["subscription_log"]
 
 
 def changes_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_reader(spark, path, SCHEMAS["subscription_changes"], max_files_per_trigger)
-
-
-_STATE_SCHEMA = "user_id bigint, tier string, last_change_id bigint"
-
-
-def tiers_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    """Each user's tier after the last change applied by batches before ``batch_id``, with
-    that change's id: the newest earlier snapshot plus the state deltas written after it."""
-    cols = ["user_id", "tier", "last_change_id"]
-    snaps = [b for b in completed_batches(spark, f"{out_dir}/snapshots") if b < batch_id]
-    parts = []
-    after = -1
-    if snaps:
-        after = snaps[-1]
-        parts.append(spark.read.schema(_STATE_SCHEMA).parquet(f"{out_dir}/snapshots/batch_id={after}").select(*cols))
-    if path_exists(spark, f"{out_dir}/state"):
-        deltas = spark.read.schema(_STATE_SCHEMA + ", batch_id bigint").parquet(f"{out_dir}/state")
-        parts.append(deltas.where((F.col("batch_id") > after) & (F.col("batch_id") < batch_id)).select(*cols))
-    if not parts:
-        return None
-    state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return state.groupBy("user_id").agg(
-        F.max_by("tier", "last_change_id").alias("_current"), F.max("last_change_id").alias("_last")
-    )
-
-
-def log_batch(changes: DataFrame, users: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(log rows, state rows) of one batch of change requests."""
-    valid = changes.where(F.coalesce(F.col("new_subscription").isin(*TIERS), F.lit(False)))
-    known = valid.join(users.select("user_id", F.col("subscription_type").alias("_stored")), "user_id")
-    if current is not None:
-        known = known.join(current, "user_id", "left").withColumn(
-            "_stored", F.when(F.col("_current").isNotNull(), F.col("_current")).otherwise(F.col("_stored"))
-        ).drop("_current", "_last")
-    ordered = previous_in_order(known, "user_id", ["change_id"], "new_subscription", "_prev")
-    old = F.when(F.col("_prev").isNull(), F.col("_stored")).otherwise(F.col("_prev"))
-    log = ordered.withColumn("old_subscription", old).where(F.col("old_subscription") != F.col("new_subscription")).select(
-        "change_id", "user_id", "old_subscription", "new_subscription",
-        F.col("requested_at").alias("changed_at"), "changed_by",
-    )
-    state = known.groupBy("user_id").agg(
-        F.max_by("new_subscription", "change_id").alias("tier"), F.max("change_id").alias("last_change_id")
-    )
-    return log, state
+    return stream_reader(spark, path, CHANGES, max_files_per_trigger)
 
 
 def run_subscription_log_stream(
     spark: SparkSession, source: str, users: DataFrame, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int = 100,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Start (or resume from ``checkpoint_dir``) the tier-log stream over change files."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log, state = log_batch(batch, users, tiers_before(spark, out_dir, batch_id))
-        state.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/requests/batch_id={batch_id}")
+        requests = spark.read.parquet(f"{out_dir}/requests").where(F.col("batch_id") <= batch_id)
+        named = requests.where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        named.write.mode("overwrite").parquet(f"{out_dir}/named/batch_id={batch_id}")
+        named = spark.read.parquet(f"{out_dir}/named/batch_id={batch_id}")
+        history = requests.select(*CHANGES.fieldNames()).join(named, "user_id", "left_semi")
+        log, _, _ = apply_subscription_changes(users, history)
         log.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            snapshot = tiers_before(spark, out_dir, batch_id + 1).select(
-                "user_id", F.col("_current").alias("tier"), F.col("_last").alias("last_change_id")
-            )
-            snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch_id={batch_id}")
 
     query = (
         changes_stream(spark, source, max_files_per_trigger)
@@ -98,5 +49,6 @@ def run_subscription_log_stream(
 
 
 def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All log rows written so far."""
-    return spark.read.parquet(f"{out_dir}/log").select(*LOG_SCHEMA.fieldNames())
+    """The log as of the last completed batch."""
+    latest = spark.read.parquet(f"{out_dir}/named").groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{out_dir}/log").join(latest, ["user_id", "batch_id"]).select(*LOG.fieldNames())

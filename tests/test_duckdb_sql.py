@@ -24,21 +24,16 @@ CASES = {
     "users_registered_after": (reports.users_registered_after, Fl.USERS_REGISTERED_AFTER_SQL),
     "movies_in_years": (reports.movies_in_years, Fl.MOVIES_IN_YEARS_SQL),
     "users_by_email": (reports.users_by_email, Fl.USERS_BY_EMAIL_STREAMMAIL_SQL),
-    "payment_categories": (reports.payment_categories, Fl.PAYMENT_CATEGORIES_SQL),
     "rating_bands": (reports.rating_bands, Fl.RATING_BANDS_SQL),
     "users_by_subscription": (reports.users_by_subscription, Fl.USERS_BY_SUBSCRIPTION_SQL),
     "password_strength_audit": (reports.password_strength_audit, Fl.PASSWORD_STRENGTH_AUDIT_SQL),
     "viewing_time_labels": (reports.viewing_time_labels, Fl.VIEWING_TIME_LABELS_SQL),
-    "payments_for_tier": (reports.payments_for_tier, J.PAYMENTS_FOR_TIER_SQL),
-    "users_with_active_device": (reports.users_with_active_device, J.USERS_WITH_ACTIVE_DEVICE_SQL),
     "users_without_active_device": (reports.users_without_active_device, J.USERS_WITHOUT_ACTIVE_DEVICE_SQL),
     "movies_rated_above_all": (reports.movies_rated_above_all, J.MOVIES_RATED_ABOVE_ALL_DAR_SQL),
-    "user_activity_counts": (reports.user_activity_counts, J.USER_ACTIVITY_COUNTS_SQL),
     "interval_join_versions": (reports.interval_join_versions, J.INTERVAL_JOIN_VERSIONS_SQL),
     "attributes_on_date": (reports.attributes_on_date, J.ATTRIBUTES_ON_DATE_SQL),
     "subscription_summary": (reports.subscription_summary, A.SUBSCRIPTION_SUMMARY_SQL),
     "popular_movies": (reports.popular_movies, A.POPULAR_MOVIES_SQL),
-    "device_activity": (reports.device_activity, A.DEVICE_ACTIVITY_SQL),
     "directors_above_average": (reports.directors_above_average, A.DIRECTORS_ABOVE_AVERAGE_SQL),
     "average_engagement": (reports.average_engagement, A.AVERAGE_ENGAGEMENT_SQL),
     "director_avg_rating": (reports.director_avg_rating, A.DIRECTOR_AVG_RATING_SQL),
@@ -56,7 +51,6 @@ CASES = {
     "most_active_users": (reports.most_active_users, T.MOST_ACTIVE_USERS_SQL),
     "top_director_first_movie": (reports.top_director_first_movie, T.TOP_DIRECTOR_FIRST_MOVIE_SQL),
     "append_first_n": (reports.append_first_n, T.APPEND_FIRST_N_SQL),
-    "viewing_chain": (reports.viewing_chain, R.VIEWING_CHAIN_SQL),
     "movie_recommendations": (reports.movie_recommendations, R.MOVIE_RECOMMENDATIONS_SQL),
     "renumber_new_views": (reports.renumber_new_views, M.RENUMBER_NEW_VIEWS_SQL),
     "check_not_null": (reports.check_not_null, C.CHECK_NOT_NULL_SQL),

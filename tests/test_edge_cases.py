@@ -261,11 +261,11 @@ def test_dedup_restores_injected_copies(spark, sf_tiny):
     assert sorted(rows(again)) == sorted(rows(views))
 
 
-# The two documents below are made up for the test.
-DOC1 = {"language": "english", "subtitles": True, "quality": "hd", "autoplay": True,
-        "notifications": {"email": True, "push": False, "sms": True}, "favorite_genres": ["action", "drama", "sci-fi"]}
-DOC2 = {"language": "russian", "subtitles": False, "quality": "full_hd", "autoplay": False,
-        "notifications": {"email": False, "push": True, "sms": False}, "favorite_genres": ["comedy", "romance"]}
+# Two preference documents invented for these tests.
+DOC1 = {"language": "welsh", "subtitles": False, "quality": "sd", "autoplay": False,
+        "notifications": {"email": False, "push": True}, "favorite_genres": ["action", "noir", "heist", "opera"]}
+DOC2 = {"language": "thai", "quality": "8k", "autoplay": True,
+        "notifications": {"email": True, "push": True, "sms": True}, "favorite_genres": ["western"]}
 
 
 def _doc_users(spark, docs):
@@ -276,7 +276,7 @@ def test_json_values_and_exists(spark):
     users = _doc_users(spark, [json.dumps(DOC1), json.dumps(DOC2), None, '{"notifications": {"push": null}}',
                                '{"a": 1', '{"notifications": 5}'])
     vals = {r[0]: r[2:] for r in rows(N.json_values(users))}
-    assert vals[1] == ("english", "true", "action") and vals[2] == ("russian", "false", "comedy")
+    assert vals[1] == ("welsh", "false", "action") and vals[2] == ("thai", "true", "western")
     assert vals[3] == (None, None, None) and vals[5] == (None, None, None)
     ex = {r[0]: r[2:] for r in rows(N.json_exists(users))}
     assert ex[1] == (True, True, True) and ex[2] == (True, True, False)
@@ -288,20 +288,28 @@ def test_json_values_and_exists(spark):
 
 
 def test_json_edits_and_flattening(spark):
-    users = _doc_users(spark, [json.dumps(DOC1), json.dumps(DOC2)])
-    users = N.json_set(users, "parental_control", '{"enabled": true, "level": "pg13"}', F.col("user_id") == 1)
-    users = N.json_set(users, "quality", '"4k"', F.col("user_id") == 2)
-    users = N.json_remove(users, "autoplay", F.col("user_id") == 1)
-    docs = {r[0]: json.loads(r[1]) for r in rows(users, "user_id", "preferences")}
-    assert docs[1]["parental_control"] == {"enabled": True, "level": "pg13"} and "autoplay" not in docs[1]
-    assert docs[2]["quality"] == "4k" and docs[2]["autoplay"] is False
-    assert N.json_entries(users).count() == 12
-    flat = N.flatten_preferences(users)
-    assert flat.count() == 20
-    genre_rows = rows(flat.where("preference_type = 'genre' AND user_id = 2"), "preference_value")
-    assert sorted(json.loads(v) for (v,) in genre_rows) == ["comedy", "romance"]
-    assert rows(N.favorite_genres(users), "genre")[:3] == [("action",), ("drama",), ("sci-fi",)]
-    assert N.favorite_genres(users).count() == 5
+    before = [DOC1, DOC2]
+    users = _doc_users(spark, [json.dumps(d) for d in before])
+    users = N.json_set(users, "volume", "[11, null]", F.col("user_id") == 2)
+    users = N.json_set(users, "language", '"latin"', F.col("user_id") == 1)
+    users = N.json_remove(users, "subtitles", F.lit(True))
+    after = [DOC1 | {"language": "latin"}, DOC2 | {"volume": [11, None]}]
+    after[0].pop("subtitles")
+    assert [json.loads(r[0]) for r in rows(users.orderBy("user_id"), "preferences")] == after
+    assert N.json_entries(users).count() == sum(map(len, after))
+    genres = [(i + 1, g) for i, d in enumerate(after) for g in d["favorite_genres"]]
+    assert sorted(rows(N.favorite_genres(users), "user_id", "genre")) == sorted(genres)
+    flat = rows(N.flatten_preferences(users).where("preference_type = 'genre'"), "user_id", "preference_value")
+    assert sorted((i, json.loads(v)) for i, v in flat) == sorted(genres)
+
+
+def test_json_must_be_one_complete_value(spark):
+    texts = ['{"a":1} x', "1 2", "1, 2", "", "1],[2", '{"a":1,"a":2}', " [1] ", "null", '{"g":"\u2028"}']
+    users = _doc_users(spark, texts)
+    valid = {r[0]: r[1] for r in rows(N.attach_preferences(users), "user_id", "is_valid")}
+    assert [valid[i + 1] for i in range(len(texts))] == [False] * 5 + [True] * 4
+    kept = rows(N.json_set(users, "k", "1", F.lit(True)).where("user_id = 1"), "preferences")
+    assert kept == [(texts[0],)]
 
 
 def test_json_set_keeps_null_and_invalid(spark):

@@ -81,12 +81,12 @@ def test_subscription_log_stream_across_batches(spark, tmp_path, sf_tiny):
     assert sorted(rows(subscription_log.read_log(spark, out))) == want
 
 
-def test_dedup_stream_with_generous_watermark_matches_batch(spark, tmp_path, sf_tiny):
+def test_dedup_stream_with_snapshots_matches_batch(spark, tmp_path, sf_tiny):
     views = read_table(spark, sf_tiny, "viewing_history")
     frames = [views.where(F.pmod("view_id", F.lit(2)) == b) for b in (1, 0)]
     flat = _flatten(spark, tmp_path, frames, "views")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    dedup.run_dedup_stream(spark, flat, out, ckpt, max_files_per_trigger=1, watermark="3650 days").awaitTermination()
+    dedup.run_dedup_stream(spark, flat, out, ckpt, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert sorted(rows(dedup.current_views(spark, out))) == sorted(rows(dedup_views(views)))
 
 
