@@ -46,7 +46,10 @@ def named(value: str, names: Mapping[str, float]) -> Column:
 
 
 def add_topics(measured: DataFrame, use: str, language: Column, topic: str, topics: int, seed: int = 7) -> DataFrame:
-    """Add ``topic``: "topic 0", "topic 1" and so on, or ``other`` for texts without words."""
+    """Add ``topic``: "topic 0", "topic 1" and so on, or ``other`` for texts without words.
+
+    With fewer than ten different texts for each topic there is only "topic 0".
+    """
     known = F.col(f"{use}.tokens") > 0
     means = (
         measured.where(known)
@@ -62,6 +65,8 @@ def add_topics(measured: DataFrame, use: str, language: Column, topic: str, topi
     length = F.sqrt(F.aggregate(centred, F.lit(1e-12), lambda total, x: total + x * x))
     own = F.transform(centred, lambda x: x / length)
     vector = free_name(measured, "vector")
+    if measured.where(known).select(F.xxhash64(own)).distinct().limit(10 * topics).count() < 10 * topics:
+        return measured.withColumn(topic, F.when(known, "topic 0").otherwise(OTHER))
     points = measured.where(known).select(array_to_vector(own).alias("features"))
     model = KMeans(k=topics, seed=seed, maxIter=10).fit(points)
     centres = np.array(model.clusterCenters())
