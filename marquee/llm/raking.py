@@ -45,39 +45,44 @@ def named(value: str, names: Mapping[str, float]) -> Column:
     return F.when(F.col(value).isin(*names), F.col(value)).otherwise(OTHER) if names else F.lit(OTHER)
 
 
+def directions(words: pd.Series, languages: pd.Series, means: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Word use of each text less the mean of its language, scaled to length 1. Only the
+    direction counts: short texts stray further from the mean than long ones."""
+    use = np.array(words.tolist(), dtype=float).reshape(-1, WORD_BUCKETS)
+    nothing = np.zeros(WORD_BUCKETS)
+    use -= np.array([means.get(v, nothing) for v in languages]).reshape(-1, WORD_BUCKETS)
+    return use / np.sqrt((use * use).sum(axis=1, keepdims=True) + 1e-12)
+
+
 def add_topics(measured: DataFrame, use: str, language: Column, topic: str, topics: int, seed: int = 7) -> DataFrame:
     """Add ``topic``: "topic 0", "topic 1" and so on, or ``other`` for texts without words.
 
     With fewer than ten different texts for each topic there is only "topic 0".
     """
-    known = F.col(f"{use}.tokens") > 0
-    means = (
-        measured.where(known)
-        .groupBy(language.alias("language"))
-        .agg(F.array(*(F.avg(F.col(f"{use}.words")[i]) for i in range(WORD_BUCKETS))).alias("mean"))
+    known, words = F.col(f"{use}.tokens") > 0, F.col(f"{use}.words")
+    with_words = measured.where(known)
+    rows = (
+        with_words.groupBy(language.alias("language"))
+        .agg(F.array(*(F.avg(words[i]) for i in range(WORD_BUCKETS))).alias("mean"))
         .collect()  # one row per language with a target, and one for the others
     )
-    if not means:
-        return measured.withColumn(topic, F.lit(OTHER))
-    mean = F.create_map(*(x for r in means for x in (F.lit(r["language"]), F.array(*map(F.lit, r["mean"])))))[language]
-    centred = F.zip_with(f"{use}.words", mean, lambda a, b: a.cast("double") - b)
-    # Only the direction counts: short texts stray further from the mean than long ones.
-    length = F.sqrt(F.aggregate(centred, F.lit(1e-12), lambda total, x: total + x * x))
-    own = F.transform(centred, lambda x: x / length)
-    vector = free_name(measured, "vector")
-    if measured.where(known).select(F.xxhash64(own)).distinct().limit(10 * topics).count() < 10 * topics:
+    means = {r["language"]: np.array(r["mean"]) for r in rows}
+    if with_words.select(F.xxhash64(words, language)).distinct().limit(10 * topics).count() < 10 * topics:
         return measured.withColumn(topic, F.when(known, "topic 0").otherwise(OTHER))
-    points = measured.where(known).select(array_to_vector(own).alias("features"))
-    model = KMeans(k=topics, seed=seed, maxIter=10).fit(points)
-    centres = np.array(model.clusterCenters())
+
+    @F.pandas_udf("array<double>")
+    def direction(words: pd.Series, languages: pd.Series) -> pd.Series:
+        return pd.Series(list(directions(words, languages, means)), dtype=object)
+
+    points = with_words.select(array_to_vector(direction(words, language)).alias("features"))
+    centres = np.array(KMeans(k=topics, seed=seed, maxIter=10).fit(points).clusterCenters())
 
     @F.pandas_udf("string")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        x = np.array(vectors.tolist(), dtype=float).reshape(-1, WORD_BUCKETS)
-        return pd.Series([f"topic {i}" for i in ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)])
+    def nearest(words: pd.Series, languages: pd.Series) -> pd.Series:
+        distance = (centres**2).sum(axis=1) - 2 * directions(words, languages, means) @ centres.T
+        return pd.Series([f"topic {i}" for i in distance.argmin(axis=1)], dtype=object)
 
-    found = measured.withColumn(vector, F.when(known, own).otherwise(F.array_repeat(F.lit(0.0), WORD_BUCKETS)))
-    return found.withColumn(topic, F.when(known, nearest(vector)).otherwise(OTHER)).drop(vector)
+    return measured.withColumn(topic, F.when(known, nearest(words, language)).otherwise(OTHER))
 
 
 def target_shares(tokens: Mapping[str, float], targets: Mapping[str, float]) -> dict[str, float]:
