@@ -18,7 +18,7 @@ from marquee.functions.numeric import round_ratio_int
 from marquee.functions.text import email_like
 from marquee.functions.time import as_of_date, as_of_ts
 from marquee.operators.common import broadcast_if_small, distinct_views, in_start_range, scalar
-from marquee.operators.integrity import conform
+from marquee.operators.integrity import REFUSED, conform, declared_defaults, judge_rows
 from marquee.operators.keys import assign_keys, max_key, previous_in_order
 from marquee.schema import FOREIGN_KEYS, PRIMARY_KEYS, TIERS, dependants, load_order
 
@@ -50,14 +50,19 @@ def update_user_tier(users: DataFrame, user_id: int = 1, tier: str = "premium")
     return update_where(users, F.col("user_id") == F.lit(user_id), {"subscription_type": F.lit(tier)})
 
 
-def insert_rows(existing: DataFrame, rows: DataFrame, table: str, as_of: str = AS_OF) -> DataFrame:
-    """Append rows with declared types and defaults; rows without a key get consecutive
-    keys after the current maximum."""
-    key = PRIMARY_KEYS[table]
-    defaults = {"created_at": as_of_ts(as_of)}
+def insert_rows(
+    db: dict[str, DataFrame], rows: DataFrame, table: str, as_of: str = AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Insert rows with declared types and defaults into a table of ``db``, which also has the
+    tables it refers to. Rows without a key get consecutive keys after the current maximum.
+
+    Returns (the table with the rows that keep all constraints, the refused rows with the
+    reason in ``refused_for``)."""
+    key, existing = PRIMARY_KEYS[table], db[table]
     if key not in rows.columns:
         rows = assign_keys(rows, [F.monotonically_increasing_id()], key, max_key(existing, key))
-    return existing.unionByName(conform(rows, table, defaults))
+    judged = judge_rows(conform(rows, table, declared_defaults(table, as_of)), table, db, as_of, existing)
+    return existing.unionByName(judged.where(F.col(REFUSED).isNull()).drop(REFUSED)), judged.where(F.col(REFUSED).isNotNull())
 
 
 # ---------------------------------------------------------------- viewing history

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.schema import CHECKED_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, UNIQUE_RULES
+from marquee.operators.common import broadcast_if_small
+from marquee.schema import CHECKED_TABLES, DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, UNIQUE_RULES
 
 AS_OF = "2025-01-02 00:00:00"
 
@@ -39,6 +40,12 @@ def conform(df: DataFrame, table: str, defaults: dict[str, Column] | None = None
     return df.select(*cols)
 
 
+def declared_defaults(table: str, as_of: str = AS_OF) -> dict[str, Column]:
+    """The declared default of each column of a table that has one."""
+    ts, day = f"TIMESTAMP_NTZ'{as_of}'", f"DATE'{as_of[:10]}'"
+    return {c: F.expr(value.format(ts=ts, day=day)) for c, value in DEFAULTS.get(table, {}).items()}
+
+
 def check_not_null(db: dict[str, DataFrame], tables=CHECKED_TABLES) -> DataFrame:
     """NULLs in required columns: one row per table, column and primary key value."""
     frames = [_row_violations(db[t], t, _not_null_checks(t)) for t in tables]
@@ -262,6 +269,45 @@ UNION SELECT table_name, 'unique', rule, key_value FROM ({CHECK_UNIQUE_SQL})
 """
 
 
+REFUSED = "refused_for"
+
+
+def judge_rows(
+    rows: DataFrame, table: str, loaded: dict[str, DataFrame], as_of: str = AS_OF, existing: DataFrame | None = None
+) -> DataFrame:
+    """Add ``refused_for``: why a new row of ``table`` must not be loaded, or NULL.
+
+    The first reason that applies counts. not_null: a required column is NULL. rule: a
+    declared rule fails. unique: a row that passes these two has the same unique values and a
+    lower key, or ``existing`` has them. foreign_key: a row it refers to is not in ``loaded``,
+    which maps the tables loaded before to their rows.
+    """
+    key, columns = PRIMARY_KEYS[table], rows.columns
+    missing = " OR ".join(f"`{c}` IS NULL" for c in REQUIRED[table])
+    broken = " OR ".join(f"NOT ({rule})" for rule in rules_for(table, as_of).values())
+    judged = rows.withColumn(REFUSED, F.expr(f"CASE WHEN {missing} THEN 'not_null' WHEN {broken} THEN 'rule' END"))
+
+    def refuse(condition: Column, reason: str) -> Column:
+        return F.coalesce(F.col(REFUSED), F.when(condition, reason))
+
+    for cols in [(key,)] * (existing is not None) + [cols for t, cols in UNIQUE_RULES if t == table]:
+        fit = judged.where(F.col(REFUSED).isNull() | (F.col(REFUSED) == "unique"))
+        first = fit.groupBy(*cols).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+        judged = judged.join(broadcast_if_small(first), list(cols), "left")
+        judged = judged.withColumn(REFUSED, refuse(F.col(key) > F.col("_first"), "unique")).drop("_first", "_rows")
+        if existing is not None:
+            taken = existing.select(*cols).distinct().withColumn("_taken", F.lit(True))
+            judged = judged.join(broadcast_if_small(taken), list(cols), "left")
+            judged = judged.withColumn(REFUSED, refuse(F.col("_taken"), "unique")).drop("_taken")
+    for child, col, parent, parent_key in FOREIGN_KEYS:
+        if child == table:
+            known = loaded[parent].select(F.col(parent_key).alias(col)).distinct().withColumn("_known", F.lit(True))
+            judged = judged.join(broadcast_if_small(known), col, "left")
+            judged = judged.withColumn(REFUSED, refuse(F.col(col).isNotNull() & F.col("_known").isNull(), "foreign_key"))
+            judged = judged.drop("_known")
+    return judged.select(*columns, REFUSED)
+
+
 class IntegrityError(RuntimeError):
     """Raised by a strict load when the tables break an integrity rule."""
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.common import scalar
+from marquee.operators.common import broadcast_if_small, scalar
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -77,7 +77,7 @@ def remap_keys(facts: DataFrame, mappings: dict[str, DataFrame]) -> tuple[DataFr
     for col, mapping in mappings.items():
         src, dst = mapping.columns[:2]
         m = mapping.select(F.col(src).alias(col), F.col(dst).alias("_mapped"))
-        out = out.join(m, col, "left").withColumn(
+        out = out.join(broadcast_if_small(m), col, "left").withColumn(
             "_reason",
             F.coalesce(
                 F.col("_reason"),

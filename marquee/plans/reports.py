@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import aggregates as A
-from marquee.operators import audience, changes
+from marquee.operators import accounts, audience, changes
 from marquee.operators import documents as N
 from marquee.operators import filters as Fl
 from marquee.operators import integrity as C
@@ -24,6 +24,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def concurrent_devices(spark, data_dir):
+    return accounts.concurrent_devices(_t(spark, data_dir, "viewing_history"))
+
+
 # filters and projections
 def users_registered_after(spark, data_dir):
     return Fl.users_registered_after(_t(spark, data_dir, "users"))

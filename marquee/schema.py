@@ -112,6 +112,17 @@ REQUIRED = {
     "user_reviews": ("review_id", "user_id", "movie_id", "rating"),
 }
 
+# Values of columns that new rows leave out, as SQL. ``{ts}`` and ``{day}`` stand for the time
+# and the date of the load. An explicit NULL stays NULL.
+DEFAULTS = {
+    "users": {"registration_date": "{day}", "created_at": "{ts}"},
+    "movies": {"created_at": "{ts}"},
+    "devices": {"is_active": "true", "created_at": "{ts}"},
+    "payment_methods": {"is_default": "false", "added_date": "{day}", "created_at": "{ts}"},
+    "viewing_history": {"start_time": "{ts}", "created_at": "{ts}"},
+    "user_reviews": {"created_at": "{ts}"},
+}
+
 # Extra unique rules besides the primary keys: (table, columns).
 UNIQUE_RULES = (
     ("users", ("email",)),

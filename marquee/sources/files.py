@@ -27,10 +27,17 @@ DATE_FORMAT = "yyyy-MM-dd"
 _NULL_MARK = "\u0000<null>\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export a table as UTF-8 CSV files with a header."""
+# Booleans as CSV files spell them.
+TRUE_WORDS, FALSE_WORDS = ("t", "true"), ("f", "false")
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 1_000_000) -> None:
+    """Export a table as UTF-8 CSV files with a header, booleans as t and f. Files are bounded
+    in rows, since a file with line breaks inside fields is read by one task."""
+    flags = {f.name: F.when(F.col(f.name), "t").when(~F.col(f.name), "f") for f in df.schema if f.dataType == T.BooleanType()}
     (
-        df.write.mode(mode)
+        df.withColumns(flags).write.mode(mode)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -47,10 +54,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, table: str | None = None, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
     """Load CSV files with a header, binding columns by position to ``schema`` (or the
-    declared schema of ``table``); a row that does not parse fails the load."""
+    declared schema of ``table``); a row that does not parse fails the load. Booleans may be
+    written t and f or true and false."""
     schema = schema or SCHEMAS[table]
-    return (
-        spark.read.schema(schema)
+    flags = [f.name for f in schema if f.dataType == T.BooleanType()]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in flags else f.dataType) for f in schema])
+
+    def flag(name: str):
+        word = F.lower(name)
+        wrong = F.raise_error(F.concat(F.lit(f"{name} is not a boolean: "), F.col(name))).cast("boolean")
+        return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False).when(word.isNotNull(), wrong)
+
+    found = (
+        spark.read.schema(as_text)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
@@ -66,6 +82,7 @@ def read_csv(spark: SparkSession, path: str, table: str | None = None, schema: T
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    return found.withColumns({name: flag(name) for name in flags})
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", array: bool = False, rows_per_file: int = 100_000) -> None:

@@ -350,13 +350,18 @@ def test_update_sees_old_row_and_skips_null_conditions(spark):
     assert sorted(rows(out), key=str) == sorted([(1, 20, 10), (2, 30, 40), (None, 50, 60)], key=str)
 
 
-def test_insert_rows_fills_keys_and_defaults(spark):
+def test_insert_rows_fills_keys_and_defaults_and_refuses_bad_rows(spark):
     users = table(spark, "users", [user(4), user(9)])
-    new = spark.createDataFrame([("a@b.c", "Ann"), ("d@e.f", "Dan")], "email string, full_name string")
-    out = M.insert_rows(users, new, "users", "2025-01-02 00:00:00")
-    got = {r[1]: (r[0], r[7]) for r in rows(out, "user_id", "email", *[c for c in SCHEMAS["users"].fieldNames()[2:]])}
-    assert sorted(v[0] for k, v in got.items() if k in ("a@b.c", "d@e.f")) == [10, 11]
-    assert got["a@b.c"][1] == TS(2025, 1, 2)
+    taken = users.first()["email"]
+    new = spark.createDataFrame(
+        [("a@b.c", "Ann", "basic"), ("d@e.f", "Dan", "gold"), (taken, "Eve", "basic"), ("g@h.i", None, "basic")],
+        "email string, full_name string, subscription_type string",
+    ).withColumn("password_hash", F.lit("x"))
+    out, refused = M.insert_rows({"users": users}, new, "users", "2025-01-02 00:00:00")
+    assert dict(rows(refused, "email", "refused_for")) == {"d@e.f": "rule", taken: "unique", "g@h.i": "not_null"}
+    added = out.where("email = 'a@b.c'").collect()
+    assert [(r["registration_date"].isoformat(), r["created_at"]) for r in added] == [("2025-01-02", TS(2025, 1, 2))]
+    assert added[0]["user_id"] > 9 and out.count() == 3
 
 
 def test_conform_casts_and_keeps_explicit_nulls(spark):
