@@ -9,6 +9,8 @@ rows before counting.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,7 +169,7 @@ def movie_view_stats(views: DataFrame) -> DataFrame:
 def popular_movies(movies: DataFrame, views: DataFrame, above: float = 7.0, register_as: str | None = "popular_movies") -> DataFrame:
     """Movies rated strictly above ``above`` with at least one view: view count and mean
     completion (2 places). Registered as a session temporary view when ``register_as``."""
-    rated = movies.where(F.col("imdb_rating") > F.lit(above)).select("movie_id", "title", "director", "imdb_rating")
+    rated = movies.where(F.col("imdb_rating") > F.lit(Decimal(str(above)))).select("movie_id", "title", "director", "imdb_rating")
     out = (
         rated.join(movie_view_stats(views), "movie_id")
         .select(

@@ -151,23 +151,24 @@ def delete_rows(db: dict[str, DataFrame], table: str, doomed: DataFrame) -> tupl
     the rows of dependent tables that point at deleted rows.
 
     Returns (the new tables, one row (table_name, key_value) per removed key). Rows that
-    refer to parents which never existed stay. Each child is filtered with anti-joins on
-    the removed parent keys.
+    refer to parents which never existed stay. Each child's rows are marked in one pass over
+    the child, by joins with the removed parent keys.
     """
     pk = PRIMARY_KEYS[table]
-    removed_keys = {table: doomed.select(pk).distinct()}
+    order = load_order(dependants({table}) & set(db))
+    # Keys that other tables refer to are written down once, not found again for each table.
+    removed_keys = {table: doomed.select(pk).distinct().checkpoint()}
     new_db = dict(db)
-    new_db[table] = db[table].join(removed_keys[table], pk, "left_anti")
-    for child in load_order(dependants({table}) & set(db)):
-        refs = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child and parent in removed_keys]
-        kept = db[child]
-        hits = []
-        for col, parent, pcol in refs:
-            gone = broadcast_if_small(removed_keys[parent].select(F.col(PRIMARY_KEYS[parent]).alias(col)))
-            kept = kept.join(gone, col, "left_anti")
-            hits.append(db[child].join(gone, col, "left_semi").select(PRIMARY_KEYS[child]))
-        new_db[child] = kept.select(*db[child].columns)
-        removed_keys[child] = reduce(lambda a, b: a.unionByName(b), hits).distinct()
+    new_db[table] = db[table].join(broadcast_if_small(removed_keys[table]), pk, "left_anti")
+    for child in order:
+        marked = db[child].withColumn("_gone", F.lit(False))
+        for col, parent in [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child and parent in removed_keys]:
+            gone = removed_keys[parent].select(F.col(PRIMARY_KEYS[parent]).alias(col), F.lit(True).alias("_hit"))
+            marked = marked.join(broadcast_if_small(gone), col, "left")
+            marked = marked.withColumn("_gone", F.col("_gone") | F.col("_hit").isNotNull()).drop("_hit")
+        new_db[child] = marked.where("NOT _gone").select(*db[child].columns)
+        keys = marked.where("_gone").select(PRIMARY_KEYS[child]).distinct()
+        removed_keys[child] = keys.checkpoint() if dependants({child}) & set(order) else keys
     report = reduce(
         lambda a, b: a.unionByName(b),
         [

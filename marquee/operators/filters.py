@@ -6,6 +6,8 @@ Parquet scan and prunes the columns that are not selected.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ ORDER BY registration_date DESC
 def movies_in_years(movies: DataFrame, lo: int = 2010, hi: int = 2020, min_rating: float = 7.0) -> DataFrame:
     """Movies released in [lo, hi] rated at least ``min_rating``; newest, then best first."""
     return (
-        movies.where(F.col("release_year").between(lo, hi) & (F.col("imdb_rating") >= F.lit(min_rating)))
+        movies.where(F.col("release_year").between(lo, hi) & (F.col("imdb_rating") >= F.lit(Decimal(str(min_rating)))))
         .select("movie_id", "title", "director", "release_year", "genres", "imdb_rating")
         .orderBy(F.col("release_year").desc(), F.col("imdb_rating").desc())
     )

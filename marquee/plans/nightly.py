@@ -66,7 +66,12 @@ def nightly_refresh(
         "violations": C.integrity_report({t: tables[t] for t in CHECKED_TABLES}, as_of)
     })
 
-    clean = dedup_views(tables["viewing_history"])
+    # Written once: the archive, the remaining history and the devices all read it.
+    clean = publish(
+        spark, f"{run}/clean_views", {"viewing_history": with_start_month(dedup_views(tables["viewing_history"]))},
+        {"viewing_history": [START_MONTH]},
+    )
+    clean = spark.read.parquet(clean["viewing_history"])
     archived, remaining = M.archive_views(clean, None, archive_start, archive_end, as_of)
     views_step = _step(
         spark, run, "views",
@@ -81,7 +86,7 @@ def nightly_refresh(
     written["tiers"] = tiers
     tables["users"] = tiers["users"]
 
-    arrived = tables["viewing_history"].where(F.col("created_at") >= F.to_timestamp_ntz(F.lit(arrived_since)))
+    arrived = clean.where(F.col("created_at") >= F.to_timestamp_ntz(F.lit(arrived_since)))
     dev = _step(spark, run, "devices", {"devices": M.touch_devices(tables["devices"], arrived, as_of)})
     written["devices"] = dev
     tables["devices"] = dev["devices"]

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.changes import purge_inactive_users
 from marquee.plans import reports
+from marquee.schema import CHECKED_TABLES
+from marquee.tables import load
 
 REPORTS = [
     "users_registered_after", "movies_in_years", "payment_categories", "rating_bands", "password_strength_audit",
@@ -95,3 +98,20 @@ def test_month_partitions_are_pruned(spark, sf_small, tmp_path):
     moved_plain, _ = M.archive_views(views, None, "2024-04-01 00:00:00", "2024-05-01 00:00:00")
     cols = ["view_id", "start_time"]
     assert sorted(moved.select(cols).collect()) == sorted(moved_plain.select(cols).collect())
+
+
+@pytest.mark.parametrize("name, wanted", [("popular_movies", "GreaterThan(imdb_rating"), ("movies_in_years", "GreaterThanOrEqual(imdb_rating")])
+def test_rating_filters_reach_the_scan(spark, sf_tiny, name, wanted):
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # pushed filters are cut off otherwise
+    try:
+        pushed = plan_text(getattr(reports, name)(spark, sf_tiny)).partition("PushedFilters")[2]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", shown)
+    assert wanted in pushed
+
+
+def test_cascading_delete_scans_views_once_for_each_output(spark, sf_tiny):
+    new_db, removed = purge_inactive_users(load(spark, sf_tiny, *CHECKED_TABLES))
+    for df in (new_db["viewing_history"], removed):
+        assert plan_text(df).count("viewing_history.parquet") == 1
