@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from zlib import crc32
 
@@ -72,14 +72,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_runs(texts: list[str], limit: int = 2_000_000) -> Iterator[slice]:
-    """Slices of ``texts`` holding about ``limit`` characters each, so that the arrays made
-    from one slice stay small however long the texts of a batch are."""
+def text_runs(*texts: Sequence[str], limit: int = 500_000) -> Iterator[slice]:
+    """Slices of a batch holding about ``limit`` characters each, over all lists of equal length
+    in ``texts``, so that the arrays made from one slice stay small however long the texts are.
+    A row counts 500 characters more, for what even a short text takes."""
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+    for i, row in enumerate(zip(*texts)):
+        more = sum(map(len, row)) + 500
+        if size and size + more > limit:
             yield slice(start, i)
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+        size += more
+    if size:
+        yield slice(start, i + 1)
