@@ -27,6 +27,10 @@ from marquee.llm.common import free_name, stored, unit_hash
 OTHER = "other"
 WORD_BUCKETS = 32
 
+LEAST_PART = 0.05  # smallest part of all tokens that is tried to meet the targets
+SCARCE = 0.2  # a value with less than this part of its target is scarce ...
+SCARCE_SHARE = 0.25  # ... as long as all such values ask for no more than this share of the mix
+
 
 def word_use(texts: pd.Series) -> pd.DataFrame:
     """Number of words, and the share of each hash bucket of words (damped by a logarithm)."""
@@ -111,22 +115,47 @@ def fit_margins(tokens: np.ndarray, shares: list[np.ndarray], total: float, roun
     return kept, worst
 
 
+def supplied_shares(share: np.ndarray, has: np.ndarray, part: float) -> np.ndarray:
+    """The target shares that can be asked for when ``part`` of all tokens are kept, where the
+    values have the shares ``has`` of all tokens.
+
+    A scarce value would hold all others back to the little it has. It is kept whole instead,
+    and the others with a target to reach divide what it lacks in proportion to their shares.
+    """
+    supply = np.divide(has, share, out=np.ones_like(share), where=share > 0)
+    order = np.argsort(supply, kind="stable")
+    asked = np.zeros_like(share)
+    asked[order] = np.cumsum(share[order])
+    scarce = (supply < LEAST_PART) | (supply < SCARCE) & (asked <= SCARCE_SHARE)
+    out = np.where(scarce, np.minimum(share, has / part), share)
+    takers = ~scarce & (np.abs(share - has) > 1e-9)
+    takers = takers if takers.any() else ~scarce
+    out[takers] *= 1 + (share.sum() - out.sum()) / out[takers].sum()
+    return out
+
+
 def rake(tokens: np.ndarray, shares: list[np.ndarray], *, tolerance: float = 0.002, rounds: int = 300) -> np.ndarray:
     """Keeping probabilities for a table of tokens, so that the kept tokens have the given
     shares along each axis.
 
     As many tokens are kept as the targets allow without taking a document twice: totals
-    are tried from all tokens downwards. Where no total meets the targets, because they
-    contradict one another or ask for what the table lacks, the total that comes nearest
-    is used.
+    are tried from all tokens downwards. Scarce values are kept whole and do not lower the
+    total. Where no total meets the targets, because they contradict one another or ask for
+    combinations that the table lacks, the largest total is used that comes about as near
+    as any other: a smaller one must bring the shares closer by more than 0.01.
     """
+    axes = range(tokens.ndim)
+    has = [tokens.sum(axis=tuple(i for i in axes if i != axis)) / tokens.sum() for axis in axes]
     fits = []
-    for part in np.linspace(1, 0.05, 39):
-        kept, worst = fit_margins(tokens, shares, part * tokens.sum(), rounds)
-        fits.append((worst, -part, kept))
+    for part in np.linspace(1, LEAST_PART, 39):
+        wanted = [supplied_shares(share, h, part) for share, h in zip(shares, has)]
+        kept, worst = fit_margins(tokens, wanted, part * tokens.sum(), rounds)
+        fits.append((worst, kept))
         if worst <= tolerance:
             break
-    kept = min(fits, key=lambda fit: fit[:2])[2] if worst > tolerance else kept
+    else:
+        nearest = min(worst for worst, _ in fits)
+        kept = next(kept for worst, kept in fits if worst <= nearest + 0.01)
     return np.divide(kept, tokens, out=np.zeros_like(kept), where=tokens > 0)
 
 
