@@ -5,7 +5,8 @@ stands around them can reveal them too: a nickname that the corpus only ever sho
 one address says as much as the address. For every protected value and every word near it,
 counts over the whole corpus give the pointwise mutual information of the two. Divided by
 the information content of the value, this is the share of the secret that the word
-discloses; words above a threshold are replaced by what kind of word they are.
+discloses. Words above a threshold are marked wherever they stand, also in texts without the
+value, and are replaced by what kind of word they are.
 """
 
 from __future__ import annotations
@@ -33,10 +34,8 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR = 8  # words on either side of a value whose disclosure is judged
 MIN_CONTEXTS = 3  # different surroundings in which a word must meet the value
 
-FOUND = (
-    "spans array<struct<kind: string, start: int, end: int>>,"
-    " near array<struct<value: string, word: string, start: int, end: int, context: long>>"
-)
+SPANS = "array<struct<kind: string, start: int, end: int>>"
+FOUND = f"spans {SPANS}, near array<struct<value: string, word: string, context: long>>"
 
 
 def luhn(digits: str) -> bool:
@@ -83,34 +82,61 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, int]]:
-    """For each span, the words near it that are not part of a span: (value, word, start,
-    end, hash of the surroundings)."""
-    if not spans:
-        return []
-    words = [(m[0].lower(), *m.span()) for m in WORD.finditer(text)]
-    covered, at = [], 0
-    for _, start, end in words:
+def placed_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int, bool]]:
+    """(word, start, end, whether it is part of a span) for all words."""
+    out, at = [], 0
+    for match in WORD.finditer(text):
+        start, end = match.span()
         while at < len(spans) and spans[at][2] <= start:
             at += 1
-        covered.append(any(s[1] < end and s[2] > start for s in spans[at : at + 4]))
+        out.append((match[0].lower(), start, end, any(s[1] < end and s[2] > start for s in spans[at : at + 4])))
+    return out
+
+
+def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int]]:
+    """For each span, the words near it that are not part of a span: (value, word, hash of
+    the surroundings)."""
+    if not spans:
+        return []
+    words = placed_words(text, spans)
     out, i = [], 0
     for kind, start, end in spans:
         while i < len(words) and words[i][2] <= start:
             i += 1
         value = f"{kind}:{re.sub('[^0-9a-z@.]', '', text[start:end].lower())}"
-        close = [words[j] for j in range(max(0, i - NEAR), min(len(words), i + NEAR + 1)) if not covered[j]]
-        context = zlib.crc32(" ".join(w for w, _, _ in close).encode("utf-8", "replace"))
-        out += [(value, word, s, e, context) for word, s, e in close]
+        close = [word for word, _, _, covered in words[max(0, i - NEAR) : i + NEAR + 1] if not covered]
+        context = zlib.crc32(" ".join(close).encode("utf-8", "replace"))
+        out += [(value, word, context) for word in close]
     return out
 
 
+def word_kind(word: str) -> str:
+    if re.search("[0-9]", word):
+        return "number"
+    return "name" if re.fullmatch("[a-z]+[-_.][a-z]+", word) else "word"
+
+
+def find_words(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    """Spans of all places where the wanted words of each text stand outside its personal data."""
+    out = []
+    for text, words in zip(texts, wanted):
+        own = set(words)
+        placed = placed_words(text, personal_spans(text))
+        out.append([(word_kind(word), start, end) for word, start, end, covered in placed if word in own and not covered])
+    return pd.Series(out, dtype=object)
+
+
 def find_personal(texts: pd.Series) -> pd.DataFrame:
     spans = [personal_spans(t or "") for t in texts]
     near = [surroundings(t or "", s) for t, s in zip(texts, spans)]
     return pd.DataFrame({"spans": spans, "near": near})
 
 
+def distinct_words(text: str) -> Column:
+    """One row for each different word of a text."""
+    return F.explode(F.array_distinct(F.split(F.lower(text), f"{BETWEEN_WORDS}+"))).alias("word")
+
+
 def disclosing_words(texts: DataFrame, near: DataFrame, *, threshold: float = 0.8, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """(value, word, disclosure) for words that disclose at least ``threshold`` of a value.
 
@@ -134,7 +160,7 @@ def disclosing_words(texts: DataFrame, near: DataFrame, *, threshold: float = 0.
     values = near.select("value", "row").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     wanted = broadcast_if_small(together.select("word").distinct())
     words = (
-        texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), f"{BETWEEN_WORDS}+"))).alias("word"))
+        texts.select(distinct_words("text"))
         .join(wanted, "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("with_word"))
@@ -159,7 +185,7 @@ def kind_order(kind: Column) -> Column:
 def find_disclosures(documents: DataFrame, *, text: str = "text", threshold: float = 0.8, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """Add ``spans``, an array of (kind, start, end) over the whole text, by start: the kinds
     of KINDS by pattern, and ``name``, ``number`` or ``word`` for words that disclose one of
-    them. Positions are in code points, ends exclusive.
+    them, in every text and place. Positions are in code points, ends exclusive.
 
     NULL and empty texts have no spans. Repeated rows are kept and counted as texts. If
     ``spans`` exists, the new column gets underscores in front.
@@ -173,15 +199,16 @@ def find_disclosures(documents: DataFrame, *, text: str = "text", threshold: flo
     )
     near = rows.select(F.col(row).alias("row"), F.inline(f"{found}.near"))
     telling = disclosing_words(rows.select(F.col(text).alias("text")), near, threshold=threshold, min_contexts=min_contexts)
-    telling = broadcast_if_small(stored(telling, "disclosing_words"))
-    kind = F.when(F.col("word").rlike("[0-9]"), "number").when(F.col("word").rlike("^[a-z]+[-_.][a-z]+$"), "name").otherwise("word")
+    telling = broadcast_if_small(stored(telling.select("word").distinct(), "disclosing_words"))
+    texts = rows.select(F.col(row).alias("row"), F.col(text).alias("text"))
+    # Lower case can differ between the two sources of words, so neither is enough alone.
+    seen = texts.select("row", distinct_words("text")).union(near.select("row", "word")).join(telling, "word")
+    marked = stored(seen.groupBy("row").agg(F.collect_set("word").alias("words")), "disclosed_texts")
     more = (
-        near.join(telling, ["value", "word"])
-        .groupBy("row")
-        .agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("more"))
-        .withColumnRenamed("row", row)
+        texts.join(broadcast_if_small(marked), "row")
+        .select(F.col("row").alias(row), F.pandas_udf(find_words, SPANS)("text", "words").alias("more"))
     )
-    every = F.concat(f"{found}.spans", F.coalesce("more", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
+    every = F.concat(f"{found}.spans", F.coalesce("more", F.array().cast(SPANS)))
     by_start = F.array_sort(
         every,
         lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(kind_order(a["kind"]) - kind_order(b["kind"])),
