@@ -3,8 +3,8 @@
 Passages of all documents make a TF-IDF matrix over hashed words. A randomised singular
 value decomposition, whose only pass over the documents runs in their partitions, gives
 its main directions. In that space, scaled so that no direction dominates, windows of
-every document are compared with every benchmark item by cosine. What comes close is then
-checked word by word: a document is contaminated if it has most of an item's words in the
+every document are compared with every benchmark item by cosine. What comes close and may
+have enough words in common is then checked word by word: a document is contaminated if it has most of an item's words in the
 item's order, or fewer of them (a paraphrase) together with the item's answer.
 """
 
@@ -25,7 +25,7 @@ BUCKETS = 2048  # columns of the TF-IDF matrix: hash buckets of words
 RANK = 64
 PASSAGE = 256  # words in a row of the matrix
 BLOCK = 6  # windows start and end at multiples of this many words
-NEAR = 0.5  # least cosine of a candidate
+NEAR = 0.3  # least cosine of a candidate; paraphrases with 60% of an item's words have 0.38 and more
 COPIED = 0.8  # share of an item's words, in order, that is contamination by itself
 PARAPHRASED = 0.6  # ... that is together with the item's answer
 ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in several passes
@@ -114,14 +114,38 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def by_width(items: list[Item], space: np.ndarray) -> list[tuple[int, np.ndarray, list[Item]]]:
-    """Items of similar length together: (window width in blocks, their vectors, items)."""
+def by_width(items: list[Item], space: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray, list[Item]]]:
+    """Items of similar length together: (window width in blocks, their vectors, the buckets of
+    their words, filled up with BUCKETS, items)."""
     groups: dict[int, list[Item]] = {}
     for item in items:
         step = round(np.log(max(len(item.words), BLOCK) / BLOCK) / np.log(1.5))
         groups.setdefault(round(1.5**step), []).append(item)
-    vector = lambda item: space[buckets(np.array(item.words, dtype=np.uint64))].sum(axis=0)
-    return [(width, unit(np.array([vector(i) for i in group])), group) for width, group in sorted(groups.items())]
+    out = []
+    for width, group in sorted(groups.items()):
+        words = np.full((len(group), max(len(i.words) for i in group)), BUCKETS, dtype=np.int16)
+        for row, item in zip(words, group):
+            row[: len(item.words)] = buckets(np.array(item.words, dtype=np.uint64))
+        vectors = np.array([space[row[: len(item.words)]].sum(axis=0) for row, item in zip(words, group)])
+        out.append((width, unit(vectors), words, group))
+    return out
+
+
+def enough_in_common(windows: np.ndarray, window: np.ndarray, words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Which pairs (window, item), sorted by window and with none left out, can have PARAPHRASED of the item's words in
+    common. Both tables hold buckets, so no pair that has them is left out."""
+    out = np.zeros(len(window), dtype=bool)
+    least = PARAPHRASED * (words < BUCKETS).sum(axis=1)
+    for first in range(0, len(window), 2000):  # few at once, so that the table stays in the cache
+        part = slice(first, first + 2000)
+        low, high = window[part][0], window[part][-1] + 1
+        present = np.zeros((high - low, BUCKETS + 1), dtype=bool)
+        row = np.arange(high - low, dtype=np.int32) * (BUCKETS + 1)
+        present.reshape(-1)[row[:, None] + windows[low:high]] = True
+        present[:, BUCKETS] = False
+        found = present.reshape(-1).take(row[window[part] - low][:, None] + words[item[part]])
+        out[part] = np.count_nonzero(found, axis=1) >= least[item[part]]
+    return out
 
 
 def near_windows(texts: list[str], space: np.ndarray, groups: list) -> Iterator[tuple[int, Item, float, np.ndarray]]:
@@ -129,22 +153,31 @@ def near_windows(texts: list[str], space: np.ndarray, groups: list) -> Iterator[
     hashes, start, number = word_codes(texts, BLOCK)
     if not len(hashes):
         return
-    blocks = space[buckets(hashes)].reshape(-1, BLOCK, RANK).sum(axis=1)
+    column = buckets(hashes).astype(np.int16)
+    blocks = space[column].reshape(-1, BLOCK, RANK).sum(axis=1)
     before = np.concatenate([np.zeros((1, RANK), np.float32), np.ascontiguousarray(np.cumsum(np.ascontiguousarray(blocks.T), axis=1).T)])
     size = -(-number // BLOCK)
     owner = np.repeat(np.arange(len(texts)), size)
     end = np.repeat(start // BLOCK + size, size)
-    for width, vectors, items in groups:
+    for width, vectors, words, items in groups:
         at = np.arange(0, len(owner), max(1, width // 3))
         windows = before[np.minimum(at + width, end[at])] - before[at]
         length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
         cosine = windows @ vectors.T
         cosine /= np.maximum(length, 1e-12)[:, None]
-        for i, j in np.argwhere(cosine >= NEAR):
-            text, margin = owner[at[i]], width // 2 + 1
-            low = max(start[text], (at[i] - margin) * BLOCK)
-            high = min(start[text] + number[text], (at[i] + width + margin) * BLOCK)
-            yield text, items[j], float(cosine[i, j]), hashes[low:high]
+        i, j = np.nonzero(cosine >= NEAR)
+        margin = width // 2 + 1
+        text = owner[at]
+        low = np.maximum(start[text], (at - margin) * BLOCK)
+        high = np.minimum(start[text] + number[text], (at + width + margin) * BLOCK)
+        close, i_close = np.unique(i, return_inverse=True)
+        length = (width + 2 * margin) * BLOCK
+        filled = np.lib.stride_tricks.sliding_window_view(np.r_[column, np.full(length, BUCKETS, np.int16)], length)
+        around = filled[low[close]]
+        around[np.arange(length) >= (high - low)[close, None]] = BUCKETS
+        enough = enough_in_common(around, i_close, words, j)
+        for i, j in zip(i[enough], j[enough]):
+            yield text[i], items[j], float(cosine[i, j]), hashes[low[i] : high[i]]
 
 
 def contaminated(item: Item, window: np.ndarray) -> float:
