@@ -17,9 +17,12 @@ from marquee.llm import (
     probminhash,
     raking,
     snapshot_chats,
+    url_filter,
+    warc,
     weak_rules,
 )
-from marquee.tables import read_table
+from marquee.llm.url_labels import labelled_urls
+from marquee.tables import new_run_dir, read_table
 
 SHARDS = 24
 KEEP_SCORE = 0.3  # texts below this probability of being good are predicted bad
@@ -31,6 +34,16 @@ MIX_TARGETS = {
 }
 
 
+# Hosts and beginnings of paths whose pages are taken or left without asking the classifier.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(*columns)
 
@@ -117,3 +130,26 @@ def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document, named by its lowest id."""
     return probminhash.near_duplicates(documents(spark, data_dir, "doc_id", "text")).select("doc_id", "class_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and read them back: type, size and digest of each record.
+    A page whose content is archived under another id only refers to that."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
+    records = warc.read_archives(warc.write_archives(pages, new_run_dir(spark, "web_archives")))
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        F.when(F.col("record_type") == "response", warc.sha1_base32(F.col("payload")))
+        .otherwise(F.col("payload_digest"))
+        .alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is taken or left by its URL: by the rules, else by the classifier."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.fit_urls(labelled_urls(spark)), URL_RULES)
+    return judged.select("page_id", *(f"judged.{c}" for c in ("host", "path", "rule", "verdict", "blocked_score")))

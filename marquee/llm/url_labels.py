@@ -1,21 +1,10 @@
-"""The URL filter over the pages table. The tables hold no labelled URLs and no rules, so this
-makes both: a few invented addresses, and the rules the query is defined with."""
+"""A starting set of labelled URLs for the URL filter, to be replaced or extended by labels of
+one's own. The addresses are made up from the words that unwanted and harmless hosts go by."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm.url_filter import fit_urls, judge_urls
-from marquee.tables import read_table
-
-RULES = (
-    ("allow", "org", "/"),
-    ("block", "example.org", "/es/"),
-    ("block", "example.org", "/en/1"),
-    ("allow", "com", "/fr/"),
-    ("block", "com", "/de/"),
-)
-
 BLOCKED = """
 casino-royal online-casino casino.games poker-win bet-now sports-bets free-bets bets24 lucky-win jackpot-win
 pills-shop cheap-pills cheap-meds buy-viagra pharmacy-cheap adult-video adult-chat xxx-tube porn-x adult-x
@@ -32,7 +21,7 @@ other.things this.then the.other north.shore blog.another them.there mother weat
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """Invented URLs: each host with two endings and the paths all kinds of pages have."""
+    """(url, blocked): each host with several endings and the paths that all kinds of pages have."""
     rows = [
         (f"https://{host}.example.{end}{path}", blocked)
         for blocked, hosts in ((1, BLOCKED), (0, ALLOWED))
@@ -40,9 +29,3 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
         for end, path in (("com", "/en/12"), ("net", "/fr/305.html"), ("org", "/de/7/"), ("net", "/es/48?page=2"))
     ]
     return spark.createDataFrame(rows, "url string, blocked int")
-
-
-def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(pages, fit_urls(labelled_urls(spark)), RULES)
-    return judged.select("page_id", *(f"judged.{c}" for c in ("host", "path", "rule", "verdict", "blocked_score")))
