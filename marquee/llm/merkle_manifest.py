@@ -114,7 +114,7 @@ def prove_records(leaves: DataFrame) -> DataFrame:
 
     placed = leaves.join(broadcast_if_small(parts), F.col("part").eqNullSafe(F.col("named")))
     placed = assign_keys(placed.drop("part", "named"), ["tree", "id", "leaf"], "number")
-    first = placed.groupBy("tree").agg(F.min("number").alias("first"))
+    first = stored(placed.groupBy("tree").agg(F.min("number").alias("first")), "merkle_parts")
     nodes = placed.join(broadcast_if_small(first), "tree").select(
         "tree",
         (F.col("number") - F.col("first")).alias("place"),
