@@ -7,6 +7,11 @@ counts over the whole corpus give the pointwise mutual information of the two. D
 the information content of the value, this is the share of the secret that the word
 discloses. Words above a threshold are marked wherever they stand, also in texts without the
 value, and are replaced by what kind of word they are.
+
+Most values occur once, so words are also counted with what recurs of them: the name and the
+domain of an address, the first digits of a number. And strings that look random have one value
+in common: a word that the corpus shows before such strings only, like the name of a setting,
+discloses that they are secrets, and these are marked too.
 """
 
 from __future__ import annotations
@@ -34,6 +39,9 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR = 8  # words on either side of a value whose disclosure is judged
 MIN_CONTEXTS = 3  # different surroundings in which a word must meet the value
 
+SECRET = re.compile(r"(?=(?:[A-Za-z_+/=-]*[0-9]){3})(?=(?:[^A-Za-z]*[A-Za-z]){3})[A-Za-z0-9_+/=-]{16,}")
+BEFORE = 3  # words before a random string that can tell what it is
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 FOUND = f"spans {SPANS}, near array<struct<value: string, word: string, context: long>>"
 
@@ -93,20 +101,32 @@ def placed_words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str
     return out
 
 
+def values(kind: str, found: str) -> list[str]:
+    """A value as the corpus may repeat it: whole, and by the parts that others share."""
+    if kind == "email":
+        name, _, domain = found.lower().partition("@")
+        return [f"email:{name}@{domain}", f"domain:{domain}", f"name:{re.sub('[^a-z]+', ' ', name).strip()}"]
+    digits = re.sub("[^0-9.]", "", found)
+    start = ".".join(digits.split(".")[:2]) if kind == "ip" else digits[:6]
+    return [f"{kind}:{digits}", f"{kind} from:{start}"]
+
+
 def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int]]:
-    """For each span, the words near it that are not part of a span: (value, word, hash of
-    the surroundings)."""
-    if not spans:
+    """The words near each span, and before each random string, that are not part of a span:
+    (value, word, hash of the surroundings)."""
+    random = [match.span() for match in SECRET.finditer(text)]
+    if not spans and not random:
         return []
     words = placed_words(text, spans)
+    places = [(values(kind, text[start:end]), start, NEAR, NEAR) for kind, start, end in spans]
+    places += [(["secret"], start, BEFORE, 0) for start, _ in random]
     out, i = [], 0
-    for kind, start, end in spans:
+    for names, start, before, after in sorted(places, key=lambda p: p[1]):
         while i < len(words) and words[i][2] <= start:
             i += 1
-        value = f"{kind}:{re.sub('[^0-9a-z@.]', '', text[start:end].lower())}"
-        close = [word for word, _, _, covered in words[max(0, i - NEAR) : i + NEAR + 1] if not covered]
+        close = [word for word, _, _, covered in words[max(0, i - before) : i + after + (after > 0)] if not covered]
         context = zlib.crc32(" ".join(close).encode("utf-8", "replace"))
-        out += [(value, word, context) for word in close]
+        out += [(value, word, context) for value in names for word in close]
     return out
 
 
@@ -117,12 +137,17 @@ def word_kind(word: str) -> str:
 
 
 def find_words(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-    """Spans of all places where the wanted words of each text stand outside its personal data."""
+    """Spans of all places where the wanted words of each text stand outside its personal data,
+    and of the random strings that follow them."""
     out = []
     for text, words in zip(texts, wanted):
         own = set(words)
         placed = placed_words(text, personal_spans(text))
-        out.append([(word_kind(word), start, end) for word, start, end, covered in placed if word in own and not covered])
+        told = [i for i, (word, _, _, covered) in enumerate(placed) if word in own and not covered]
+        after = {j for i in told for j in range(i + 1, min(i + BEFORE + 1, len(placed)))}
+        # Part of a random string may have been taken for a number.
+        secrets = [("secret", *placed[j][1:3]) for j in sorted(after) if SECRET.fullmatch(placed[j][0])]
+        out.append([(word_kind(placed[i][0]), *placed[i][1:3]) for i in told if not SECRET.fullmatch(placed[i][0])] + secrets)
     return pd.Series(out, dtype=object)
 
 
@@ -190,7 +215,7 @@ def find_disclosures(documents: DataFrame, *, text: str = "text", threshold: flo
     NULL and empty texts have no spans. Repeated rows are kept and counted as texts. If
     ``spans`` exists, the new column gets underscores in front.
     """
-    name, row, found = (free_name(documents, n) for n in ("spans", "row", "found"))
+    name, row, found, more = (free_name(documents, n) for n in ("spans", "row", "found", "more"))
     columns = documents.columns
     # The row numbers are written down with the rows, so every later pass sees the same.
     rows = stored(
@@ -204,16 +229,16 @@ def find_disclosures(documents: DataFrame, *, text: str = "text", threshold: flo
     # Lower case can differ between the two sources of words, so neither is enough alone.
     seen = texts.select("row", distinct_words("text")).union(near.select("row", "word")).join(telling, "word")
     marked = stored(seen.groupBy("row").agg(F.collect_set("word").alias("words")), "disclosed_texts")
-    more = (
+    further = (
         texts.join(broadcast_if_small(marked), "row")
-        .select(F.col("row").alias(row), F.pandas_udf(find_words, SPANS)("text", "words").alias("more"))
+        .select(F.col("row").alias(row), F.pandas_udf(find_words, SPANS)("text", "words").alias(more))
     )
-    every = F.concat(f"{found}.spans", F.coalesce("more", F.array().cast(SPANS)))
+    every = F.concat(f"{found}.spans", F.coalesce(more, F.array().cast(SPANS)))
     by_start = F.array_sort(
         every,
         lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(kind_order(a["kind"]) - kind_order(b["kind"])),
     )
-    return rows.join(more, row, "left").select(*columns, by_start.alias(name))
+    return rows.join(further, row, "left").select(*columns, by_start.alias(name))
 
 
 def redact(text: str, spans: str) -> Column:

@@ -103,7 +103,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: numbers of each kind, and all spans as text."""
+    """Personal data in every document: numbers of each kind, and all spans as text.
+    ``n_disclosing`` counts those that no pattern tells, but the corpus does."""
     found = disclosure.find_disclosures(documents(spark, data_dir, "doc_id", "text"))
     by_pattern = F.filter("spans", lambda s: s["kind"].isin(*disclosure.KINDS))
 
@@ -118,6 +119,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(number, disclosure.KINDS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(by_pattern)).cast("long").alias("n_disclosing"),
     )
 
 

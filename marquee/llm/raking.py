@@ -28,8 +28,7 @@ OTHER = "other"
 WORD_BUCKETS = 32
 
 LEAST_PART = 0.05  # smallest part of all tokens that is tried to meet the targets
-SCARCE = 0.2  # a value with less than this part of its target is scarce ...
-SCARCE_SHARE = 0.25  # ... as long as all such values ask for no more than this share of the mix
+FULL_CLAIM = 0.25  # values that ask for this share of the mix may hold it back to what they have
 
 
 def word_use(texts: pd.Series) -> pd.DataFrame:
@@ -115,22 +114,34 @@ def fit_margins(tokens: np.ndarray, shares: list[np.ndarray], total: float, roun
     return kept, worst
 
 
-def supplied_shares(share: np.ndarray, has: np.ndarray, part: float) -> np.ndarray:
-    """The target shares that can be asked for when ``part`` of all tokens are kept, where the
-    values have the shares ``has`` of all tokens.
+def part_to_keep(share: np.ndarray, has: np.ndarray) -> float:
+    """The part of all tokens to keep for target shares, where the values have the shares ``has``.
 
-    A scarce value would hold all others back to the little it has. It is kept whole instead,
-    and the others with a target to reach divide what it lacks in proportion to their shares.
+    A value with half of what its target takes could hold the mix back to half of all tokens. It
+    does so by its claim: the share that it and all values worse supplied ask for, in parts of
+    FULL_CLAIM. So a small source that runs dry costs little, and the part changes as slowly as
+    the supply does.
     """
     supply = np.divide(has, share, out=np.ones_like(share), where=share > 0)
     order = np.argsort(supply, kind="stable")
-    asked = np.zeros_like(share)
-    asked[order] = np.cumsum(share[order])
-    scarce = (supply < LEAST_PART) | (supply < SCARCE) & (asked <= SCARCE_SHARE)
-    out = np.where(scarce, np.minimum(share, has / part), share)
-    takers = ~scarce & (np.abs(share - has) > 1e-9)
-    takers = takers if takers.any() else ~scarce
-    out[takers] *= 1 + (share.sum() - out.sum()) / out[takers].sum()
+    claim = np.minimum(np.cumsum(share[order]) / FULL_CLAIM, 1)
+    return float(np.clip(1 - claim * (1 - supply[order]), LEAST_PART, 1).min())
+
+
+def supplied_shares(share: np.ndarray, has: np.ndarray, part: float) -> np.ndarray:
+    """The target shares that can be asked for when ``part`` of all tokens are kept. A value with
+    less than its target is kept whole, and the others with a target to reach divide what it
+    lacks in proportion to their shares."""
+    most, out = has / part, share.copy()
+    reaching = np.abs(share - has) > 1e-9
+    for _ in range(len(share)):
+        out = np.minimum(out, most)
+        lack = share.sum() - out.sum()
+        takers = (out < most) & reaching
+        takers = takers if takers.any() else out < most
+        if lack < 1e-9 or not out[takers].sum():
+            break
+        out[takers] *= 1 + lack / out[takers].sum()
     return out
 
 
@@ -139,15 +150,14 @@ def rake(tokens: np.ndarray, shares: list[np.ndarray], *, tolerance: float = 0.0
     shares along each axis.
 
     As many tokens are kept as the targets allow without taking a document twice: totals
-    are tried from all tokens downwards. Scarce values are kept whole and do not lower the
-    total. Where no total meets the targets, because they contradict one another or ask for
+    are tried from ``part_to_keep`` downwards. Where no total meets the targets, because they contradict one another or ask for
     combinations that the table lacks, the largest total is used that comes about as near
     as any other: a smaller one must bring the shares closer by more than 0.01.
     """
     axes = range(tokens.ndim)
     has = [tokens.sum(axis=tuple(i for i in axes if i != axis)) / tokens.sum() for axis in axes]
     fits = []
-    for part in np.linspace(1, LEAST_PART, 39):
+    for part in np.linspace(min(map(part_to_keep, shares, has)), LEAST_PART, 39):
         wanted = [supplied_shares(share, h, part) for share, h in zip(shares, has)]
         kept, worst = fit_margins(tokens, wanted, part * tokens.sum(), rounds)
         fits.append((worst, kept))
