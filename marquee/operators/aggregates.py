@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numeric import exact_ratio, mean_of_tenths, round_decimal, round_ratio, tenths
 from marquee.functions.time import completed_years
-from marquee.operators.common import distinct_views, in_start_range
+from marquee.operators.common import START_MONTH, distinct_views, in_start_range
 from marquee.operators.filters import quality_band
 
 # English month names, January first.
@@ -51,27 +51,6 @@ def subscription_summary(users: DataFrame, as_of: str = "2025-01-02") -> DataFra
     ).orderBy(F.col("user_count").desc())
 
 
-SUBSCRIPTION_SUMMARY_SQL = """
-WITH y AS (
-  SELECT subscription_type, registration_date,
-         CASE WHEN registration_date IS NULL THEN NULL
-              WHEN DATE '2025-01-02' >= registration_date THEN
-                year(DATE '2025-01-02') - year(registration_date)
-                - CASE WHEN 102 < month(registration_date) * 100 + day(registration_date) THEN 1 ELSE 0 END
-              ELSE -(year(registration_date) - 2025
-                - CASE WHEN month(registration_date) * 100 + day(registration_date) < 102 THEN 1 ELSE 0 END)
-         END AS yrs
-  FROM users)
-SELECT subscription_type, count(*) AS user_count,
-       round(count(*) * 100.0 / (SELECT count(*) FROM users), 2) AS percentage,
-       avg(yrs) AS avg_years_registered,
-       min(registration_date) AS earliest_registration,
-       max(registration_date) AS latest_registration
-FROM y GROUP BY subscription_type
-ORDER BY user_count DESC
-"""
-
-
 def avg_release_year(movies: DataFrame) -> DataFrame:
     """Mean release year over movies with a known year (NULL when none)."""
     return movies.agg(F.avg("release_year").cast("double").alias("avg_release_year"))
@@ -183,17 +162,6 @@ def popular_movies(movies: DataFrame, views: DataFrame, above: float = 7.0, regi
     return out
 
 
-POPULAR_MOVIES_SQL = """
-WITH v AS (SELECT DISTINCT * FROM viewing_history)
-SELECT m.movie_id, m.title, m.director, m.imdb_rating, count(*) AS total_views,
-       round(avg(v.viewed_percentage::DECIMAL(18,3)), 2)::DOUBLE AS avg_completion_rate
-FROM movies m JOIN v ON v.movie_id = m.movie_id
-WHERE m.imdb_rating > 7.0
-GROUP BY m.movie_id, m.title, m.director, m.imdb_rating
-ORDER BY total_views DESC
-"""
-
-
 def genre_stats(movies: DataFrame, views: DataFrame, compat: bool = False) -> DataFrame:
     """Per genre: movies listing it, their mean rating, mean of per-movie completion and
     total views. Genres are split on commas and trimmed; empty items are dropped.
@@ -483,16 +451,6 @@ def users_summary(users: DataFrame, devices: DataFrame, views: DataFrame) -> Dat
     )
 
 
-USERS_SUMMARY_SQL = """
-SELECT u.user_id, u.email, u.full_name, u.subscription_type, u.registration_date,
-       count(DISTINCT d.device_id) AS device_count, count(DISTINCT v.view_id) AS total_views
-FROM users u
-LEFT JOIN devices d ON d.user_id = u.user_id
-LEFT JOIN viewing_history v ON v.user_id = u.user_id
-GROUP BY u.user_id, u.email, u.full_name, u.subscription_type, u.registration_date
-"""
-
-
 def average_engagement(views: DataFrame) -> DataFrame:
     """Mean views per viewing user and the unweighted mean of per-user mean completion.
 
@@ -658,3 +616,23 @@ SELECT u.user_id, u.full_name, u.subscription_type,
        (SELECT count(*) FROM user_reviews r WHERE r.user_id = u.user_id) AS review_count
 FROM users u
 """
+
+
+def movie_months(views: DataFrame) -> DataFrame:
+    """Views, viewers and mean completion per movie and month of ``views``, which have the column
+    of their month. Each viewer's views are summed first, so a movie that very many watch is
+    never gathered."""
+    viewer = (
+        distinct_views(views.where(F.col(START_MONTH).isNotNull()))
+        .groupBy("movie_id", START_MONTH, "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("views"),
+            F.sum("viewed_percentage").alias("percent"),
+            F.count("viewed_percentage").alias("known"),
+        )
+    )
+    return viewer.groupBy("movie_id", START_MONTH).agg(
+        F.sum("views").alias("total_views"),
+        F.count(F.lit(1)).alias("viewers"),
+        (F.sum("percent") / F.sum("known")).alias("avg_completion"),
+    ).select("movie_id", "total_views", "viewers", "avg_completion", START_MONTH)

@@ -65,6 +65,23 @@ def insert_rows(
     return existing.unionByName(judged.where(F.col(REFUSED).isNull()).drop(REFUSED)), judged.where(F.col(REFUSED).isNotNull())
 
 
+def insert_views(db: dict[str, DataFrame], batch: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Check a batch of new views against the constraints, and number those that may be added.
+
+    ``batch`` has the ids of its source in ``view_id``; its ``created_at`` becomes the ``as_of``
+    time. Returns the rows as they go into the table, with ``source_view_id`` and the reason of
+    refusal in ``refused_for``. Accepted views get ids after the highest in ``db``, in the order of
+    start_time and source id, without gaps; refused ones have none.
+    """
+    table = "viewing_history"
+    rows = conform(batch.drop("created_at"), table, declared_defaults(table, as_of))
+    judged = judge_rows(rows, table, db, as_of).withColumnRenamed("view_id", "source_view_id").checkpoint()
+    accepted = judged.where(F.col(REFUSED).isNull())
+    accepted = assign_keys(accepted, ["start_time", "source_view_id"], "view_id", max_key(db[table], "view_id"))
+    refused = judged.where(F.col(REFUSED).isNotNull()).withColumn("view_id", F.lit(None).cast("long"))
+    return accepted.unionByName(refused)
+
+
 # ---------------------------------------------------------------- viewing history
 
 def set_to_user_average(views: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,37 +163,49 @@ FROM v WHERE created_at >= TIMESTAMP '2024-12-01 00:00:00'
 
 # ---------------------------------------------------------------- cascading deletes
 
-def delete_rows(db: dict[str, DataFrame], table: str, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete ``doomed`` rows of ``table`` and, following every cascading reference,
-    the rows of dependent tables that point at deleted rows.
+GONE = "gone"
 
-    Returns (the new tables, one row (table_name, key_value) per removed key). Rows that
-    refer to parents which never existed stay. Each child's rows are marked in one pass over
-    the child, by joins with the removed parent keys.
+
+def mark_deleted(db: dict[str, DataFrame], table: str, doomed: DataFrame) -> dict[str, DataFrame]:
+    """``table`` and the tables that refer to it, each with the column ``gone``: TRUE for the
+    ``doomed`` rows and, following every cascading reference, for rows that point at deleted ones.
+
+    Rows that refer to parents which never existed stay. Each table's rows are marked in one
+    pass, by joins with the removed parent keys, so a caller that writes the result once has
+    both the new table and what was removed.
     """
     pk = PRIMARY_KEYS[table]
     order = load_order(dependants({table}) & set(db))
     # Keys that other tables refer to are written down once, not found again for each table.
     removed_keys = {table: doomed.select(pk).distinct().checkpoint()}
-    new_db = dict(db)
-    new_db[table] = db[table].join(broadcast_if_small(removed_keys[table]), pk, "left_anti")
-    for child in order:
-        marked = db[child].withColumn("_gone", F.lit(False))
-        for col, parent in [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child and parent in removed_keys]:
+    marked = {}
+    for child in [table, *order]:
+        references = [(col, parent) for c, col, parent, _ in FOREIGN_KEYS if c == child and parent in removed_keys]
+        rows = db[child].withColumn(GONE, F.lit(False))
+        for col, parent in references if child != table else [(pk, table)]:
             gone = removed_keys[parent].select(F.col(PRIMARY_KEYS[parent]).alias(col), F.lit(True).alias("_hit"))
-            marked = marked.join(broadcast_if_small(gone), col, "left")
-            marked = marked.withColumn("_gone", F.col("_gone") | F.col("_hit").isNotNull()).drop("_hit")
-        new_db[child] = marked.where("NOT _gone").select(*db[child].columns)
-        keys = marked.where("_gone").select(PRIMARY_KEYS[child]).distinct()
-        removed_keys[child] = keys.checkpoint() if dependants({child}) & set(order) else keys
-    report = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            keys.select(F.lit(t).alias("table_name"), F.col(PRIMARY_KEYS[t]).cast("long").alias("key_value"))
-            for t, keys in removed_keys.items()
-        ],
-    )
-    return new_db, report
+            rows = rows.join(broadcast_if_small(gone), col, "left")
+            rows = rows.withColumn(GONE, F.col(GONE) | F.col("_hit").isNotNull()).drop("_hit")
+        marked[child] = rows.select(*db[child].columns, GONE)
+        if child != table and dependants({child}) & set(order):
+            removed_keys[child] = rows.where(GONE).select(PRIMARY_KEYS[child]).distinct().checkpoint()
+    return marked
+
+
+def removed_rows(marked: dict[str, DataFrame]) -> DataFrame:
+    """One row (table_name, key_value) per removed key of tables with the column ``gone``."""
+    keys = [
+        rows.where(GONE).select(F.lit(t).alias("table_name"), F.col(PRIMARY_KEYS[t]).cast("long").alias("key_value")).distinct()
+        for t, rows in marked.items()
+    ]
+    return reduce(DataFrame.unionByName, keys)
+
+
+def delete_rows(db: dict[str, DataFrame], table: str, doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete ``doomed`` rows of ``table`` with all rows that point at deleted ones, as
+    ``mark_deleted`` finds them. Returns (the new tables, one row per removed key)."""
+    marked = mark_deleted(db, table, doomed)
+    return {**db, **{t: rows.where(f"NOT {GONE}").drop(GONE) for t, rows in marked.items()}}, removed_rows(marked)
 
 
 def delete_where(db: dict[str, DataFrame], table: str, cond: Column) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -184,11 +213,14 @@ def delete_where(db: dict[str, DataFrame], table: str, cond: Column) -> tuple[di
     return delete_rows(db, table, db[table].where(F.coalesce(cond, F.lit(False))))
 
 
+def unrated_movies(db: dict[str, DataFrame]) -> DataFrame:
+    """Movies rated 0 or unrated."""
+    return db["movies"].where((F.col("imdb_rating") == 0) | F.col("imdb_rating").isNull())
+
+
 def delete_unrated_movies(db: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete movies rated 0 or unrated, with their views and reviews."""
-    cond = (F.col("imdb_rating") == 0) | F.col("imdb_rating").isNull()
-    sub = {t: db[t] for t in ("movies", "viewing_history", "user_reviews")}
-    return delete_where(sub, "movies", cond)
+    return delete_rows({t: db[t] for t in ("movies", "viewing_history", "user_reviews")}, "movies", unrated_movies(db))
 
 
 DELETE_UNRATED_MOVIES_SQL = """
@@ -199,12 +231,16 @@ UNION SELECT 'user_reviews', review_id FROM user_reviews WHERE movie_id IN (SELE
 """
 
 
+def inactive_users(db: dict[str, DataFrame]) -> DataFrame:
+    """Users without an active device."""
+    active = db["devices"].where(F.col("is_active") == F.lit(True)).select("user_id")
+    return db["users"].join(active, "user_id", "left_anti")
+
+
 def purge_inactive_users(db: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete users without an active device, with their devices, payment methods,
     reviews, and every view by them or on one of their devices."""
-    active = db["devices"].where(F.col("is_active") == F.lit(True)).select("user_id")
-    doomed = db["users"].join(active, "user_id", "left_anti")
-    return delete_rows(db, "users", doomed)
+    return delete_rows(db, "users", inactive_users(db))
 
 
 PURGE_INACTIVE_USERS_SQL = """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.tables import START_MONTH
+
 # Largest estimated size of a side that may be broadcast to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -21,10 +23,6 @@ def distinct_views(views: DataFrame, *cols: str) -> DataFrame:
     return out.select(*cols) if cols else out
 
 
-# Partition column of a stored views table: the first day of the month of start_time.
-START_MONTH = "start_month"
-
-
 def with_start_month(views: DataFrame) -> DataFrame:
     """Add the month partition column used when a views table is written."""
     return views.withColumn(START_MONTH, F.trunc(F.to_date("start_time"), "month"))

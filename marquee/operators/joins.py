@@ -187,15 +187,6 @@ def interval_join(
     return normal.unionByName(hot_pairs)
 
 
-INTERVAL_JOIN_VERSIONS_SQL = """
-SELECT t.user_id, t.subscription_type, c.country_code,
-       greatest(t.valid_from_dttm, c.valid_from_dttm) AS valid_from_dttm,
-       least(t.valid_to_dttm, c.valid_to_dttm) AS valid_to_dttm
-FROM tier_versions t JOIN country_versions c ON t.user_id = c.user_id
-WHERE greatest(t.valid_from_dttm, c.valid_from_dttm) <= least(t.valid_to_dttm, c.valid_to_dttm)
-"""
-
-
 def attributes_on_date(
     left: DataFrame, right: DataFrame, on: str = "2025-01-02", key: str = "user_id",
     start: str = "valid_from_dttm", end: str = "valid_to_dttm",

@@ -16,12 +16,13 @@ from marquee.operators import documents as N
 from marquee.operators import integrity as C
 from marquee.operators.common import START_MONTH, with_start_month
 from marquee.operators.ranking import dedup_views as _dedup
-from marquee.plans.storage import append_new_keys, publish, write_table
+from marquee.plans.storage import append_new_keys, append_rows, publish, split_months, write_manifest, write_table
 from marquee.schema import CHECKED_TABLES, SCHEMAS
 from marquee.sources import catalog_feed, files, reload
-from marquee.tables import load, new_run_dir, path_exists, read_table, work_root
+from marquee.tables import load, new_run_dir, path_exists, read_parts, read_table, table_parts, work_root
 
 AS_OF = "2025-01-02 00:00:00"
+ARCHIVE = "viewing_history_archive"
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,20 +37,27 @@ def dedup_views(spark, data_dir):
     return spark.read.parquet(out["viewing_history"]).select(*SCHEMAS["viewing_history"].fieldNames())
 
 
-def archive_views(spark, data_dir, start="2024-04-01 00:00:00", end="2024-05-01 00:00:00", archive_dir: str | None = None):
-    """Move a month of views to the archive: new archive rows are appended to the
-    archive (an existing one continues its ids) and the remaining history is written."""
-    views = _t(spark, data_dir, "viewing_history")
-    archive = spark.read.parquet(archive_dir) if archive_dir and path_exists(spark, archive_dir) else None
-    rows, remaining = M.archive_views(views, archive, start, end, AS_OF)
+def archive_views(spark, data_dir, start="2024-04-01 00:00:00", end="2024-05-01 00:00:00"):
+    """Move the views of a time range to the archive and return the new archive rows.
+
+    They are added to the archive of ``data_dir``, if it has one, and continue its ids. Where the
+    views are stored by month, only the months of the range are read and written again; others
+    are taken over."""
     run = new_run_dir(spark, "archive_views")
-    tables = {"viewing_history_archive_rows": rows, "viewing_history": remaining}
-    if archive is not None:
-        tables["viewing_history_archive"] = archive.unionByName(rows)
-    else:
-        tables["viewing_history_archive"] = rows
-    out = publish(spark, run, tables)
-    return spark.read.parquet(out["viewing_history_archive_rows"])
+    return publish_archived(spark, data_dir, run, start, end, AS_OF)
+
+
+def publish_archived(spark, data_dir, run, start, end, as_of):
+    touched, others = split_months(spark, table_parts(spark, data_dir, "viewing_history"), start, end)
+    parts = table_parts(spark, data_dir, ARCHIVE)
+    parts = parts if path_exists(spark, parts[0]) else []
+    archive = read_parts(spark, ARCHIVE, parts) if parts else None
+    rows, remaining = M.archive_views(read_parts(spark, "viewing_history", touched), archive, start, end, as_of)
+    out = publish(
+        spark, run, {"viewing_history": with_start_month(remaining), ARCHIVE: rows},
+        {"viewing_history": [START_MONTH]}, kept={"viewing_history": others, ARCHIVE: parts}, base=data_dir,
+    )
+    return spark.read.parquet(out[ARCHIVE])
 
 
 def subscription_log_dir(spark: SparkSession, data_dir: str) -> str:
@@ -96,7 +104,7 @@ def register_signups(spark, data_dir):
     run = new_run_dir(spark, "register_signups")
     out = publish(spark, run, {"accepted_signups": accepted, "rejected_signups": rejected})
     acc = spark.read.parquet(out["accepted_signups"])
-    publish(spark, f"{run}/users", {"users": db["users"].unionByName(M.new_user_rows(acc))})
+    append_rows(spark, data_dir, f"{run}/users", {"users": M.new_user_rows(acc)})
     return acc
 
 
@@ -111,10 +119,8 @@ def catalog_ingest(spark, data_dir):
     new_movies = ingested.select(*[c for c in SCHEMAS["movies"].fieldNames() if c != "created_at"]).withColumn(
         "created_at", F.to_timestamp_ntz(F.lit(AS_OF))
     )
-    publish(spark, f"{run}/catalog", {
-        "movies": db["movies"].unionByName(new_movies),
-        "source_keys": ingested.select("source_key", "movie_id"),
-    })
+    source_keys = ingested.select("source_key", "movie_id")
+    append_rows(spark, data_dir, f"{run}/catalog", {"movies": new_movies}, source_keys=source_keys)
     return ingested
 
 
@@ -158,10 +164,7 @@ def grant_cards(spark, data_dir):
     db = load(spark, data_dir, "users", "viewing_history", "payment_methods")
     rows = M.grant_cards(db["users"], db["viewing_history"], db["payment_methods"], AS_OF)
     run = new_run_dir(spark, "grant_cards")
-    out = publish(spark, run, {"new_payment_methods": rows})
-    new_rows = spark.read.parquet(out["new_payment_methods"])
-    publish(spark, f"{run}/tables", {"payment_methods": db["payment_methods"].unionByName(new_rows)})
-    return new_rows
+    return spark.read.parquet(append_rows(spark, data_dir, run, {"payment_methods": rows})["payment_methods"])
 
 
 def update_user_tier(spark, data_dir, user_id: int = 1, tier: str = "premium"):
@@ -179,18 +182,29 @@ def set_to_user_average(spark, data_dir):
     return spark.read.parquet(out["changes"])
 
 
+def publish_deleted(spark, data_dir, run, marked):
+    """Write tables with marked rows once, removed rows apart from those that stay. The new
+    version has the latter; returns one row per removed key."""
+    stay, written = {}, {}
+    for name, rows in marked.items():
+        path = f"{run}/{name}"
+        rows.write.partitionBy(M.GONE).parquet(path)
+        stay[name] = [p for p in [f"{path}/{M.GONE}=false"] if path_exists(spark, p)]
+        written[name] = spark.read.schema(rows.schema).parquet(path)
+    write_manifest(spark, run, stay, data_dir)
+    return M.removed_rows(written)
+
+
 def delete_unrated_movies(spark, data_dir):
     db = load(spark, data_dir, "movies", "viewing_history", "user_reviews")
-    new_db, removed = M.delete_unrated_movies(db)
-    out = publish(spark, new_run_dir(spark, "delete_unrated_movies"), {**new_db, "removed": removed})
-    return spark.read.parquet(out["removed"])
+    marked = M.mark_deleted(db, "movies", M.unrated_movies(db))
+    return publish_deleted(spark, data_dir, new_run_dir(spark, "delete_unrated_movies"), marked)
 
 
 def purge_inactive_users(spark, data_dir):
     db = load(spark, data_dir, "users", "devices", "payment_methods", "viewing_history", "user_reviews")
-    new_db, removed = M.purge_inactive_users(db)
-    out = publish(spark, new_run_dir(spark, "purge_inactive_users"), {**new_db, "removed": removed})
-    return spark.read.parquet(out["removed"])
+    marked = M.mark_deleted(db, "users", M.inactive_users(db))
+    return publish_deleted(spark, data_dir, new_run_dir(spark, "purge_inactive_users"), marked)
 
 
 def json_set(spark, data_dir):
@@ -226,7 +240,4 @@ def sample_review_pairs(spark, data_dir, seed: int = 42):
     db = load(spark, data_dir, "users", "movies", "user_reviews")
     rows = M.sample_review_pairs(db["users"], db["movies"], db["user_reviews"], 0.1, 50, seed, AS_OF)
     run = new_run_dir(spark, "sample_review_pairs")
-    out = publish(spark, run, {"new_reviews": rows})
-    new_rows = spark.read.parquet(out["new_reviews"])
-    publish(spark, f"{run}/tables", {"user_reviews": db["user_reviews"].unionByName(new_rows)})
-    return new_rows
+    return spark.read.parquet(append_rows(spark, data_dir, run, {"user_reviews": rows})["user_reviews"])

@@ -25,18 +25,17 @@ from marquee.operators import changes as M
 from marquee.operators import integrity as C
 from marquee.operators.common import START_MONTH, with_start_month
 from marquee.operators.ranking import dedup_views
-from marquee.plans.storage import publish
+from marquee.plans.maintenance import publish_archived
+from marquee.plans.storage import append_rows, publish, published
 from marquee.schema import CHECKED_TABLES, SCHEMAS
 from marquee.sources import catalog_feed
-from marquee.tables import load, new_run_dir
+from marquee.tables import load, new_run_dir, read_table
 
 AS_OF = "2025-01-02 00:00:00"
 
 
-def _step(
-    spark: SparkSession, run: str, name: str, tables: dict[str, DataFrame], partition_by: dict | None = None
-) -> dict[str, DataFrame]:
-    paths = publish(spark, f"{run}/{name}", tables, partition_by)
+def _step(spark: SparkSession, run: str, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    paths = publish(spark, f"{run}/{name}", tables)
     return {t: spark.read.parquet(p) for t, p in paths.items()}
 
 
@@ -53,33 +52,27 @@ def nightly_refresh(
     ingested, feed_rejects = catalog_feed.catalog_ingest(db["catalog_raw"], db["movies"])
     accepted, signup_rejects = M.register_signups(db["users"], db["signups"], as_of)
     new_movies = ingested.select(*[c for c in SCHEMAS["movies"].fieldNames() if c != "created_at"]).withColumn("created_at", ts)
-    loaded = _step(spark, run, "load", {
-        "movies": db["movies"].unionByName(new_movies),
-        "users": db["users"].unionByName(M.new_user_rows(accepted)),
-        "rejected_feed_rows": feed_rejects,
-        "rejected_signups": signup_rejects,
-    })
-    written["load"] = loaded
+    append_rows(
+        spark, data_dir, f"{run}/load", {"movies": new_movies, "users": M.new_user_rows(accepted)},
+        rejected_feed_rows=feed_rejects, rejected_signups=signup_rejects,
+    )
+    loaded = written["load"] = published(spark, f"{run}/load")
     tables = {**db, "movies": loaded["movies"], "users": loaded["users"]}
 
     written["integrity"] = _step(spark, run, "integrity", {
         "violations": C.integrity_report({t: tables[t] for t in CHECKED_TABLES}, as_of)
     })
 
-    # Written once: the archive, the remaining history and the devices all read it.
-    clean = publish(
-        spark, f"{run}/clean_views", {"viewing_history": with_start_month(dedup_views(tables["viewing_history"]))},
+    # Written once, by month; the archive then takes its month out and leaves the others.
+    cleaned = f"{run}/clean_views"
+    publish(
+        spark, cleaned, {"viewing_history": with_start_month(dedup_views(tables["viewing_history"]))},
         {"viewing_history": [START_MONTH]},
     )
-    clean = spark.read.parquet(clean["viewing_history"])
-    archived, remaining = M.archive_views(clean, None, archive_start, archive_end, as_of)
-    views_step = _step(
-        spark, run, "views",
-        {"viewing_history": with_start_month(remaining), "viewing_history_archive": with_start_month(archived)},
-        {"viewing_history": [START_MONTH], "viewing_history_archive": [START_MONTH]},
-    )
-    written["views"] = views_step
-    tables["viewing_history"] = views_step["viewing_history"]
+    clean = read_table(spark, cleaned, "viewing_history")
+    publish_archived(spark, cleaned, f"{run}/views", archive_start, archive_end, as_of)
+    written["views"] = published(spark, f"{run}/views")
+    tables["viewing_history"] = written["views"]["viewing_history"]
 
     log, users, change_rejects = M.apply_subscription_changes(tables["users"], db["subscription_changes"])
     tiers = _step(spark, run, "tiers", {"users": users, "subscription_log": log, "rejected_changes": change_rejects})

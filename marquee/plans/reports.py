@@ -14,6 +14,7 @@ from marquee.operators import integrity as C
 from marquee.operators import joins as J
 from marquee.operators import ranking as T
 from marquee.operators import recursive as R
+from marquee.operators import similarity
 from marquee.operators.changes import renumber_new_views as _renumber
 from marquee.schema import ALL_TABLES, CHECKED_TABLES
 from marquee.sources import catalog_feed, reload
@@ -28,6 +29,10 @@ def concurrent_devices(spark, data_dir):
     return accounts.concurrent_devices(_t(spark, data_dir, "viewing_history"))
 
 
+def similar_movies(spark, data_dir):
+    return similarity.similar_movies(_t(spark, data_dir, "movies"), _t(spark, data_dir, "viewing_history"))
+
+
 # filters and projections
 def users_registered_after(spark, data_dir):
     return Fl.users_registered_after(_t(spark, data_dir, "users"))

@@ -6,25 +6,62 @@ Parquet, one file or folder per table, named ``<table>.parquet`` under a base fo
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schema import SCHEMAS
 
+MANIFEST = "_MANIFEST.json"
+
+# Partition column of a stored views table: the first day of the month of start_time.
+START_MONTH = "start_month"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (columns bound by name, in declared
+def month_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that is stored by month, one each; else just ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.isFile(p):
+        return [path]
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return [f"{path}/{name}" for name in sorted(names) if name.startswith(f"{START_MONTH}=")] or [path]
+
+
+def manifest(spark: SparkSession, base_dir: str) -> dict | None:
+    """What a published version consists of: the folders of its tables, and the base folder for
+    tables that it leaves as they were. None for a plain folder of tables."""
+    path = f"{base_dir.rstrip('/')}/{MANIFEST}"
+    return json.loads(read_text_file(spark, path)) if path_exists(spark, path) else None
+
+
+def table_parts(spark: SparkSession, base_dir: str, name: str) -> list[str]:
+    """The files and folders that together hold a table of a folder or published version."""
+    version = manifest(spark, base_dir)
+    if version is None:
+        return [table_path(base_dir, name)]
+    if name in version["tables"]:
+        return version["tables"][name]
+    return table_parts(spark, version["base"], name) if version["base"] else [table_path(base_dir, name)]
+
+
+def read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
+    """A table from its parts, with its declared schema (columns bound by name, in declared
     order). Declaring the schema skips the footer-reading job that inference needs and
     fails a read whose stored types disagree with the declaration."""
     schema = SCHEMAS.get(name)
     if schema is None:
-        return spark.read.parquet(table_path(base_dir, name))
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+        return spark.read.parquet(*parts)
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table of a folder or of a published version of the tables."""
+    return read_parts(spark, name, table_parts(spark, base_dir, name))
 
 
 def load(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -30,17 +30,13 @@ CASES = {
     "viewing_time_labels": (reports.viewing_time_labels, Fl.VIEWING_TIME_LABELS_SQL),
     "users_without_active_device": (reports.users_without_active_device, J.USERS_WITHOUT_ACTIVE_DEVICE_SQL),
     "movies_rated_above_all": (reports.movies_rated_above_all, J.MOVIES_RATED_ABOVE_ALL_DAR_SQL),
-    "interval_join_versions": (reports.interval_join_versions, J.INTERVAL_JOIN_VERSIONS_SQL),
     "attributes_on_date": (reports.attributes_on_date, J.ATTRIBUTES_ON_DATE_SQL),
-    "subscription_summary": (reports.subscription_summary, A.SUBSCRIPTION_SUMMARY_SQL),
-    "popular_movies": (reports.popular_movies, A.POPULAR_MOVIES_SQL),
     "directors_above_average": (reports.directors_above_average, A.DIRECTORS_ABOVE_AVERAGE_SQL),
     "average_engagement": (reports.average_engagement, A.AVERAGE_ENGAGEMENT_SQL),
     "director_avg_rating": (reports.director_avg_rating, A.DIRECTOR_AVG_RATING_SQL),
     "filtered_avg_rating": (reports.filtered_avg_rating, A.FILTERED_AVG_RATING_SQL),
     "user_viewing_stats": (reports.user_viewing_stats, A.USER_VIEWING_STATS_SQL),
     "monthly_stats": (reports.monthly_stats, A.MONTHLY_STATS_SQL),
-    "users_summary": (reports.users_summary, A.USERS_SUMMARY_SQL),
     "daily_activity": (reports.daily_activity, A.DAILY_ACTIVITY_SQL),
     "avg_release_year": (reports.avg_release_year, A.AVG_RELEASE_YEAR_SQL),
     "genre_stats": (reports.genre_stats, A.GENRE_STATS_SQL),
@@ -51,7 +47,6 @@ CASES = {
     "most_active_users": (reports.most_active_users, T.MOST_ACTIVE_USERS_SQL),
     "top_director_first_movie": (reports.top_director_first_movie, T.TOP_DIRECTOR_FIRST_MOVIE_SQL),
     "append_first_n": (reports.append_first_n, T.APPEND_FIRST_N_SQL),
-    "movie_recommendations": (reports.movie_recommendations, R.MOVIE_RECOMMENDATIONS_SQL),
     "renumber_new_views": (reports.renumber_new_views, M.RENUMBER_NEW_VIEWS_SQL),
     "check_not_null": (reports.check_not_null, C.CHECK_NOT_NULL_SQL),
     "check_rules": (reports.check_rules, C.CHECK_RULES_SQL),

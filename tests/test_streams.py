@@ -81,6 +81,18 @@ def test_subscription_log_stream_across_batches(spark, tmp_path, sf_tiny):
     assert sorted(rows(subscription_log.read_log(spark, out))) == want
 
 
+def test_late_changes_correct_the_log(spark, tmp_path, sf_tiny):
+    """Requests dealt out over files at random, so that most come late."""
+    users = read_table(spark, sf_tiny, "users")
+    changes = read_table(spark, sf_tiny, "subscription_changes")
+    frames = [changes.where(F.pmod(F.xxhash64("change_id"), F.lit(4)) == b) for b in range(4)]
+    flat = _flatten(spark, tmp_path, frames, "changes")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    subscription_log.run_subscription_log_stream(spark, flat, users, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    log, _, _ = M.apply_subscription_changes(users, changes)
+    assert sorted(rows(subscription_log.read_log(spark, out))) == sorted(rows(log))
+
+
 def test_dedup_stream_with_snapshots_matches_batch(spark, tmp_path, sf_tiny):
     views = read_table(spark, sf_tiny, "viewing_history")
     frames = [views.where(F.pmod("view_id", F.lit(2)) == b) for b in (1, 0)]
