@@ -10,16 +10,18 @@ item's order, or fewer of them (a paraphrase) together with the item's answer.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, mixed, summed, text_runs, word_codes
+from marquee.llm.common import free_name, mixed, stored, summed, text_runs, word_codes
+from marquee.operators.common import broadcast_if_small
 
 BUCKETS = 2048  # columns of the TF-IDF matrix: hash buckets of words
 RANK = 64
@@ -29,6 +31,9 @@ NEAR = 0.3  # least cosine of a candidate; paraphrases with 60% of an item's wor
 COPIED = 0.8  # share of an item's words, in order, that is contamination by itself
 PARAPHRASED = 0.6  # ... that is together with the item's answer
 ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched for in several passes
+SPACE = re.compile(r"\s")
+PIECE = 500_000  # characters of a text that are searched at a time
+PAIRS = 2_000_000  # windows and items compared at a time
 
 
 def buckets(hashes: np.ndarray) -> np.ndarray:
@@ -160,24 +165,36 @@ def near_windows(texts: list[str], space: np.ndarray, groups: list) -> Iterator[
     owner = np.repeat(np.arange(len(texts)), size)
     end = np.repeat(start // BLOCK + size, size)
     for width, vectors, words, items in groups:
-        at = np.arange(0, len(owner), max(1, width // 3))
-        windows = before[np.minimum(at + width, end[at])] - before[at]
-        length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
-        cosine = windows @ vectors.T
-        cosine /= np.maximum(length, 1e-12)[:, None]
-        i, j = np.nonzero(cosine >= NEAR)
         margin = width // 2 + 1
-        text = owner[at]
-        low = np.maximum(start[text], (at - margin) * BLOCK)
-        high = np.minimum(start[text] + number[text], (at + width + margin) * BLOCK)
-        close, i_close = np.unique(i, return_inverse=True)
         length = (width + 2 * margin) * BLOCK
         filled = np.lib.stride_tricks.sliding_window_view(np.r_[column, np.full(length, BUCKETS, np.int16)], length)
-        around = filled[low[close]]
-        around[np.arange(length) >= (high - low)[close, None]] = BUCKETS
-        enough = enough_in_common(around, i_close, words, j)
-        for i, j in zip(i[enough], j[enough]):
-            yield text[i], items[j], float(cosine[i, j]), hashes[low[i] : high[i]]
+        every = np.arange(0, len(owner), max(1, width // 3))
+        for at in np.array_split(every, 1 + len(every) * len(items) // PAIRS):
+            windows = before[np.minimum(at + width, end[at])] - before[at]
+            cosine = windows @ vectors.T
+            cosine /= np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-12)[:, None]
+            i, j = np.nonzero(cosine >= NEAR)
+            text = owner[at]
+            low = np.maximum(start[text], (at - margin) * BLOCK)
+            high = np.minimum(start[text] + number[text], (at + width + margin) * BLOCK)
+            close, i_close = np.unique(i, return_inverse=True)
+            around = filled[low[close]]
+            around[np.arange(length) >= (high - low)[close, None]] = BUCKETS
+            enough = enough_in_common(around, i_close, words, j)
+            for i, j in zip(i[enough], j[enough]):
+                yield text[i], items[j], float(cosine[i, j]), hashes[low[i] : high[i]]
+
+
+def pieces(text: str, overlap: int) -> Iterator[str]:
+    """A text in pieces of about PIECE characters. Each starts with the last ``overlap`` words of
+    the one before, so that every window lies whole in one of them."""
+    at, last = 0, ""
+    while at == 0 or at < len(text):
+        cut = SPACE.search(text, min(at + PIECE, len(text)))
+        end = cut.start() if cut else len(text)
+        piece = last + text[at:end]
+        yield piece
+        at, last = max(end, at + 1), " ".join(piece.rsplit(None, overlap)[-overlap:])
 
 
 def contaminated(item: Item, window: np.ndarray) -> float:
@@ -197,36 +214,53 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items (item_id, text) without words match nothing, nor do texts without words, NULL too.
     Repeated items are reported once for each id. A text has no limit in length or in
     leaks. If ``leaks`` exists, the new column gets underscores in front.
+
+    Every pass sends at most about ITEMS_AT_ONCE items to the tasks, and writes down the texts in
+    which it found some.
     """
     space = fit_space(documents)
     number = benchmark.count()
     passes = max(1, -(-number // ITEMS_AT_ONCE))
-    name = free_name(documents, "leaks")
-    found = F.array().cast("array<struct<item_id:long,share:double,cosine:double>>")
-    for i in range(passes):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).select("item_id", "text").collect()
-        items = [Item.of(r["item_id"], r["text"]) for r in rows if (r["text"] or "").strip()]
-        found = F.concat(found, leak_finder(items, space)(F.col("text")))
-    return documents.withColumn(name, found)
+    name, row = free_name(documents, "leaks"), free_name(documents, "row")
+
+    def finder(turn: int) -> Column:
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).select("item_id", "text")
+        return leak_finder([Item.of(r["item_id"], r["text"]) for r in part.collect() if (r["text"] or "").strip()], space)(F.col("text"))
+
+    if passes == 1:
+        return documents.withColumn(name, finder(0))
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "searched_texts")
+    found = None
+    for turn in range(passes):
+        hits = stored(rows.select(row, F.explode(finder(turn)).alias("leak")), "leaks")
+        found = hits if found is None else found.union(hits)
+    found = stored(found.groupBy(row).agg(F.collect_list("leak").alias(name)), "leaks")
+    return rows.join(broadcast_if_small(found), row, "left").select(
+        *documents.columns, F.coalesce(name, F.array().cast(found.schema[name].dataType)).alias(name)
+    )
 
 
 def leak_finder(items: list[Item], space: np.ndarray):
     groups = by_width(items, space)
+    overlap = max((BLOCK * 2 * (width + 2) for width, *_ in groups), default=1)
 
     @F.pandas_udf("array<struct<item_id:long,share:double,cosine:double>>")
     def leaks(texts: pd.Series) -> pd.Series:
         texts = texts.fillna("").tolist()
-        out: list[list[dict]] = []
-        for run in text_runs(texts):
-            best: dict[tuple[int, int | None], tuple[float, float]] = {}
-            for text, item, cosine, window in near_windows(texts[run], space, groups):
+        part, owner = [], []
+        for number, text in enumerate(texts):
+            found = list(pieces(text, overlap)) if len(text) > PIECE else [text]
+            part += found
+            owner += [number] * len(found)
+        best: dict[tuple[int, int | None], tuple[float, float]] = {}
+        for run in text_runs(part):
+            for text, item, cosine, window in near_windows(part[run], space, groups):
                 if (share := contaminated(item, window)) > 0:
-                    key = (text, item.item_id)
+                    key = (owner[run.start + text], item.item_id)
                     best[key] = max(best.get(key, (0.0, 0.0)), (share, cosine))
-            own: list[list[dict]] = [[] for _ in texts[run]]
-            for (text, item_id), (share, cosine) in best.items():
-                own[text].append({"item_id": item_id, "share": share, "cosine": cosine})
-            out += own
+        out: list[list[dict]] = [[] for _ in texts]
+        for (text, item_id), (share, cosine) in best.items():
+            out[text].append({"item_id": item_id, "share": share, "cosine": cosine})
         return pd.Series(out, dtype=object)
 
     return leaks

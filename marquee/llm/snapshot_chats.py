@@ -8,26 +8,28 @@ and goes; of equal conversations the lowest id stays. The rest is rendered as ch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.common import stored
+from marquee.operators.common import broadcast_if_small
+
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn: conv_id, position (from 1), role, text and ``prefix``, a 128-bit hash of all
-    turns up to it. The hash combines hashes of (position, role, text) by exclusive or, so
-    it grows turn by turn without gathering the conversation into one value."""
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = (
-        turns.select("conv_id", "turn", "role", "text")
-        .distinct()
-        .withColumn("position", F.row_number().over(in_order))
-    )
+    """Per turn: conv_id, position (from 1) and ``prefix``, a 128-bit hash of all turns up to it.
+
+    Turns are hashed before they move, so no text does. The hash combines hashes of (position,
+    role, text) by exclusive or, so it grows turn by turn without gathering the conversation.
+    """
+    parts = ("a", "b")
+    said = [F.xxhash64(F.lit(p), F.col("role").isNull(), "role", F.col("text").isNull(), "text").alias(p) for p in parts]
+    in_order = Window.partitionBy("conv_id").orderBy("turn", *parts)
+    placed = turns.select("conv_id", "turn", *said).distinct().withColumn("position", F.row_number().over(in_order))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = (F.lit("a"), F.lit("b"))
-    turn = [F.xxhash64(seed, "position", F.col("role").isNull(), "role", F.col("text").isNull(), "text") for seed in parts]
-    return placed.withColumn("prefix", F.struct(*(F.bit_xor(h).over(so_far) for h in turn)))
+    turn = [F.xxhash64(F.lit(p), "position", *parts) for p in parts]
+    return placed.select("conv_id", "position", F.struct(*(F.bit_xor(h).over(so_far) for h in turn)).alias("prefix"))
 
 
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
@@ -57,14 +59,17 @@ def render_chats(turns: DataFrame, template: str = TURN_TEMPLATE) -> DataFrame:
     conversation. Other columns are ignored; an empty table gives no rows. A conversation
     becomes one text, so it must fit into one task.
     """
-    kept = collapse_snapshots(turns).withColumnRenamed("conv_id", "kept_id")
-    line = F.format_string(template, F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    said = (
-        turns.select("conv_id", "turn", "role", "text")
-        .distinct()
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", line.alias("line")))).alias("said"))
-    )
-    return said.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id"))).select(
-        "conv_id", "n_turns", "copies", F.array_join(F.col("said.line"), "").alias("text")
+    kept = stored(collapse_snapshots(turns).withColumnRenamed("conv_id", "kept_id"), "kept_conversations")
+    said = F.struct("turn", "role", "text")
+    # Only now, and only of the conversations that stay, are texts moved.
+    chats = (
+        turns.select("conv_id", said.alias("said"))
+        .join(broadcast_if_small(kept), F.col("conv_id").eqNullSafe(F.col("kept_id")))
+        .groupBy("conv_id", "n_turns", "copies")
+        .agg(F.sort_array(F.collect_set("said")).alias("said"))
     )
+
+    def line(turn: Column) -> Column:
+        return F.format_string(template, F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit("")))
+
+    return chats.select("conv_id", "n_turns", "copies", F.array_join(F.transform("said", line), "").alias("text"))
