@@ -415,7 +415,6 @@ def test_ids_on_an_empty_table_start_at_one(spark):
     assert rows(M.grant_cards(users, views, empty), "payment_method_id", "user_id", "expiry_date") == [(1, 1, D(2027, 1, 2))]
 
 
-def test_recommendations_with_checkpointed_levels(spark, monkeypatch):
-    monkeypatch.setattr(R, "CHECKPOINT_PATHS", 0)
+def test_recommendations_with_checkpointed_levels(spark):
     movies = table(spark, "movies", [movie(i, "Dir", title=f"T{i}") for i in range(1, 5)])
     assert R.movie_recommendations(movies, spark.createDataFrame([(1,)], "movie_id bigint"), 3).count() == 16

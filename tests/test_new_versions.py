@@ -12,7 +12,7 @@ import pytest
 from conftest import rows, spark_bag
 from pyspark.sql import functions as F
 
-from marquee.operators import aggregates, similarity
+from marquee.operators import aggregates, recursive, similarity
 from marquee.operators.common import START_MONTH, with_start_month
 from marquee.operators.ranking import dedup_views
 from marquee.plans import loading, maintenance
@@ -155,3 +155,14 @@ def test_summaries_of_hand_built_rows(spark):
     assert popular == [(1, 2, 37.5), (3, 1, 10.0)]
     tiers = rows(aggregates.subscription_summary(users), "subscription_type", "user_count", "percentage", "avg_years_registered")
     assert [(t, n, float(p), y) for t, n, p, y in tiers] == [("basic", 2, 66.67, 1.5), (None, 1, 33.33, None)]
+
+
+def test_paths_are_counted_exactly(spark):
+    titles = ["A", "A", "A", "B", "B", "C", "D", None, "E"]
+    movies = spark.createDataFrame([(i, t, "x" if i < 8 else "y") for i, t in enumerate(titles)], "movie_id long, title string, director string")
+    for seeds, depth in (([0], 3), ([0, 3, 7], 2), ([5, 8], 4), ([7], 1), ([], 2)):
+        table = spark.createDataFrame([(s,) for s in seeds], "movie_id long")
+        paths = recursive.movie_recommendations(movies, table, depth).count()
+        seed_rows = movies.join(table, "movie_id")
+        candidates = movies.selectExpr("movie_id AS _next_id", "title AS _next_title", "director")
+        assert recursive.count_paths(seed_rows, candidates, depth) == paths
