@@ -40,6 +40,7 @@ NEAR = 8  # words on either side of a value whose disclosure is judged
 MIN_CONTEXTS = 3  # different surroundings in which a word must meet the value
 
 SECRET = re.compile(r"(?=(?:[A-Za-z_+/=-]*[0-9]){3})(?=(?:[^A-Za-z]*[A-Za-z]){3})[A-Za-z0-9_+/=-]{16,}")
+LONG = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
 BEFORE = 3  # words before a random string that can tell what it is
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -114,7 +115,7 @@ def values(kind: str, found: str) -> list[str]:
 def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int]]:
     """The words near each span, and before each random string, that are not part of a span:
     (value, word, hash of the surroundings)."""
-    random = [match.span() for match in SECRET.finditer(text)]
+    random = [match.span() for match in LONG.finditer(text) if SECRET.fullmatch(match[0])]
     if not spans and not random:
         return []
     words = placed_words(text, spans)
