@@ -4,21 +4,27 @@ A small network sees the two words before and the two words after a place and pr
 word in between. The sum of the log-probabilities of all words, each given both sides,
 scores a document: fluent text is predictable, word salad is not.
 
-Words are hash buckets, so nothing has to be learned before training and no word is
-unknown. The network is trained on all documents: in each round, every task trains its own
-copy on its share of the texts, and the average of all copies starts the next round.
+The network predicts a hash bucket of words, so its size does not depend on the corpus. It is
+trained on all documents: in each round, every task trains its own copy on its share of the
+texts, and the average of all copies starts the next round. Which word of the bucket it is
+follows from the counts of all words of the corpus: the log-probability of a word is that of
+its bucket plus the logarithm of the word's share of the bucket. The most frequent words, most
+of any text, are looked up in a table of bounded size; the others are joined with the counts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, mixed, summed, text_runs, word_codes
+from marquee.llm.common import free_name, mixed, stored, summed, text_runs, word_codes
 
 CLASSES = 32  # words are predicted in two steps: one of 32 classes, then one of its 32 words
 WORDS = CLASSES * CLASSES
@@ -26,6 +32,9 @@ OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 8192
 ROUNDS = 3  # each trains on another part of the documents; together they cover all
+COMMON = 65_536  # most frequent words, sent to every task
+HELD = 200_000  # different words that a task counts before it passes them on
+UNSEEN = 0.5  # added to the count of each word, and that of all words never counted
 
 SHAPES = {
     "near": (len(OFFSETS), WORDS + 1, WIDTH),
@@ -151,17 +160,106 @@ def trainer(start: np.ndarray, rate: float):
     return run
 
 
-def score_texts(documents: DataFrame, model: MaskedModel, *, text: str = "text") -> DataFrame:
+@dataclass
+class Vocabulary:
+    """How often each word of the corpus stands for its bucket, as log-probabilities."""
+
+    words: DataFrame  # word, share: every word of the corpus
+    common: dict[bytes, float]  # the same for the most frequent words
+    unseen: np.ndarray  # by bucket: for a word that the corpus does not have
+
+
+def buckets(words: list[bytes]) -> np.ndarray:
+    """The bucket of each lower-cased word, as in ``lined_up``."""
+    codes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    return (mixed(np.maximum(codes, 1)) % np.uint64(WORDS)).astype(np.int64)
+
+
+def split_words(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "replace").split()
+
+
+def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words, their buckets and numbers; a word can come several times."""
+    counts: Counter = Counter()
+
+    def counted() -> pd.DataFrame:
+        words = list(counts)
+        return pd.DataFrame({"word": words, "bucket": buckets(words), "number": list(counts.values())})
+
+    for batch in batches:
+        for text in batch["text"].dropna():
+            counts.update(split_words(text))
+            if len(counts) > HELD:
+                yield counted()
+                counts.clear()
+    if counts:
+        yield counted()
+
+
+def count_words(documents: DataFrame, *, common: int = COMMON) -> Vocabulary:
+    """Count all words of ``documents`` (text). The ``common`` most frequent ones come to the
+    driver, besides one row for each bucket."""
+    parts = documents.select("text").mapInPandas(word_counts, "word binary, bucket long, number long")
+    counts = stored(parts.groupBy("word", "bucket").agg(F.sum("number").alias("number")), "word_counts")
+    sizes = counts.groupBy("bucket").agg(
+        (F.sum("number") + UNSEEN * (F.count("*") + 1)).alias("size")
+    )
+    unseen = np.zeros(WORDS)  # a bucket without words leaves no choice
+    for row in sizes.collect():
+        unseen[row["bucket"]] = np.log(UNSEEN / row["size"])
+    words = counts.join(F.broadcast(sizes), "bucket").select(
+        "word", "number", F.log((F.col("number") + UNSEEN) / F.col("size")).alias("share")
+    )
+    most = words.orderBy(F.desc("number"), "word").limit(common).collect()
+    return Vocabulary(words.select("word", "share"), {bytes(r["word"]): r["share"] for r in most}, unseen)
+
+
+def rare_shares(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per different text, given by its hash in ``key``: ``rare``, the sum of the shares of all
+    words that are not among the common ones. Texts without such words have no row.
+
+    Copies of a text bring their words once each, so the sum is divided by their number.
+    """
+    common, unseen = vocabulary.common, vocabulary.unseen
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.dropna()
+            keys, texts = batch["key"].to_numpy(), batch["text"].tolist()
+            for run in text_runs(texts):
+                found = [Counter(w for w in split_words(t) if w not in common) for t in texts[run]]
+                size = np.array([len(f) for f in found], dtype=np.int64)
+                words = [w for f in found for w in f]
+                first = np.zeros(len(words), dtype=np.int32)
+                first[(np.cumsum(size) - size)[size > 0]] = 1
+                yield pd.DataFrame({
+                    "key": np.repeat(keys[run], size),
+                    "word": words,
+                    "number": [n for f in found for n in f.values()],
+                    "first": first,
+                    "unseen": unseen[buckets(words)],
+                })
+
+    places = documents.mapInPandas(rare, "key long, word binary, number long, first int, unseen double")
+    return (
+        places.join(vocabulary.words, "word", "left")
+        .groupBy("key")
+        .agg((F.sum(F.col("number") * F.coalesce("share", "unseen")) / F.sum("first")).alias("rare"))
+    )
+
+
+def score_texts(documents: DataFrame, model: MaskedModel, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add the struct column ``fluency``: tokens, log_probability (the sum over all words of
     the text) and per_token, its mean.
 
     NULL and empty texts have no tokens, log_probability 0 and a NULL mean. If ``fluency``
-    exists, the new column gets underscores in front.
+    exists, the new column gets underscores in front. Texts are told apart by a 64-bit hash.
     """
-    flat = model.flat
+    flat, common = model.flat, vocabulary.common
 
-    @F.pandas_udf("tokens long, log_probability double, per_token double")
-    def fluency(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("tokens long, total double")
+    def scored(texts: pd.Series) -> pd.DataFrame:
         own = MaskedModel(flat)
         texts = texts.fillna("").tolist()
         tokens, total = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
@@ -173,13 +271,28 @@ def score_texts(documents: DataFrame, model: MaskedModel, *, text: str = "text")
                 low = part[0] - 2
                 scores = own.run(words[low : part[-1] + 3], part - low)[part - low]
                 total[run] += np.bincount(owner[first : first + 4 * BATCH], scores, n)
+            total[run] += [sum(common.get(w, 0.0) for w in split_words(t)) for t in texts[run]]
             tokens[run] = np.bincount(owner, minlength=n)
-        mean = pd.Series(total / np.maximum(tokens, 1)).where(tokens > 0)
-        return pd.DataFrame({"tokens": tokens, "log_probability": total, "per_token": mean})
-
-    return documents.withColumn(free_name(documents, "fluency"), fluency(F.col(text)))
+        return pd.DataFrame({"tokens": tokens, "total": total})
+
+    name, key, part = (free_name(documents, c) for c in ("fluency", "text_key", "text_part"))
+    hashed = F.xxhash64(F.col(text))
+    rare = rare_shares(documents.select(hashed.alias("key"), F.col(text).alias("text")), vocabulary)
+    tokens = F.col(f"{part}.tokens")
+    total = F.col(f"{part}.total") + F.coalesce(F.col(f"{key}_rare"), F.lit(0.0))
+    fluency = F.struct(
+        tokens.alias("tokens"),
+        total.alias("log_probability"),
+        F.when(tokens > 0, total / tokens).alias("per_token"),
+    )
+    return (
+        documents.withColumn(part, scored(F.col(text)))
+        .withColumn(key, hashed)
+        .join(rare.select(F.col("key").alias(key), F.col("rare").alias(f"{key}_rare")), key, "left")
+        .select(*(F.col(f"`{c}`") for c in documents.columns), fluency.alias(name))
+    )
 
 
 def score_fluency(documents: DataFrame, **options) -> DataFrame:
     """Train on all documents and score each of them."""
-    return score_texts(documents, train(documents, **options))
+    return score_texts(documents, train(documents, **options), count_words(documents))
