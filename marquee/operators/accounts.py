@@ -98,3 +98,43 @@ def concurrent_devices(views: DataFrame) -> DataFrame:
     in_use = steps.withColumn("devices", F.sum("step").over(so_far))
     first = in_use.groupBy("user_id", "devices").agg(F.min("at").alias("at"))
     return first.groupBy("user_id").agg(F.max("devices").alias("peak_devices"), F.max_by("at", "devices").alias("first_peak_at"))
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """(member, root) for each node of ``links`` (a, b), root being the lowest node that links lead
+    to; roots themselves have no row.
+
+    Every turn ties the neighbours of a node to the lowest of them, first the higher ones, then
+    the lower ones, until each group is a star around its lowest node. The number of turns
+    grows with the logarithm of the longest chain, and links never become more.
+    """
+    links = links.where("a != b").select(F.greatest("a", "b").alias("member"), F.least("a", "b").alias("root")).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("member", "root"))).first()
+        if state == before:
+            return links
+        before = state
+        both = links.selectExpr("inline(array(struct(member AS node, root AS other), struct(root AS node, member AS other)))")
+        lowest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
+        higher = both.where("other > node").join(lowest, "node").select(F.col("other").alias("member"), F.col("lowest").alias("root"))
+        higher = higher.distinct().checkpoint()
+        lowest = higher.groupBy("member").agg(F.min("root").alias("lowest"))
+        lower = higher.join(lowest, "member").where("root != lowest").select(F.col("root").alias("member"), F.col("lowest").alias("root"))
+        links = lower.unionByName(lowest.withColumnRenamed("lowest", "root")).distinct().checkpoint()
+
+
+def linked_accounts(views: DataFrame) -> DataFrame:
+    """Groups of users who watch on the same devices, directly or through other users.
+
+    A user is at home on a device if their views there start at two or more different times.
+    Users of a device are linked to its lowest user id only, so a device that very many
+    share gives one link each, not one for every two.
+    """
+    home = views.groupBy("user_id", "device_id").agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+    home = home.where("first < last").select("user_id", "device_id").checkpoint()
+    lowest = home.groupBy("device_id").agg(F.min("user_id").alias("b"))
+    groups = connected_groups(home.join(lowest, "device_id").select(F.col("user_id").alias("a"), "b"))
+    sizes = groups.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    members = groups.unionByName(sizes.select(F.col("root").alias("member"), "root"))
+    return members.join(sizes, "root").select(F.col("member").alias("user_id"), F.col("root").alias("group_id"), "group_size")

@@ -135,3 +135,31 @@ def review_sentiment_by_movie(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("movie_id", band.alias("rating_band"), script.alias("text_script")).agg(
         F.count(F.lit(1)).alias("review_count")
     )
+
+
+def cohort_retention(users: DataFrame, views: DataFrame) -> DataFrame:
+    """Per month of registration and later month with views: how many of the cohort watched.
+
+    Views shrink to one row per user and month before they meet the users. The months with
+    views, a calendar's worth, come to the driver to give cohorts that nobody of watched a row.
+    """
+    active = views.select("user_id", F.trunc("start_time", "month").alias("month")).distinct()
+    months = [row["month"] for row in active.select("month").distinct().collect() if row["month"]]
+    cohort = users.where("registration_date IS NOT NULL").select("user_id", F.trunc("registration_date", "month").alias("cohort_month"))
+    watched = cohort.join(active, "user_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users"))
+    calendar = F.array(*(F.lit(m) for m in months)).cast("array<date>")
+    return (
+        cohort.groupBy("cohort_month")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+        .withColumn("month", F.explode(calendar))
+        .where("month >= cohort_month")
+        .join(watched, ["cohort_month", "month"], "left")
+        .na.fill(0, ["active_users"])
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            "cohort_size",
+            "active_users",
+            (F.col("active_users") / F.col("cohort_size")).alias("retention"),
+        )
+    )

@@ -33,6 +33,18 @@ def similar_movies(spark, data_dir):
     return similarity.similar_movies(_t(spark, data_dir, "movies"), _t(spark, data_dir, "viewing_history"))
 
 
+def user_recommendations(spark, data_dir):
+    return similarity.user_recommendations(*load(spark, data_dir, "users", "movies", "viewing_history").values())
+
+
+def linked_accounts(spark, data_dir):
+    return accounts.linked_accounts(_t(spark, data_dir, "viewing_history"))
+
+
+def cohort_retention(spark, data_dir):
+    return audience.cohort_retention(_t(spark, data_dir, "users"), _t(spark, data_dir, "viewing_history"))
+
+
 # filters and projections
 def users_registered_after(spark, data_dir):
     return Fl.users_registered_after(_t(spark, data_dir, "users"))
