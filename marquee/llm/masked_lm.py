@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse, repeat
 from zlib import crc32
 
 import numpy as np
@@ -228,7 +229,7 @@ def rare_shares(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             batch = batch.dropna()
             keys, texts = batch["key"].to_numpy(), batch["text"].tolist()
             for run in text_runs(texts):
-                found = [Counter(w for w in split_words(t) if w not in common) for t in texts[run]]
+                found = [Counter(filterfalse(common.__contains__, split_words(t))) for t in texts[run]]
                 size = np.array([len(f) for f in found], dtype=np.int64)
                 words = [w for f in found for w in f]
                 first = np.zeros(len(words), dtype=np.int32)
@@ -271,7 +272,7 @@ def score_texts(documents: DataFrame, model: MaskedModel, vocabulary: Vocabulary
                 low = part[0] - 2
                 scores = own.run(words[low : part[-1] + 3], part - low)[part - low]
                 total[run] += np.bincount(owner[first : first + 4 * BATCH], scores, n)
-            total[run] += [sum(common.get(w, 0.0) for w in split_words(t)) for t in texts[run]]
+            total[run] += [sum(map(common.get, split_words(t), repeat(0.0))) for t in texts[run]]
             tokens[run] = np.bincount(owner, minlength=n)
         return pd.DataFrame({"tokens": tokens, "total": total})
 
