@@ -7,6 +7,7 @@ import shutil
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from conftest import rows
 
@@ -111,3 +112,28 @@ def test_weekly_charts_equal_brute_force_after_restarts(spark, tables, tmp_path)
     want = [(w, i, m, title[m], viewers[w][m], place.get((w - timedelta(days=7), m))) for (w, m), i in place.items()]
     assert {r[:3]: r[3:] for r in got} == {r[:3]: (r[3], len(r[4]), r[5]) for r in want}
     assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("dense", [0, 10**9])
+def test_similar_movies_return_matches_not_pairs(spark, monkeypatch, dense):
+    """Tasks hold counts for two parts and give at most two matches per movie and part, also for
+    a user who has seen everything."""
+    monkeypatch.setattr(similarity, "DENSE", dense)
+    monkeypatch.setattr(similarity, "SLICE", 50)
+    draw = random.Random(5)
+    seen = {(0, m) for m in range(60)} | {(u, draw.randrange(60)) for u in range(1, 40) for _ in range(u % 7)}
+    views = spark.createDataFrame(sorted(seen), "user_id long, movie_id long")
+    got = similarity.similar_movies(spark.range(60).toDF("movie_id"), views, most=2, part_movies=25)
+    audience = {m: {u for u, n in seen if n == m} for m in range(60)}
+    want = []
+    for m, own in audience.items():
+        near = sorted((-len(own & a) / len(own | a), n, len(own & a)) for n, a in audience.items() if n != m)
+        want += [(m, i, n, both, -s) for i, (s, n, both) in enumerate(near[:2], 1)]
+    assert sorted(rows(got)) == sorted(want)
+    films = pa.array([[{"movie_id": m, "viewers": 1} for m in range(60)], None])
+    users = pa.array([None, list(range(60))], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([0, 0]), pa.array([0, 0]), films, films, users, users],
+        ["low", "high", "low_films", "high_films", "low_places", "high_places"],
+    )
+    assert sum(map(len, similarity.compared([batch], 2))) == 120
