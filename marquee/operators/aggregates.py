@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numeric import exact_ratio, mean_of_tenths, round_decimal, round_ratio, tenths
 from marquee.functions.time import completed_years
-from marquee.operators.common import START_MONTH, distinct_views, in_start_range
+from marquee.operators.common import START_MONTH, dealt_out, distinct_views, in_start_range
 from marquee.operators.filters import quality_band
 
+SKETCH_ROWS = 125  # rows that take as much memory as a sketch of distinct users
+
 # English month names, January first.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
@@ -279,9 +281,14 @@ FROM movies m LEFT JOIN vs ON vs.movie_id = m.movie_id LEFT JOIN rs ON rs.movie_
 
 def approx_movie_reach(views: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per movie_id: estimated distinct viewers (HyperLogLog++, relative error ``rsd``) and
-    the exact number of distinct views. Sketches merge partially, so a hot movie costs
-    one small sketch per map task rather than a big group in one task."""
-    return distinct_views(views, "view_id", "movie_id", "user_id").groupBy("movie_id").agg(
+    the exact number of distinct views.
+
+    A sketch has the same size for every movie, however few viewers it has. So views are dealt
+    out by movie, over so many tasks that each holds the sketches of a few thousand movies."""
+    views = views.select("view_id", "movie_id", "user_id")
+    rows, movies = views.agg(F.count(F.lit(1)), F.approx_count_distinct("movie_id")).first()
+    once = distinct_views(dealt_out(views, rows, "view_id"), "movie_id", "user_id")
+    return dealt_out(once, max(rows, movies * SKETCH_ROWS), "movie_id").groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate"),
         F.count(F.lit(1)).alias("total_rows"),
     )

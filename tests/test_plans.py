@@ -3,8 +3,11 @@ and column pruning into the Parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from marquee.operators import common
 from marquee.operators.changes import purge_inactive_users
 from marquee.plans import reports
 from marquee.schema import CHECKED_TABLES
@@ -115,3 +118,17 @@ def test_cascading_delete_scans_views_once_for_each_output(spark, sf_tiny):
     new_db, removed = purge_inactive_users(load(spark, sf_tiny, *CHECKED_TABLES))
     for df in (new_db["viewing_history"], removed):
         assert plan_text(df).count("viewing_history.parquet") == 1
+
+
+DEALT_OUT = [
+    ("approx_movie_reach", "movie_id"),
+]
+
+
+@pytest.mark.parametrize(("name", "column"), DEALT_OUT)
+def test_tasks_hold_no_more_rows_when_tables_grow(spark, sf_tiny, monkeypatch, name, column):
+    """The number of tasks follows the number of rows, whatever the session's settings are."""
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    plan = plan_text(getattr(reports, name)(spark, sf_tiny))
+    tasks = [int(n) for n in re.findall(rf"hashpartitioning\({column}#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert tasks and max(tasks) > 5
