@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import strip
-from marquee.operators.common import distinct_views
+from marquee.operators.common import dealt_out, distinct_views
 from marquee.schema import TIERS
 
 DEVICE_TYPE_NAMES = {"tv": "smarttv", "mobile": "phone"}
@@ -31,16 +31,22 @@ def device_type_mix(devices: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def _valid_on(day: Column) -> Column:
-    """Whether a version holds on a day; a NULL bound is open."""
-    return F.coalesce(F.col("valid_from_dttm") <= day, F.lit(True)) & F.coalesce(F.col("valid_to_dttm") >= day, F.lit(True))
+def _valid_on(day: Column, version: Column | None = None) -> Column:
+    """Whether a version (the row by default) holds on a day; a NULL bound is open."""
+    start, end = (F.col(c) if version is None else version[c] for c in ("valid_from_dttm", "valid_to_dttm"))
+    return F.coalesce(start <= day, F.lit(True)) & F.coalesce(end >= day, F.lit(True))
+
+
+def _order(value: str, version: Column | None = None) -> Column:
+    """The lowest of these is of the version that starts last (a NULL start is the earliest), with
+    the smallest value if several do."""
+    start, own = (F.col(c) if version is None else version[c] for c in ("valid_from_dttm", value))
+    return F.struct((-F.coalesce(F.unix_date(start), F.lit(-(1 << 31))).cast("long")).alias("start"), own.alias("value"))
 
 
 def _leading(value: str) -> Column:
-    """The value of the version that starts last (a NULL start is the earliest), the smallest
-    value if several do."""
-    start = F.coalesce(F.unix_date("valid_from_dttm"), F.lit(-(1 << 31)))
-    return F.min(F.struct((-start.cast("long")).alias("start"), F.col(value).alias("value")))["value"].alias(value)
+    """The value that counts among those of several versions."""
+    return F.min(_order(value))["value"].alias(value)
 
 
 def tier_history_at_date(tiers: DataFrame, countries: DataFrame, date: str = "2024-07-01") -> DataFrame:
@@ -57,10 +63,13 @@ def monthly_views_by_market(views: DataFrame, tiers: DataFrame, countries: DataF
     """Views, viewers and mean completion per month, tier and country, as they were for the
     viewer on the day of each view.
 
-    Views are summed per user and day first; only these sums meet the versions.
+    Views are dealt out by user and summed per day; each day then looks up its values in the
+    list of the user's versions.
     """
+    views = views.select("view_id", "user_id", "start_time", "viewed_percentage")
+    rows = views.count()
     days = (
-        distinct_views(views, "view_id", "user_id", "start_time", "viewed_percentage")
+        dealt_out(distinct_views(dealt_out(views, rows, "view_id")), rows, "user_id")
         .groupBy("user_id", F.to_date("start_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("views"),
@@ -69,11 +78,10 @@ def monthly_views_by_market(views: DataFrame, tiers: DataFrame, countries: DataF
         )
     )
     for versions, value in ((tiers, "subscription_type"), (countries, "country_code")):
-        found = (
-            days.select("user_id", "day").join(versions, "user_id").where(_valid_on(F.col("day")))
-            .groupBy("user_id", "day").agg(_leading(value))
-        )
-        days = days.join(found, ["user_id", "day"], "left")
+        own = versions.groupBy("user_id").agg(F.collect_list(F.struct("valid_from_dttm", "valid_to_dttm", value)).alias("versions"))
+        valid = F.filter("versions", lambda version: _valid_on(F.col("day"), version))
+        found = F.array_min(F.transform(valid, lambda version: _order(value, version)))["value"]
+        days = days.join(own, "user_id", "left").withColumn(value, F.when(F.col("day").isNotNull(), found)).drop("versions")
     market = ("month", "subscription_type", "country_code")
     sums = [F.sum(c).alias(c) for c in ("views", "percent", "rated")]
     return (

@@ -55,3 +55,18 @@ def test_candidates_stopped_watching_and_moved_down(spark, sf_tiny):
     for r in reports.churn_candidates(spark, sf_tiny).collect():
         assert r["last_view_start"] < dt.datetime(2024, 12, 1)
         assert tiers.index(r["new_subscription"]) < tiers.index(r["old_subscription"])
+
+
+def test_markets_of_days_without_version_or_start(spark):
+    tiers = versions(spark, "subscription_type", (1, "basic", None, "2024-01-10"), (1, "premium", "2024-01-10", None))
+    countries = versions(spark, "country_code", (1, "DE", "2024-01-05", "2024-01-31"))
+    views = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 1, 1), 10), (2, 1, dt.datetime(2024, 1, 10), 20), (2, 1, dt.datetime(2024, 1, 10), 20), (3, 2, dt.datetime(2024, 1, 10), 30), (4, 1, None, 40)],
+        "view_id long, user_id long, start_time timestamp_ntz, viewed_percentage int",
+    )
+    january = dt.date(2024, 1, 1)
+    got = rows(audience.monthly_views_by_market(views, tiers, countries))
+    assert sorted(got, key=str) == sorted(
+        [(january, "basic", None, 1, 1, 10.0), (january, "premium", "DE", 1, 1, 20.0), (january, None, None, 1, 1, 30.0), (None, None, None, 1, 1, 40.0)],
+        key=str,
+    )
