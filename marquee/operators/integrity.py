@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.common import broadcast_if_small
+from marquee.operators.common import broadcast_if_small, dealt_out
 from marquee.schema import CHECKED_TABLES, DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED, SCHEMAS, UNIQUE_RULES
 
 AS_OF = "2025-01-02 00:00:00"
@@ -189,22 +189,25 @@ def _sql(db: dict[str, DataFrame], statement: str, tables) -> DataFrame:
 
 def check_unique(db: dict[str, DataFrame]) -> DataFrame:
     """Values held by more than one row under a unique rule, and NULL primary keys, with
-    the number of rows holding them (rows as stored). Each rule is one grouping; the
-    statement is generated from the declared keys."""
-    parts, used = [], []
+    the number of rows holding them (rows as stored). Each rule is one grouping, dealt out by
+    the size of the table, as nearly every row has a key of its own."""
+    sizes = {t: db[t].count() for t in CHECKED_TABLES}
+    parts = []
     for t, cols, is_pk in _unique_rules():
-        if len(cols) == 1:
-            key = f"CAST(`{cols[0]}` AS STRING)"
-        else:
-            any_null = " OR ".join(f"`{c}` IS NULL" for c in cols)
-            key = f"CASE WHEN {any_null} THEN NULL ELSE concat_ws(',', {', '.join(f'CAST(`{c}` AS STRING)' for c in cols)}) END"
-        having = "count(1) > 1" + (" OR key_value IS NULL" if is_pk else "")
+        key = F.col(cols[0])
+        if len(cols) > 1:
+            whole = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in cols))
+            key = F.when(whole, F.concat_ws(",", *(F.col(c).cast("string") for c in cols)))
+        held = dealt_out(db[t].select(key.alias("key_value")), sizes[t], "key_value").groupBy("key_value")
         parts.append(
-            f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS rule, key_value, count(1) AS occurrences "
-            f"FROM (SELECT {key} AS key_value FROM {{{t}}}) GROUP BY key_value HAVING {having}"
+            held.agg(F.count(F.lit(1)).alias("occurrences"))
+            .where("occurrences > 1" + " OR key_value IS NULL" * is_pk)
+            .select(
+                F.lit(t).alias("table_name"), F.lit(",".join(cols)).alias("rule"),
+                F.col("key_value").cast("string").alias("key_value"), "occurrences",
+            )
         )
-        used.append(t)
-    return _sql(db, " UNION ALL ".join(parts), used)
+    return _union(parts)
 
 
 CHECK_UNIQUE_SQL = " UNION ALL ".join(

@@ -123,6 +123,7 @@ def test_cascading_delete_scans_views_once_for_each_output(spark, sf_tiny):
 DEALT_OUT = [
     ("approx_movie_reach", "movie_id"),
     ("monthly_views_by_market", "user_id"),
+    ("check_unique", "key_value"),
 ]
 
 
