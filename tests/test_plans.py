@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marquee.operators import common
+from marquee.operators import common, similarity
 from marquee.operators.changes import purge_inactive_users
 from marquee.plans import reports
 from marquee.schema import CHECKED_TABLES
@@ -121,6 +121,7 @@ def test_cascading_delete_scans_views_once_for_each_output(spark, sf_tiny):
 
 
 DEALT_OUT = [
+    ("user_recommendations", "user_id"),
     ("approx_movie_reach", "movie_id"),
     ("monthly_views_by_market", "user_id"),
     ("check_unique", "key_value"),
@@ -131,6 +132,7 @@ DEALT_OUT = [
 def test_tasks_hold_no_more_rows_when_tables_grow(spark, sf_tiny, monkeypatch, name, column):
     """The number of tasks follows the number of rows, whatever the session's settings are."""
     monkeypatch.setattr(common, "TASK_ROWS", 100)
+    monkeypatch.setattr(similarity, "TASK_SEEN", 100)
     plan = plan_text(getattr(reports, name)(spark, sf_tiny))
     tasks = [int(n) for n in re.findall(rf"hashpartitioning\({column}#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
     assert tasks and max(tasks) > 5
