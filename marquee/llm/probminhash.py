@@ -11,16 +11,13 @@ Texts whose signatures agree on a band are put into a group. Equal texts are one
 and of bands with the same texts only one is used. One task compares all texts of a group by their
 shingles and returns who belongs together, not the pairs; what the groups say is then joined.
 
-A group that is too large for that is dealt out over several tasks, which all get some of its texts
-to hold the parts together. So texts that resemble few others of a crowd may miss them. Where a
-crowd is still in several classes, its texts are therefore grouped anew by wider bands, on which
-only those agree that are closer to each other than to the rest.
+A group that is too large for that is first dealt out over several tasks, which all get some of its
+texts to hold the parts together. That puts most of a crowd into one class. Each text outside the
+largest class is then compared with every text of the group, part by part, so that no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,9 +28,8 @@ from marquee.operators.common import broadcast_if_small
 
 WIDTH = 5
 PLACES = 120
-# Bands and their width, for all texts, then for those in crowds. Two texts with similarity 0.8 miss
-# all of the first bands once in 14,000 times, and all of the wider ones in about one of 100.
-BANDS = ((24, 5), (45, 10), (400, 20))
+# Bands and their width. Two texts with similarity 0.8 miss all bands once in 14,000 times.
+BANDS = (24, 5)
 ANCHORS = 32  # texts of a crowd that each of its tasks gets
 TASK_SHINGLES = 2_000_000  # that a task compares, unless one group has more
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -102,15 +98,12 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts
     return out
 
 
-def band_keys(texts: list[str], level: int = 0) -> list[np.ndarray | None]:
+def band_keys(texts: list[str]) -> list[np.ndarray | None]:
     """The keys of a text's bands, as 64-bit integers; None for a text without words. A text that
     repeats shingles also has the bands it would have if each counted once, as others may repeat
     other ones."""
-    number, width = BANDS[level]
-    draw = np.random.default_rng(level)
-    columns = [draw.choice(PLACES, width, replace=False) for _ in range(number)]
-    if not level:
-        columns = np.arange(PLACES).reshape(number, width)
+    number, width = BANDS
+    columns = np.arange(PLACES).reshape(number, width)
     out: list[np.ndarray | None] = []
 
     def keys(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
@@ -134,11 +127,8 @@ def band_keys(texts: list[str], level: int = 0) -> list[np.ndarray | None]:
     return out
 
 
-def bands(level: int) -> Callable[[pd.Series], pd.Series]:
-    def find(texts: pd.Series) -> pd.Series:
-        return pd.Series(band_keys(texts.fillna("").tolist(), level), dtype=object)
-
-    return find
+def bands(texts: pd.Series) -> pd.Series:
+    return pd.Series(band_keys(texts.fillna("").tolist()), dtype=object)
 
 
 def shingle_lists(texts: pd.Series) -> pd.Series:
@@ -228,19 +218,46 @@ def grouped(member: DataFrame, most_texts: int) -> DataFrame:
     )
 
 
-def compared(member: DataFrame, groups: DataFrame, lists: DataFrame, least_similarity: float) -> DataFrame:
-    """Links (a, b) that connect the texts of each group that belong together. ``lists`` has the
-    shingles of the texts; a group of several parts is dealt out, but for its anchors."""
+def dealt(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts (id, band, part, size) of each group; a group of several parts is dealt out, but
+    for its anchors."""
     draw = F.pmod(F.xxhash64("band", "id"), F.lit(1 << 30))
     anchor = (F.col("parts") > 1) & (draw * F.col("texts") < ANCHORS * (1 << 30))
     part = F.when(anchor, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(draw % F.col("parts")))
-    tasks = groups.agg(F.sum("shingles")).first()[0] or 0
-    dealt = (
-        member.select("band", "id")
-        .join(broadcast_if_small(groups), "band")
-        .select("id", "band", F.explode(part).alias("part"))
-        .withColumn("task", F.pmod(F.xxhash64("band", "part"), F.lit(1 + tasks // TASK_SHINGLES)))
+    return member.join(broadcast_if_small(groups), "band").select("id", "band", F.explode(part).alias("part"), "size")
+
+
+def left_over(member: DataFrame, crowds: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts (id, band, part, size) of groups that were dealt out and still have several classes.
+
+    Texts outside the largest class of their group are cut into parts, and so is the whole group.
+    Each part of the former meets each of the latter, so only two texts of the largest class,
+    which are together already, may not meet.
+    """
+    texts = stored(
+        member.drop("class").join(broadcast_if_small(crowds.select("band", "texts", "parts")), "band")
+        .join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")),
+        "crowds",
+    )
+    largest = texts.groupBy("band", "class").count().groupBy("band").agg(
+        F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("all")
     )
+    largest = largest.select("band", F.col("most.class").alias("largest"), (F.col("all") - F.col("most.count")).alias("others")).where("others > 0")
+    # Two parts are compared at a time, so each has half as many texts as a task may have.
+    own, rest = F.col("parts") * 2, F.ceil(F.col("parts") * 2 * F.col("others") / F.col("texts"))
+    texts = texts.join(broadcast_if_small(largest), "band").withColumns({"own": own, "rest": rest})
+    draw = F.xxhash64("id", "band")
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rest") - 1), lambda r: r * F.col("own") + F.pmod(draw, F.col("own")))
+    start = F.pmod(F.xxhash64("band", "id"), F.col("rest")) * F.col("own")
+    across = F.when(F.col("class") != F.col("largest"), F.sequence(start, start + F.col("own") - 1)).otherwise(F.array().cast("array<long>"))
+    return texts.select("id", "band", F.explode(F.array_union(every, across)).alias("part"), "size")
+
+
+def compared(rows: DataFrame, lists: DataFrame, least_similarity: float) -> DataFrame:
+    """Links (a, b) that connect the texts of each band and part that belong together. ``lists`` has
+    the shingles of the texts."""
+    tasks = rows.agg(F.sum("size")).first()[0] or 0
+    rows = rows.select("id", "band", "part", F.pmod(F.xxhash64("band", "part"), F.lit(1 + tasks // TASK_SHINGLES)).alias("task"))
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["band", "part", "id"], ignore_index=True)
@@ -252,7 +269,7 @@ def compared(member: DataFrame, groups: DataFrame, lists: DataFrame, least_simil
             first[start:end] = ids[start + alike(list(found[start:end]), least_similarity)]
         return pd.DataFrame({"a": first, "b": ids})[first != ids].drop_duplicates()
 
-    return dealt.join(lists, "id").groupBy("task").applyInPandas(links, "a long, b long").distinct()
+    return rows.join(lists, "id").groupBy("task").applyInPandas(links, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, *, least_similarity: float = 0.8, most_texts: int = 1500) -> DataFrame:
@@ -263,10 +280,11 @@ def near_duplicates(documents: DataFrame, *, least_similarity: float = 0.8, most
     in a class of its own doc_id. A class whose ids are all NULL has the class id NULL. An
     existing ``class_id`` is kept, and the new one gets underscores in front.
 
-    One task compares up to ``most_texts`` different texts with each other.
+    One task compares about ``most_texts`` different texts with each other; larger groups take
+    several tasks.
     """
     found = documents.select(
-        "doc_id", text_hash("text").alias("hash"), F.pandas_udf(bands(0), "array<long>")("text").alias("bands"),
+        "doc_id", text_hash("text").alias("hash"), F.pandas_udf(bands, "array<long>")("text").alias("bands"),
         F.length("text").alias("size"),
     )
     texts = stored(
@@ -278,34 +296,22 @@ def near_duplicates(documents: DataFrame, *, least_similarity: float = 0.8, most
         "texts_with_bands",
     )
 
-    def read(wanted: DataFrame, *columns: Column) -> DataFrame:
-        """Each wanted text, from the document with the lowest id of those that have it."""
-        same = F.col("doc_id").eqNullSafe(F.col("low")) & (text_hash("text") == F.col("hash"))
-        return documents.select("doc_id", "text").join(broadcast_if_small(wanted), same).select("id", *columns).dropDuplicates(["id"])
-
     member = texts.select("id", "size", F.col("id").alias("class"), F.explode("bands").alias("band"))
-    links = None
-    for level in range(len(BANDS)):
-        groups = stored(grouped(member, most_texts), "groups")
-        crowds = groups.where("parts > 1").select("band")
-        small = groups if level == 0 else groups.where("parts = 1")
-        close = member.join(broadcast_if_small(small.select("band")), "band", "left_semi").select("id").distinct()
-        wanted = stored(texts.join(close, "id").select("id", "hash", "low"), "wanted")
-        lists = stored(read(wanted, F.pandas_udf(shingle_lists, "array<int>")("text").alias("shingles")), "shingles")
-        new = stored(compared(member, small, lists, least_similarity), "links")
-        links = new if links is None else links.union(new)
-        classes = connected(links)
-        if level + 1 == len(BANDS) or crowds.isEmpty():
-            break
-        crowded = member.join(broadcast_if_small(crowds), "band", "left_semi").select("id").distinct()
-        crowded = stored(texts.join(crowded, "id").select("id", "hash", "low", "size"), "crowded")
-        wider = read(crowded, "size", F.pandas_udf(bands(level + 1), "array<long>")("text").alias("bands"))
-        member = stored(
-            wider.join(classes, "id", "left").select(
-                "id", "size", F.coalesce("class", "id").alias("class"), F.explode("bands").alias("band")
-            ),
-            "members",
-        )
+    groups = stored(grouped(member, most_texts), "groups")
+    close = member.join(broadcast_if_small(groups.select("band")), "band", "left_semi").select("id").distinct()
+    wanted = stored(texts.join(close, "id").select("id", "hash", "low"), "wanted")
+    # Each text is read from the document with the lowest id of those that have it.
+    same = F.col("doc_id").eqNullSafe(F.col("low")) & (text_hash("text") == F.col("hash"))
+    lists = documents.select("doc_id", "text").join(broadcast_if_small(wanted), same)
+    lists = lists.select("id", F.pandas_udf(shingle_lists, "array<int>")("text").alias("shingles")).dropDuplicates(["id"])
+    lists = stored(lists, "shingles")
+    links = stored(compared(dealt(member, groups), lists, least_similarity), "links")
+    classes = connected(links)
+    crowds = groups.where("parts > 1")
+    if not crowds.isEmpty():
+        rest = stored(left_over(member, crowds, classes), "left_over")
+        more = stored(compared(rest, lists, least_similarity), "links")
+        classes = connected(links.union(more))
 
     name, node, has = (free_name(documents, c) for c in ("class_id", "hash", "known"))
     every = texts.join(classes, "id", "left").select("hash", "low", F.coalesce("class", "id").alias("class"))

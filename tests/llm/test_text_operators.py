@@ -445,6 +445,19 @@ def test_crowds_are_dealt_out_and_grouped_anew(spark):
     assert np.mean([got[i] == want[i] for i in texts]) > 0.99
 
 
+def test_crowds_lose_no_link(spark):
+    """Of a group that takes several tasks, any two texts meet that are not both in its largest class."""
+    member = spark.range(90).selectExpr("id", "10L AS size", "id AS class", "7L AS band")
+    classes = spark.range(90).selectExpr("id", "IF(id < 50, 0, id - id % 3) AS class")
+    crowds = spark.createDataFrame([(7, 90, 900, 4)], "band long, texts long, shingles long, parts long")
+    parts = {}
+    for text, part in rows(probminhash.left_over(member, crowds, classes), "id", "part"):
+        parts.setdefault(part, set()).add(text)
+    met = {(a, b) for part in parts.values() for a in part for b in part}
+    assert {(a, b) for a in range(90) for b in range(50, 90)} <= met
+    assert max(map(len, parts.values())) < 50
+
+
 # ------------------------------------------------------------------ benchmark leaks
 
 def test_copied_and_paraphrased_items_are_found(spark, odd):
