@@ -22,10 +22,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, mixed, stored, summed, text_runs, word_codes
+from marquee.llm.common import codes_of, free_name, mixed, split_words, stored, summed, text_runs
 
 CLASSES = 32  # words are predicted in two steps: one of 32 classes, then one of its 32 words
 WORDS = CLASSES * CLASSES
@@ -62,61 +63,64 @@ class MaskedModel:
         """Log-probability of the word at each place, given its neighbours in ``words``. With
         ``gradient``, the gradient of their mean is written there."""
         places = places[np.argsort(words[places], kind="stable")]  # words of one class together
-        target = words[places].astype(np.int64)
+        target, first = words[places], np.arange(len(places)) * CLASSES
+        near = [words[places + o] for o in OFFSETS]
         hidden = np.ones((len(places), WIDTH + 1), dtype=np.float32)
-        hidden[:, :WIDTH] = np.tanh(sum(self.near[i][words[places + o]] for i, o in enumerate(OFFSETS)))
-        each = np.arange(len(places))
+        hidden[:, :WIDTH] = np.tanh(sum(table.take(w, axis=0) for table, w in zip(self.near, near)))
 
-        top = log_softmax(hidden @ self.top.T)
-        result = top[each, target // CLASSES]
-        back = np.zeros_like(hidden) if gradient else None
-        if gradient:
-            error = -np.exp(top)
-            error[each, target // CLASSES] += 1
-            gradient.top[:] = error.T @ hidden / len(places)
-            back = error @ self.top
+        top, inner = hidden @ self.top.T, np.empty((len(places), CLASSES), dtype=self.flat.dtype)
         ends = np.searchsorted(target, np.arange(CLASSES + 1) * CLASSES)
-        for c, (first, last) in enumerate(zip(ends, ends[1:])):
-            if first == last:
-                if gradient:
-                    gradient.word[c] = 0
-                continue
-            own = slice(first, last)
-            inner = log_softmax(hidden[own] @ self.word[c].T)
-            result[own] += inner[each[: last - first], target[own] % CLASSES]
-            if gradient:
-                error = -np.exp(inner)
-                error[each[: last - first], target[own] % CLASSES] += 1
-                gradient.word[c] = error.T @ hidden[own] / len(places)
-                back[own] += error @ self.word[c]
+        classes = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        for c, own in classes:
+            np.matmul(hidden[own], self.word[c].T, out=inner[own])
+        result = np.zeros(len(places), dtype=np.float32)
+        for x, right in ((top, first + target // CLASSES), (inner, first + target % CLASSES)):
+            x -= highest(x)[:, None]
+            total = np.log(np.exp(x).sum(axis=1))
+            result += x.take(right) - total
+            if gradient:  # from here on, x is the error
+                x -= total[:, None]
+                np.negative(np.exp(x, out=x), out=x)
+                x.reshape(-1)[right] += 1
+
         if gradient:
+            gradient.top[:] = top.T @ hidden / len(places)
+            gradient.word[:] = 0
+            back = top @ self.top
+            for c, own in classes:
+                gradient.word[c] = inner[own].T @ hidden[own] / len(places)
+                back[own] += inner[own] @ self.word[c]
             back = back[:, :WIDTH] * (1 - hidden[:, :WIDTH] ** 2) / len(places)
-            for i, o in enumerate(OFFSETS):
-                gradient.near[i] = sums_by(words[places + o], back)
+            for i, w in enumerate(near):
+                gradient.near[i] = sums_by(w, back)
         out = np.empty(len(words), dtype=np.float32)
         out[places] = result
         return out
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def highest(x: np.ndarray) -> np.ndarray:
+    """The highest value of each row. Turned over in small pieces, short rows are compared faster."""
+    return np.concatenate([np.ascontiguousarray(x[i : i + 1024].T).max(axis=0) for i in range(0, len(x), 1024)])
 
 
 def sums_by(key: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of the rows of each key from 0 to WORDS."""
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    number = np.bincount(key, minlength=WORDS + 1)
+    first = (np.cumsum(number) - number)[number > 0]
     out = np.zeros((WORDS + 1, rows.shape[1]), dtype=rows.dtype)
-    out[key[first]] = np.add.reduceat(rows[order], first, axis=0)
+    out[number > 0] = np.add.reduceat(rows.take(np.argsort(key, kind="stable"), axis=0), first, axis=0)
     return out
 
 
 def lined_up(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words as buckets, with two blanks around each text; the places of the words, and
     the text of each."""
-    codes, _, number = word_codes(texts)
+    return in_line([split_words(t) for t in texts])
+
+
+def in_line(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``lined_up`` for texts that are split already."""
+    codes, _, number = codes_of(texts)
     owner = np.repeat(np.arange(len(texts)), number)
     places = np.arange(len(codes)) + 2 * (owner + 1)
     words = np.full(len(codes) + 2 * (len(texts) + 1), WORDS, dtype=np.uint16)
@@ -176,20 +180,16 @@ def buckets(words: list[bytes]) -> np.ndarray:
     return (mixed(np.maximum(codes, 1)) % np.uint64(WORDS)).astype(np.int64)
 
 
-def split_words(text: str) -> list[bytes]:
-    return text.lower().encode("utf-8", "replace").split()
-
-
-def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words, their buckets and numbers; a word can come several times."""
     counts: Counter = Counter()
 
-    def counted() -> pd.DataFrame:
+    def counted() -> pa.RecordBatch:
         words = list(counts)
-        return pd.DataFrame({"word": words, "bucket": buckets(words), "number": list(counts.values())})
+        return pa.RecordBatch.from_pydict({"word": words, "bucket": buckets(words), "number": list(counts.values())})
 
     for batch in batches:
-        for text in batch["text"].dropna():
+        for text in batch["text"].drop_null().to_pylist():
             counts.update(split_words(text))
             if len(counts) > HELD:
                 yield counted()
@@ -199,9 +199,9 @@ def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def count_words(documents: DataFrame, *, common: int = COMMON) -> Vocabulary:
-    """Count all words of ``documents`` (text). The ``common`` most frequent ones come to the
-    driver, besides one row for each bucket."""
-    parts = documents.select("text").mapInPandas(word_counts, "word binary, bucket long, number long")
+    """Count all words of ``documents`` (text). Up to ``common`` of the most frequent ones come to
+    the driver, besides one row for each bucket and for each number of occurrences."""
+    parts = documents.select("text").mapInArrow(word_counts, "word binary, bucket long, number long")
     counts = stored(parts.groupBy("word", "bucket").agg(F.sum("number").alias("number")), "word_counts")
     sizes = counts.groupBy("bucket").agg(
         (F.sum("number") + UNSEEN * (F.count("*") + 1)).alias("size")
@@ -212,7 +212,14 @@ def count_words(documents: DataFrame, *, common: int = COMMON) -> Vocabulary:
     words = counts.join(F.broadcast(sizes), "bucket").select(
         "word", "number", F.log((F.col("number") + UNSEEN) / F.col("size")).alias("share")
     )
-    most = words.orderBy(F.desc("number"), "word").limit(common).collect()
+    # Words that occur equally often are all common or all not, so no task has to rank words.
+    least, found = float("inf"), 0
+    for number, more in sorted(counts.groupBy("number").count().collect(), reverse=True):
+        found += more
+        if found > common:
+            break
+        least = number
+    most = words.where(F.col("number") >= least).collect()
     return Vocabulary(words.select("word", "share"), {bytes(r["word"]): r["share"] for r in most}, unseen)
 
 
@@ -224,25 +231,25 @@ def rare_shares(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     common, unseen = vocabulary.common, vocabulary.unseen
 
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.dropna()
-            keys, texts = batch["key"].to_numpy(), batch["text"].tolist()
+            batch = batch.filter(batch["text"].is_valid())
+            keys, texts = batch["key"].to_numpy(), batch["text"].to_pylist()
             for run in text_runs(texts):
                 found = [Counter(filterfalse(common.__contains__, split_words(t))) for t in texts[run]]
                 size = np.array([len(f) for f in found], dtype=np.int64)
                 words = [w for f in found for w in f]
                 first = np.zeros(len(words), dtype=np.int32)
                 first[(np.cumsum(size) - size)[size > 0]] = 1
-                yield pd.DataFrame({
+                yield pa.RecordBatch.from_pydict({
                     "key": np.repeat(keys[run], size),
-                    "word": words,
-                    "number": [n for f in found for n in f.values()],
+                    "word": pa.array(words, pa.binary()),
+                    "number": pa.array([n for f in found for n in f.values()], pa.int64()),
                     "first": first,
                     "unseen": unseen[buckets(words)],
                 })
 
-    places = documents.mapInPandas(rare, "key long, word binary, number long, first int, unseen double")
+    places = documents.mapInArrow(rare, "key long, word binary, number long, first int, unseen double")
     return (
         places.join(vocabulary.words, "word", "left")
         .groupBy("key")
@@ -265,14 +272,15 @@ def score_texts(documents: DataFrame, model: MaskedModel, vocabulary: Vocabulary
         texts = texts.fillna("").tolist()
         tokens, total = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
         for run in text_runs(texts):
-            words, places, owner = lined_up(texts[run])
+            split = [split_words(t) for t in texts[run]]
+            words, places, owner = in_line(split)
             n = run.stop - run.start
             for first in range(0, len(places), 4 * BATCH):
                 part = places[first : first + 4 * BATCH]
                 low = part[0] - 2
                 scores = own.run(words[low : part[-1] + 3], part - low)[part - low]
                 total[run] += np.bincount(owner[first : first + 4 * BATCH], scores, n)
-            total[run] += [sum(map(common.get, split_words(t), repeat(0.0))) for t in texts[run]]
+            total[run] += [sum(map(common.get, t, repeat(0.0))) for t in split]
             tokens[run] = np.bincount(owner, minlength=n)
         return pd.DataFrame({"tokens": tokens, "total": total})
 

@@ -185,6 +185,14 @@ def test_shares_of_words_by_brute_force(spark):
             assert got[i] == pytest.approx(network + sum(map(share, (text or "").split())), rel=1e-4)
 
 
+def test_equally_frequent_words_are_looked_up_together(spark):
+    """Common words are found by their numbers, without ranking all words; they never exceed the limit."""
+    corpus = spark.createDataFrame([(1, "a a a b b c c d"), (2, "a E f"), (3, None)], DOCS)
+    for limit, words in ((0, ""), (1, "a"), (2, "a"), (3, "abc"), (5, "abc"), (6, "abcdef")):
+        common = masked_lm.count_words(corpus, common=limit).common
+        assert sorted(common) == [w.encode() for w in words]
+
+
 def test_language_model_of_odd_rows(spark, odd):
     assert masked_lm.score_fluency(odd).count() == len(ODD)
     assert masked_lm.score_fluency(odd.limit(0)).count() == 0
