@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, mixed, stored, summed, text_runs, word_codes
+from marquee.llm.common import free_name, mixed, stored, summed, text_runs, use_small_batches, word_codes
 from marquee.operators.common import broadcast_if_small
 
 BUCKETS = 2048  # columns of the TF-IDF matrix: hash buckets of words
@@ -218,6 +218,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Every pass sends at most about ITEMS_AT_ONCE items to the tasks, and writes down the texts in
     which it found some.
     """
+    use_small_batches(documents.sparkSession)
     space = fit_space(documents)
     number = benchmark.count()
     passes = max(1, -(-number // ITEMS_AT_ONCE))

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, mixed, stored, text_runs, word_codes
+from marquee.llm.common import free_name, mixed, stored, text_runs, use_small_batches, word_codes
 from marquee.operators.common import broadcast_if_small
 
 WIDTH = 5
@@ -283,14 +283,16 @@ def near_duplicates(documents: DataFrame, *, least_similarity: float = 0.8, most
     One task compares about ``most_texts`` different texts with each other; larger groups take
     several tasks.
     """
+    use_small_batches(documents.sparkSession)
     found = documents.select(
         "doc_id", text_hash("text").alias("hash"), F.pandas_udf(bands, "array<long>")("text").alias("bands"),
         F.length("text").alias("size"),
     )
+    # Texts without words go last: a filter before the groups would compute all bands a second time.
     texts = stored(
-        found.where("bands IS NOT NULL")
-        .groupBy("hash")
+        found.groupBy("hash")
         .agg(F.first("bands").alias("bands"), F.min("doc_id").alias("low"), F.first("size").alias("size"))
+        .where("bands IS NOT NULL")
         # Shingles are counted as a fifth of the characters.
         .select("hash", "bands", "low", (F.col("size") / 5 + 1).cast("long").alias("size"), F.monotonically_increasing_id().alias("id")),
         "texts_with_bands",

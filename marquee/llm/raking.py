@@ -17,12 +17,13 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, stored, unit_hash
+from marquee.llm.common import free_name, stored, unit_hash, use_small_batches
 
 OTHER = "other"
 WORD_BUCKETS = 32
@@ -77,8 +78,10 @@ def add_topics(measured: DataFrame, use: str, language: Column, topic: str, topi
     def direction(words: pd.Series, languages: pd.Series) -> pd.Series:
         return pd.Series(list(directions(words, languages, means)), dtype=object)
 
-    points = with_words.select(array_to_vector(direction(words, language)).alias("features"))
+    # KMeans reads its input twice at a time. Kept on disk, the directions are computed once, by one Python worker a task.
+    points = with_words.select(array_to_vector(direction(words, language)).alias("features")).persist(StorageLevel.DISK_ONLY)
     centres = np.array(KMeans(k=topics, seed=seed, maxIter=10).fit(points).clusterCenters())
+    points.unpersist()
 
     @F.pandas_udf("string")
     def nearest(words: pd.Series, languages: pd.Series) -> pd.Series:
@@ -183,6 +186,7 @@ def mix_documents(
     kept, and the new column gets underscores in front.
     """
     name, use, topic = (free_name(documents, n) for n in ("mix", "use", "topic"))
+    use_small_batches(documents.sparkSession)
     measured = stored(documents.withColumn(use, F.pandas_udf(word_use, "tokens long, words array<float>")("text")), "raking")
     language = named("lang", targets.get("lang", {}))
     measured = add_topics(measured, use, language, topic, topics, seed)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import free_name, stored
+from marquee.llm.common import free_name, stored, use_small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
@@ -142,6 +142,7 @@ def judge_quality(documents: DataFrame, *, text: str = "text", threshold: float
     train the rules: the driver only receives the number of documents per vote pattern.
     """
     name = free_name(documents, "quality")
+    use_small_batches(documents.sparkSession)
     measured = stored(documents.withColumn(name, F.pandas_udf(measure, METRICS)(F.col(text))), "weak_rules")
     counts = measured.groupBy(votes(name).alias("votes")).count().collect()
     model = fit_votes({r["votes"]: r["count"] for r in counts})

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from conftest import rows
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from marquee.llm import (
     url_filter,
     weak_rules,
 )
+from marquee.llm.common import BATCH_BYTES
 
 DOCS = "doc_id long, text string"
 ODD = [(900, None), (901, ""), (902, "   \n "), (903, "one"), (903, "one"), (None, "no id here"), (904, "word " * 30_000)]
@@ -466,6 +468,52 @@ def test_crowds_lose_no_link(spark):
     assert max(map(len, parts.values())) < 50
 
 
+def test_signatures_are_computed_once_for_each_document(spark, odd, monkeypatch):
+    seen, bands = spark.sparkContext.accumulator(0), probminhash.bands
+
+    def counted(texts: pd.Series) -> pd.Series:
+        seen.add(len(texts))
+        return bands(texts)
+
+    monkeypatch.setattr(probminhash, "bands", counted)
+    docs = spark.createDataFrame([(i, prose(i // 2)) for i in range(60)], DOCS).union(odd)
+    got = dict(rows(probminhash.near_duplicates(docs), "doc_id", "class_id"))
+    assert got == {i: i // 2 * 2 for i in range(60)} | {i: i for i, _ in ODD}
+    assert seen.value == 60 + len(ODD)
+
+
+def test_topic_directions_are_computed_once_for_each_text(spark, monkeypatch):
+    seen, directions = spark.sparkContext.accumulator(0), raking.directions
+
+    def counted(words, languages, means):
+        seen.add(len(words))
+        return directions(words, languages, means)
+
+    monkeypatch.setattr(raking, "directions", counted)
+    draw = np.random.default_rng(3)
+    use = [(10, draw.random(raking.WORD_BUCKETS).tolist()) for _ in range(90)]
+    measured = spark.createDataFrame([(u,) for u in use], "use struct<tokens:long,words:array<float>>")
+    raking.add_topics(measured, "use", F.lit("en"), "topic", 3)
+    assert seen.value == 90
+
+
+# ------------------------------------------------------------------ batches of texts
+
+@pytest.mark.parametrize("own_limit", [None, "16m"])
+def test_texts_reach_python_in_small_batches(spark, own_limit):
+    spark.conf.unset(BATCH_BYTES)
+    if own_limit:
+        spark.conf.set(BATCH_BYTES, own_limit)
+    docs = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"))  # 24 MB
+    size = F.pandas_udf(lambda texts: texts.str.len().sum() + 0 * texts.str.len(), "long")
+    try:
+        latent_decontamination.find_leaks(docs.limit(1), spark.createDataFrame([], "item_id long, text string"))
+        most = docs.select(size("text").alias("characters")).agg(F.max("characters")).first()[0]
+        assert 3e6 < most < 5e6 if own_limit is None else 14e6 < most < 18e6
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+
+
 # ------------------------------------------------------------------ benchmark leaks
 
 def test_copied_and_paraphrased_items_are_found(spark, odd):
